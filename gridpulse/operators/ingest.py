@@ -172,3 +172,37 @@ def collector_records(payloads: DataFrame) -> DataFrame:
         strict_number(text("dt")).alias("dt"),
         strict_number(text("f_864")).alias("f_864"),
     )
+
+
+def telemetry_documents(records: DataFrame) -> DataFrame:
+    """Telemetry records as the ingest job publishes them: one JSON object each, nulls left out."""
+    tel = records.filter(F.col("kind") == "telemetry")
+    doc = F.struct(
+        F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
+        F.lit("1").alias("@version"),
+        F.date_format("ingest_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("ingest_ts"),
+        "source_ts_raw",
+        F.lit("telemetry").alias("stream"),
+        "event_type", "grid", "source",
+        F.col("station").alias("n"),
+        "d", "phase_deg", "dt", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
+    )
+    return tel.select(F.lit(None).cast("string").alias("key"), F.to_json(doc, {"ignoreNullFields": "true"}).alias("value"))
+
+
+def event_documents(records: DataFrame, kind: str) -> DataFrame:
+    """Raw or dead-letter records as documents: the event fields, its tags and the repaired text."""
+    rows = records.filter(F.col("kind") == kind)
+    tags = F.when(F.col("dlq_reason") == DLQ_XML_PARSE_FAIL, F.array(F.lit("parse_fail"))).when(
+        F.col("dlq_reason").isNotNull(), F.array(F.col("dlq_reason"))
+    )
+    doc = F.struct(
+        F.date_format(F.coalesce("event_ts", "ingest_ts"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
+        F.date_format("ingest_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("ingest_ts"),
+        "event_type", "grid", "source", "message",
+        F.struct(F.col("original").alias("original")).alias("event"),
+        tags.alias("tags"),
+        "dlq_reason", "source_ts_raw", F.col("station").alias("n"), "d", "phase_deg", "dt",
+        "f_dyn_code", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
+    )
+    return rows.select(F.lit(None).cast("string").alias("key"), F.to_json(doc, {"ignoreNullFields": "true"}).alias("value"))

@@ -18,14 +18,15 @@ import xml.etree.ElementTree as ET
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 # Children of root ``r`` that ingest reads, in the order of the reading record,
 # then the fixed dynamic tag the standalone collector reads.
 READING_TAGS = ("z", "p", "dt", "n", "d", "f0", "f1", "f2", "f_864")
 
-READING_SCHEMA = (
-    "well_formed boolean, root string, "
-    + ", ".join(f"{tag} string" for tag in READING_TAGS)
+READING_SCHEMA = StructType(
+    [StructField("well_formed", BooleanType()), StructField("root", StringType())]
+    + [StructField(tag, StringType()) for tag in READING_TAGS]
 )
 
 _XML_SPACE = " \t\r\n"

@@ -88,7 +88,9 @@ def python_float_repr(x: Column) -> Column:
         F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, 400))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(sci_exp).cast("string"), 2, "0"),
+        F.when(F.abs(sci_exp) < 10, F.concat(F.lit("0"), F.abs(sci_exp).cast("string"))).otherwise(
+            F.abs(sci_exp).cast("string")
+        ),
     )
     body = (
         F.when(x == 0.0, F.lit("0.0"))

@@ -10,7 +10,7 @@ null (a variant null).
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 KIND_ABSENT = "absent"
@@ -47,9 +47,12 @@ def kind(value: Column) -> Column:
     )
 
 
-def as_text(value: Column) -> Column:
-    """A member as text: a string's own characters, anything else compact JSON; null for absent/null."""
-    k = kind(value)
+def as_text(value: Column, k: Column | None = None) -> Column:
+    """A member as text: a string's own characters, anything else compact JSON; null for absent/null.
+
+    ``k`` is the member's kind when already computed (see ``with_members``).
+    """
+    k = kind(value) if k is None else k
     return (
         F.when(k.isin(KIND_ABSENT, KIND_NULL), F.lit(None).cast("string"))
         .when(k == KIND_STRING, F.try_variant_get(value, "$", "string"))
@@ -57,9 +60,9 @@ def as_text(value: Column) -> Column:
     )
 
 
-def is_truthy(value: Column) -> Column:
+def is_truthy(value: Column, k: Column | None = None) -> Column:
     """Python truthiness of a member: absent, null, false, 0, "", [] and {} are false."""
-    k = kind(value)
+    k = kind(value) if k is None else k
     return (
         F.when(k.isin(KIND_ABSENT, KIND_NULL), F.lit(False))
         .when(k == KIND_BOOLEAN, F.try_variant_get(value, "$", "boolean"))
@@ -67,3 +70,22 @@ def is_truthy(value: Column) -> Column:
         .when(k == KIND_STRING, F.length(F.try_variant_get(value, "$", "string")) > 0)
         .otherwise(~F.to_json(value).isin("[]", "{}"))
     )
+
+
+def member_column(name: str) -> str:
+    return "m_" + name.replace("@", "at_")
+
+
+def kind_column(name: str) -> str:
+    return "k_" + name.replace("@", "at_")
+
+
+def with_members(df: DataFrame, obj: str, names: list[str] | tuple[str, ...]) -> DataFrame:
+    """Adds each member's variant (``m_<name>``) and JSON kind (``k_<name>``) as columns.
+
+    Extracting each member once, then classifying it once, keeps the later
+    rule expressions small: they refer to these columns instead of walking the
+    variant again inside every branch.
+    """
+    with_values = df.withColumns({member_column(n): member(F.col(obj), n) for n in names})
+    return with_values.withColumns({kind_column(n): kind(F.col(member_column(n))) for n in names})

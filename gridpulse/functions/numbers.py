@@ -12,14 +12,14 @@ producer, and they disagree on purpose:
 - ``python_float_text``: a string as the rule detector's ``float()`` accepts
   it (decimal or exponent numbers, ``nan``, ``inf``, ``infinity``).
 
-``python_float_repr`` writes a double the way the rule detector's reasons do:
+``with_python_float_repr`` writes a double the way the rule detector's reasons do:
 shortest round-trip digits, plain notation with at least one fractional digit
 when 1e-4 <= |x| < 1e16, otherwise mantissa and a two-digit signed exponent.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SIGNED_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
@@ -59,50 +59,79 @@ def python_float_text(text: Column) -> Column:
     return F.when(text.rlike(_PY_FLOAT), F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
 
 
-def python_float_repr(x: Column) -> Column:
-    """Render a double as Python's ``repr`` does (``60.0``, ``5e-05``, ``nan``)."""
-    s = F.abs(x).cast("string")
-    has_exp = s.contains("E")
-    mant = F.when(has_exp, F.substring_index(s, "E", 1)).otherwise(s)
-    exp10 = F.when(has_exp, F.substring_index(s, "E", -1).cast("int")).otherwise(F.lit(0))
-    int_part = F.substring_index(mant, ".", 1)
-    frac_part = F.when(mant.contains("."), F.substring_index(mant, ".", -1)).otherwise(F.lit(""))
-    raw_digits = F.concat(int_part, frac_part)
-    lead_zeros = F.length(raw_digits) - F.length(F.ltrim(raw_digits, F.lit("0")))
-    digits0 = F.rtrim(F.ltrim(raw_digits, F.lit("0")), F.lit("0"))
-    digits = F.when(digits0 == "", F.lit("0")).otherwise(digits0)
-    # value = 0.<digits> * 10**point
-    point = F.length(int_part) - lead_zeros + exp10
-    n = F.length(digits)
-    sci_exp = point - 1
-    fixed = (
-        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
-        .when(
-            point >= n,
-            F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")),
-        )
-        .otherwise(F.concat(F.substring(digits, 1, point), F.lit("."), F.substring(digits, point + 1, 400)))
-    )
-    sci = F.concat(
-        F.substring(digits, 1, 1),
-        F.when(n > 1, F.concat(F.lit("."), F.substring(digits, 2, 400))).otherwise(F.lit("")),
-        F.lit("e"),
-        F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.when(F.abs(sci_exp) < 10, F.concat(F.lit("0"), F.abs(sci_exp).cast("string"))).otherwise(
-            F.abs(sci_exp).cast("string")
-        ),
+def with_python_float_repr(df: DataFrame, targets: dict[str, str]) -> DataFrame:
+    """Adds ``target`` columns rendering double ``source`` columns as Python's ``repr``.
+
+    ``60.0``, ``0.0001``, ``5e-05``, ``1e+20``, ``nan``, ``-inf``: shortest
+    round-trip digits, plain notation with at least one fractional digit when
+    1e-4 <= |x| < 1e16, otherwise mantissa and a two-digit signed exponent.
+    The digits come from Spark's own double-to-string; the layout is rebuilt in
+    steps, each intermediate a column, so no sub-expression is generated twice.
+    """
+    temps: list[str] = []
+
+    def step(cols: dict[str, Column]) -> None:
+        nonlocal df
+        df = df.withColumns(cols)
+        temps.extend(cols)
+
+    step({f"_{t}_s": F.abs(F.col(src)).cast("string") for t, src in targets.items()})
+    step(
+        {
+            **{f"_{t}_m": F.substring_index(F.col(f"_{t}_s"), "E", 1) for t in targets},
+            **{
+                f"_{t}_e": F.when(F.col(f"_{t}_s").contains("E"), F.substring_index(F.col(f"_{t}_s"), "E", -1).cast("int"))
+                .otherwise(F.lit(0))
+                for t in targets
+            },
+        }
     )
-    body = (
-        F.when(x == 0.0, F.lit("0.0"))
-        .when((sci_exp >= -4) & (sci_exp < 16), fixed)
-        .otherwise(sci)
+    step(
+        {
+            **{f"_{t}_i": F.substring_index(F.col(f"_{t}_m"), ".", 1) for t in targets},
+            **{
+                f"_{t}_f": F.when(F.col(f"_{t}_m").contains("."), F.substring_index(F.col(f"_{t}_m"), ".", -1)).otherwise(F.lit(""))
+                for t in targets
+            },
+        }
     )
-    negative = x.cast("string").startswith("-")
-    signed = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(x == float("inf"), F.lit("inf"))
-        .when(x == float("-inf"), F.lit("-inf"))
-        .otherwise(signed)
+    step({f"_{t}_r": F.concat(F.col(f"_{t}_i"), F.col(f"_{t}_f")) for t in targets})
+    step(
+        {
+            **{f"_{t}_d0": F.rtrim(F.ltrim(F.col(f"_{t}_r"), F.lit("0")), F.lit("0")) for t in targets},
+            **{
+                f"_{t}_p": F.length(F.col(f"_{t}_i")) - (F.length(F.col(f"_{t}_r")) - F.length(F.ltrim(F.col(f"_{t}_r"), F.lit("0"))))
+                + F.col(f"_{t}_e")
+                for t in targets
+            },
+        }
     )
+    step({f"_{t}_d": F.when(F.col(f"_{t}_d0") == "", F.lit("0")).otherwise(F.col(f"_{t}_d0")) for t in targets})
+    step({f"_{t}_n": F.length(F.col(f"_{t}_d")) for t in targets})
+    out = {}
+    for t, src in targets.items():
+        x, d, p, n = F.col(src), F.col(f"_{t}_d"), F.col(f"_{t}_p"), F.col(f"_{t}_n")
+        sci_exp = p - 1
+        fixed = (
+            F.when(p <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -p), d))
+            .when(p >= n, F.concat(d, F.repeat(F.lit("0"), p - n), F.lit(".0")))
+            .otherwise(F.concat(F.substring(d, 1, p), F.lit("."), F.substring(d, p + 1, 400)))
+        )
+        exp_digits = F.abs(sci_exp).cast("string")
+        sci = F.concat(
+            F.substring(d, 1, 1),
+            F.when(n > 1, F.concat(F.lit("."), F.substring(d, 2, 400))).otherwise(F.lit("")),
+            F.lit("e"),
+            F.when(sci_exp < 0, F.lit("-")).otherwise(F.lit("+")),
+            F.when(F.length(exp_digits) < 2, F.concat(F.lit("0"), exp_digits)).otherwise(exp_digits),
+        )
+        body = F.when(x == 0.0, F.lit("0.0")).when((sci_exp >= -4) & (sci_exp < 16), fixed).otherwise(sci)
+        sign = F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
+        out[t] = (
+            F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(x), F.lit("nan"))
+            .when(x == float("inf"), F.lit("inf"))
+            .when(x == float("-inf"), F.lit("-inf"))
+            .otherwise(F.concat(sign, body))
+        )
+    return df.withColumns(out).drop(*temps)

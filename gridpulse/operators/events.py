@@ -12,19 +12,24 @@ from pyspark.sql import functions as F
 
 from gridpulse.functions import json as J
 from gridpulse.functions.numbers import python_float_text
-from gridpulse.functions.times import iso_instant, seconds_between
+from gridpulse.functions.times import iso_instant
 from gridpulse.operators.telemetry import value_text
 
 EVENT_CARRY = ("partition", "offset", "timestamp")
 
 
 def event_decode(records: DataFrame, carry: tuple[str, ...] = EVENT_CARRY, keep_value: bool = False) -> DataFrame:
-    """Adds ``ev``: the value as a VARIANT object, or null when it is not one JSON object."""
+    """Adds ``ev``: the value as a VARIANT object, or null when it is not one JSON object.
+
+    The text is parsed once; the object test then reads the parsed column.
+    """
     text = value_text(F.col("value"))
-    cols = [*carry, J.parse_json_object(text).alias("ev")]
+    cols = [*carry, F.try_parse_json(text).alias("ev_any")]
     if keep_value:
         cols.append(text.alias("value_text"))
-    return records.select(*cols)
+    parsed = records.select(*cols)
+    is_object = F.schema_of_variant(F.col("ev_any")).startswith("OBJECT")
+    return parsed.withColumn("ev", F.when(is_object, F.col("ev_any"))).drop("ev_any")
 
 
 def valid_events(decoded: DataFrame) -> DataFrame:
@@ -32,14 +37,14 @@ def valid_events(decoded: DataFrame) -> DataFrame:
     return decoded.filter(F.col("ev").isNotNull())
 
 
-def python_float(value: Column) -> Column:
+def python_float(value: Column, k: Column | None = None) -> Column:
     """A member converted as Python's ``float()`` would, else null.
 
     Numbers convert, booleans give 1.0/0.0, strings convert when they are a
     decimal or exponent number or nan/inf/infinity; lists, objects, null and
     absent members do not.
     """
-    k = J.kind(value)
+    k = J.kind(value) if k is None else k
     return (
         F.when(k == J.KIND_NUMBER, F.try_variant_get(value, "$", "double"))
         .when(
@@ -50,43 +55,66 @@ def python_float(value: Column) -> Column:
     )
 
 
-def identity_columns(ev: Column) -> dict[str, Column]:
-    """``grid``, ``station`` and the cooldown ``station_key`` of an event.
+EVENT_MEMBERS = ("frequency_hz", "deviation_hz", "grid", "n", "station", "source", "@timestamp", "ts")
+
+
+def with_event_members(events: DataFrame) -> DataFrame:
+    """Adds the variant and kind columns of every member the detector reads."""
+    return J.with_members(events, "ev", EVENT_MEMBERS)
+
+
+def _m(name: str) -> Column:
+    return F.col(J.member_column(name))
+
+
+def _k(name: str) -> Column:
+    return F.col(J.kind_column(name))
+
+
+def identity_columns() -> dict[str, Column]:
+    """``grid``, ``station`` and the cooldown ``station_key`` (needs ``with_event_members``).
 
     A fallback applies only to an absent key; a key holding JSON null stays
     null. The cooldown key writes a null station as ``None``.
     """
-    grid = J.member(ev, "grid")
-    n = J.member(ev, "n")
-    station_alt = J.member(ev, "station")
-    grid_out = F.when(grid.isNull(), F.lit("unknown")).otherwise(J.as_text(grid))
+    absent = J.KIND_ABSENT
+    grid_out = F.when(_k("grid") == absent, F.lit("unknown")).otherwise(J.as_text(_m("grid"), _k("grid")))
     station_out = (
-        F.when(n.isNotNull(), J.as_text(n))
-        .when(station_alt.isNotNull(), J.as_text(station_alt))
+        F.when(_k("n") != absent, J.as_text(_m("n"), _k("n")))
+        .when(_k("station") != absent, J.as_text(_m("station"), _k("station")))
         .otherwise(F.lit("unknown"))
     )
-    return {
-        "grid": grid_out,
-        "station": station_out,
-        "station_key": F.coalesce(station_out, F.lit("None")),
-    }
+    return {"grid": grid_out, "station": station_out}
 
 
-def event_time_columns(ev: Column, clock: Column) -> dict[str, Column]:
-    """``event_timestamp`` text and ``age_sec`` at ``clock``.
+def event_time_columns(clock: Column) -> dict[str, Column]:
+    """``event_timestamp`` text and ``age_sec`` at ``clock`` (needs ``with_event_members``).
 
     ``@timestamp`` is used when it is truthy, else ``ts``. Only a string in
     ISO-8601 form gives a time; otherwise the age is null and ``ts`` is not
     tried in its place.
     """
-    primary = J.member(ev, "@timestamp")
-    chosen = F.when(J.is_truthy(primary), primary).otherwise(J.member(ev, "ts"))
-    text = J.as_text(chosen)
-    instant = F.when(J.kind(chosen) == J.KIND_STRING, iso_instant(text))
-    return {"event_timestamp": text, "age_sec": seconds_between(clock, instant)}
+    use_primary = J.is_truthy(_m("@timestamp"), _k("@timestamp"))
+    text = F.when(use_primary, J.as_text(_m("@timestamp"), _k("@timestamp"))).otherwise(J.as_text(_m("ts"), _k("ts")))
+    chosen_kind = F.when(use_primary, _k("@timestamp")).otherwise(_k("ts"))
+    instant = F.when(chosen_kind == J.KIND_STRING, iso_instant(text))
+    return {"event_timestamp": text, "event_instant": instant}
 
 
-def timestamp_text(ev: Column) -> Column:
+def timestamp_text() -> Column:
     """``@timestamp`` as written on an alert: the member when truthy, else null."""
-    primary = J.member(ev, "@timestamp")
-    return F.when(J.is_truthy(primary), J.as_text(primary))
+    return F.when(J.is_truthy(_m("@timestamp"), _k("@timestamp")), J.as_text(_m("@timestamp"), _k("@timestamp")))
+
+
+def source_text() -> Column:
+    return J.as_text(_m("source"), _k("source"))
+
+
+def frequency_columns() -> dict[str, Column]:
+    """Kind, text and Python-float value of ``frequency_hz``; converted ``deviation_hz``."""
+    return {
+        "f_kind": _k("frequency_hz"),
+        "f_text": J.as_text(_m("frequency_hz"), _k("frequency_hz")),
+        "f": python_float(_m("frequency_hz"), _k("frequency_hz")),
+        "dev_given": python_float(_m("deviation_hz"), _k("deviation_hz")),
+    }

@@ -32,8 +32,16 @@ from gridpulse.config import (
     RuleConfig,
 )
 from gridpulse.functions import json as J
-from gridpulse.functions.numbers import python_float_repr
-from gridpulse.operators.events import event_time_columns, identity_columns, python_float
+from gridpulse.functions.numbers import with_python_float_repr
+from gridpulse.functions.times import seconds_between
+from gridpulse.operators.events import (
+    event_time_columns,
+    frequency_columns,
+    identity_columns,
+    source_text,
+    timestamp_text,
+    with_event_members,
+)
 
 
 def _limit_text(x: float) -> str:
@@ -52,21 +60,30 @@ def severity_level(abs_dev: Column, cfg: RuleConfig) -> Column:
 
 
 def rule_inputs(events: DataFrame, cfg: RuleConfig = RuleConfig(), clock: Column | None = None) -> DataFrame:
-    """Per valid event: identity, converted frequency, trusted deviation, level and age."""
+    """Per valid event: identity, converted frequency, trusted deviation, level and age.
+
+    Built in steps (members, then their kinds, then the derived values) so
+    each step refers to columns of the previous one.
+    """
     clock = clock if clock is not None else F.col("timestamp")
-    ev = F.col("ev")
-    f_raw = J.member(ev, "frequency_hz")
-    cols = {
-        "f_kind": J.kind(f_raw),
-        "f_text": J.as_text(f_raw),
-        "f": python_float(f_raw),
-        "dev_given": python_float(J.member(ev, "deviation_hz")),
-        "clock": clock,
-        **identity_columns(ev),
-        **event_time_columns(ev, clock),
-    }
-    out = events.withColumns(cols)
-    out = out.withColumn("dev", F.coalesce(F.col("dev_given"), F.col("f") - F.lit(cfg.nominal_hz)))
+    staged = with_event_members(events).withColumn("clock", clock)
+    derived = staged.withColumns(
+        {
+            **frequency_columns(),
+            **identity_columns(),
+            **event_time_columns(F.col("clock")),
+            "timestamp_text": timestamp_text(),
+            "source_text": source_text(),
+        }
+    )
+    out = derived.drop(*[c for c in derived.columns if c.startswith(("m_", "k_"))])
+    out = out.withColumns(
+        {
+            "station_key": F.coalesce(F.col("station"), F.lit("None")),
+            "age_sec": seconds_between(F.col("clock"), F.col("event_instant")),
+            "dev": F.coalesce(F.col("dev_given"), F.col("f") - F.lit(cfg.nominal_hz)),
+        }
+    ).drop("event_instant")
     out = out.withColumn("abs_dev", F.abs("dev"))
     return out.withColumn("level", severity_level(F.col("abs_dev"), cfg))
 
@@ -82,57 +99,69 @@ def _candidate(cond: Column, alert_type: str, severity: Column, reason: Column)
     )
 
 
-def rule_conditions(cfg: RuleConfig = RuleConfig()) -> dict[str, Column]:
-    """The firing condition of each rule over the columns of ``rule_inputs``."""
+CONDITION_COLUMNS = ("missing", "bad", "hard", "band", "crit", "warn", "stale")
+
+
+def with_conditions(inputs: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Adds each rule's firing condition as a boolean column ``c_<rule>``.
+
+    Conditions build on one another (a hard outlier stops the later rules), so
+    they are computed in steps that read the earlier columns rather than
+    repeating the nested expressions in every later rule.
+    """
     f, abs_dev = F.col("f"), F.col("abs_dev")
-    missing = F.col("f_kind").isin(J.KIND_ABSENT, J.KIND_NULL)
-    bad = ~missing & f.isNull()
-    numeric = ~missing & ~bad
-    f_ok = numeric & ~F.isnan(f)
-    hard = f_ok & ((f < F.lit(cfg.hard_min)) | (f > F.lit(cfg.hard_max)))
-    going = numeric & ~hard
-    band = going & ~F.isnan(f) & ((f < F.lit(cfg.freq_low)) | (f > F.lit(cfg.freq_high)))
-    dev_ok = going & ~F.isnan(abs_dev)
-    crit = dev_ok & (abs_dev >= F.lit(cfg.dev_crit))
-    warn = dev_ok & ~crit & (abs_dev >= F.lit(cfg.dev_warn))
-    stale = going & (F.col("age_sec") > F.lit(float(cfg.stale_sec)))
-    return {
-        "missing": missing, "bad": bad, "hard": hard, "band": band,
-        "crit": crit, "warn": warn, "stale": stale,
-    }
-
-
-def deviation_verdict(cfg: RuleConfig = RuleConfig()) -> Column:
-    """The deviation rule's alert type for an event, or null when it does not fire."""
-    c = rule_conditions(cfg)
-    return F.when(c["crit"], F.lit(FREQ_DEVIATION_CRIT)).when(c["warn"], F.lit(FREQ_DEVIATION_WARN))
+    first = inputs.withColumns(
+        {
+            "c_missing": F.col("f_kind").isin(J.KIND_ABSENT, J.KIND_NULL),
+            "c_f_nan": F.isnan(f),
+            "c_dev_nan": F.isnan(abs_dev),
+        }
+    )
+    second = first.withColumns(
+        {
+            "c_bad": ~F.col("c_missing") & f.isNull(),
+            "c_hard": ~F.col("c_missing") & f.isNotNull() & ~F.col("c_f_nan")
+            & ((f < F.lit(cfg.hard_min)) | (f > F.lit(cfg.hard_max))),
+        }
+    )
+    third = second.withColumn("c_going", ~F.col("c_missing") & ~F.col("c_bad") & ~F.col("c_hard"))
+    going = F.col("c_going")
+    dev_ok = going & ~F.col("c_dev_nan")
+    fourth = third.withColumns(
+        {
+            "c_band": going & ~F.col("c_f_nan") & ((f < F.lit(cfg.freq_low)) | (f > F.lit(cfg.freq_high))),
+            "c_crit": dev_ok & (abs_dev >= F.lit(cfg.dev_crit)),
+            "c_warn": dev_ok & (abs_dev < F.lit(cfg.dev_crit)) & (abs_dev >= F.lit(cfg.dev_warn)),
+            "c_stale": going & (F.col("age_sec") > F.lit(float(cfg.stale_sec))),
+        }
+    )
+    return fourth.drop("c_f_nan", "c_dev_nan", "c_going")
+
+
+def deviation_verdict_column() -> Column:
+    """The deviation rule's alert type from ``with_conditions`` columns, or null."""
+    return F.when(F.col("c_crit"), F.lit(FREQ_DEVIATION_CRIT)).when(F.col("c_warn"), F.lit(FREQ_DEVIATION_WARN))
 
 
 def rule_candidates(inputs: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """0 to 3 alert candidates per event, numbered ``seq`` in rule order."""
-    f, dev = F.col("f"), F.col("dev")
-    c = rule_conditions(cfg)
-    missing, bad, hard, band = c["missing"], c["bad"], c["hard"], c["band"]
-    crit, warn, stale = c["crit"], c["warn"], c["stale"]
-
-    f_txt, dev_txt = python_float_repr(f), python_float_repr(dev)
+    staged = with_python_float_repr(with_conditions(inputs, cfg), {"f_repr": "f", "dev_repr": "dev"})
+    c = {name: F.col(f"c_{name}") for name in CONDITION_COLUMNS}
+    f_txt, dev_txt = F.col("f_repr"), F.col("dev_repr")
     band_label = f"Fuori banda [{_limit_text(cfg.freq_low)}, {_limit_text(cfg.freq_high)}] Hz: "
     candidates = F.array_compact(
         F.array(
-            _candidate(missing, DATA_MISSING_FIELD, F.lit(4), F.lit("Manca frequency_hz")),
+            _candidate(c["missing"], DATA_MISSING_FIELD, F.lit(4), F.lit("Manca frequency_hz")),
             _candidate(
-                bad, DATA_BAD_TYPE, F.lit(4),
+                c["bad"], DATA_BAD_TYPE, F.lit(4),
                 F.concat(F.lit("frequency_hz non numerico: "), F.coalesce(F.col("f_text"), F.lit(""))),
             ),
+            _candidate(c["hard"], FREQ_OUTLIER_HARD, F.lit(5), F.concat(F.lit("Frequenza impossibile: "), f_txt, F.lit(" Hz"))),
+            _candidate(c["band"], FREQ_OUT_OF_BAND, F.greatest(F.lit(3), F.col("level")), F.concat(F.lit(band_label), f_txt)),
+            _candidate(c["crit"], FREQ_DEVIATION_CRIT, F.lit(4), F.concat(F.lit("Deviazione critica: "), dev_txt, F.lit(" Hz"))),
+            _candidate(c["warn"], FREQ_DEVIATION_WARN, F.lit(2), F.concat(F.lit("Deviazione alta: "), dev_txt, F.lit(" Hz"))),
             _candidate(
-                hard, FREQ_OUTLIER_HARD, F.lit(5),
-                F.concat(F.lit("Frequenza impossibile: "), f_txt, F.lit(" Hz")),
-            ),
-            _candidate(band, FREQ_OUT_OF_BAND, F.greatest(F.lit(3), F.col("level")), F.concat(F.lit(band_label), f_txt)),
-            _candidate(crit, FREQ_DEVIATION_CRIT, F.lit(4), F.concat(F.lit("Deviazione critica: "), dev_txt, F.lit(" Hz"))),
-            _candidate(warn, FREQ_DEVIATION_WARN, F.lit(2), F.concat(F.lit("Deviazione alta: "), dev_txt, F.lit(" Hz"))),
-            _candidate(
-                stale, STALE_EVENT, F.lit(3),
+                c["stale"], STALE_EVENT, F.lit(3),
                 F.concat(
                     F.lit("Evento vecchio di "),
                     F.col("age_sec").cast("long").cast("string"),
@@ -141,15 +170,15 @@ def rule_candidates(inputs: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFr
             ),
         )
     )
-    keep = [c for c in inputs.columns if c != "ev"] + ["ev"]
-    exploded = inputs.select(*keep, F.posexplode(candidates).alias("pos", "alert"))
+    keep = [col for col in inputs.columns if col != "ev"] + (["ev"] if "ev" in inputs.columns else [])
+    exploded = staged.select(*keep, F.posexplode(candidates).alias("pos", "alert"))
     return exploded.select(
         *keep,
         (F.col("pos") + 1).cast("int").alias("seq"),
         F.col("alert.alert_type").alias("alert_type"),
         F.least(F.greatest(F.col("alert.severity"), F.lit(1)), F.lit(5)).alias("severity"),
         F.col("alert.reason").alias("reason"),
-    ).drop("pos")
+    )
 
 
 def rule_detect(events: DataFrame, cfg: RuleConfig = RuleConfig(), clock: Column | None = None) -> DataFrame:

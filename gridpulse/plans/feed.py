@@ -26,7 +26,7 @@ from gridpulse.functions.json import parse_json_object
 from gridpulse.functions.times import seconds_between
 from gridpulse.operators.cooldown import cooldown_batch
 from gridpulse.operators.events import event_decode, valid_events
-from gridpulse.operators.rules import deviation_verdict, rule_detect, rule_inputs
+from gridpulse.operators.rules import deviation_verdict_column, rule_detect, rule_inputs, with_conditions
 from gridpulse.operators.telemetry import TELEMETRY_SCHEMA, telemetry_decode, telemetry_readings, value_text
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
 from gridpulse.session import use_utc
@@ -188,9 +188,9 @@ def detector_agreement(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.lit("NONE"))
     )
     return (
-        rule_inputs(typed.select("partition", "offset", "timestamp", "ev", "dev_abs_hz"), cfg)
+        with_conditions(rule_inputs(typed.select("partition", "offset", "timestamp", "ev", "dev_abs_hz"), cfg), cfg)
         .select(
-            F.coalesce(deviation_verdict(cfg), F.lit("NONE")).alias("rule_type"),
+            F.coalesce(deviation_verdict_column(), F.lit("NONE")).alias("rule_type"),
             threshold_type.alias("threshold_type"),
         )
         .groupBy("rule_type", "threshold_type")

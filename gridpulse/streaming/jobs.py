@@ -45,12 +45,11 @@ from gridpulse.config import (
     ScoreConfig,
     ThresholdConfig,
 )
-from gridpulse.functions import json as J
 from gridpulse.functions.times import iso_millis_text
 from gridpulse.operators import model as M
 from gridpulse.operators.alerts import alert_log_line
 from gridpulse.operators.cooldown import cooldown_stream
-from gridpulse.operators.events import event_decode, timestamp_text
+from gridpulse.operators.events import event_decode
 from gridpulse.operators.ingest import event_documents, ingest_records, parse_payloads, telemetry_documents
 from gridpulse.operators.rules import rule_detect
 from gridpulse.operators.telemetry import archive_rows, json_value, telemetry_decode, telemetry_readings
@@ -150,13 +149,7 @@ def rule_alert_rows(events: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFr
     carry the deduplication watermark (a stream may have one event-time column).
     """
     clock = F.timestamp_micros(F.unix_micros(F.col("timestamp")))
-    candidates = rule_detect(events, cfg, clock).withColumns(
-        {
-            "timestamp_text": timestamp_text(F.col("ev")),
-            "source_text": J.as_text(J.member(F.col("ev"), "source")),
-        }
-    )
-    return candidates.drop("ev")
+    return rule_detect(events, cfg, clock).drop("ev")
 
 
 def rule_envelope(cooled: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from gridpulse.functions.numbers import (
     decimal_number,
     leading_number,
-    python_float_repr,
     python_float_text,
     strict_number,
+    with_python_float_repr,
 )
 
 
@@ -29,7 +29,8 @@ REPR_VALUES = [
 
 
 def test_python_float_repr_matches_python(spark):
-    got = _eval(spark, REPR_VALUES, python_float_repr, "double")
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(REPR_VALUES)], "i int, x double")
+    got = [r.text for r in with_python_float_repr(df, {"text": "x"}).orderBy("i").collect()]
     assert got == [repr(v) for v in REPR_VALUES]
 
 

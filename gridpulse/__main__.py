@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.config import TrainConfig
 from gridpulse.operators import model as M
-from gridpulse.session import use_utc
+from gridpulse.session import ensure_parallelism, use_utc
 from gridpulse.sinks.topics import TopicSink
 from gridpulse.sources.archive import archive_scan
 from gridpulse.streaming import jobs as J
@@ -46,7 +46,7 @@ def _wait(queries) -> None:
 def train(a) -> int:
     spark = _session("train")
     cfg = TrainConfig()
-    rows = M.split_column(M.training_rows(archive_scan(spark, a.archive), cfg), cfg).persist()
+    rows = ensure_parallelism(M.split_column(M.training_rows(archive_scan(spark, a.archive), cfg), cfg)).persist()
     print("Label distribution:")
     M.label_counts(rows).show(truncate=False)
     try:

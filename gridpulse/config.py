@@ -138,6 +138,8 @@ class TrainConfig:
     test_fraction: float = 0.2
     seed: int = 42
     num_trees: int = 100
+    # Memory for node statistics per pass; more lets each pass split more nodes.
+    max_memory_mb: int = 1024
 
 
 @dataclass(frozen=True)

@@ -150,6 +150,7 @@ def build_pipeline(n_stations: int, cfg: TrainConfig = TrainConfig()) -> Pipelin
         numTrees=cfg.num_trees,
         seed=cfg.seed,
         maxBins=max(32, n_stations + 1),
+        maxMemoryInMB=cfg.max_memory_mb,
     )
     return Pipeline(stages=[indexer, assembler, forest])
 

@@ -11,7 +11,7 @@ from gridpulse.config import ARCHIVE_COLUMNS, ScoreConfig, ThresholdConfig, Trai
 from gridpulse.operators import model as M
 from gridpulse.operators.telemetry import json_value
 from gridpulse.plans.feed import readings
-from gridpulse.session import new_work_folder, use_utc
+from gridpulse.session import ensure_parallelism, new_work_folder, use_utc
 from gridpulse.sinks.archive import write_archive_batch
 from gridpulse.sources.archive import archive_scan
 from gridpulse.sources.tables import read_table
@@ -129,7 +129,7 @@ def train(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig()) ->
     key = (spark.sparkContext.applicationId, folder)
     if key in _trained:
         return _trained[key]
-    rows = M.split_column(training(spark, folder, cfg), cfg).persist()
+    rows = ensure_parallelism(M.split_column(training(spark, folder, cfg), cfg)).persist()
     M.check_classes(rows)
     counts = {r["label"]: r["n"] for r in M.label_counts(rows).collect()}
     train_rows = rows.filter(F.col("split") == "train")

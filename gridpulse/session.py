@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -36,3 +36,17 @@ def shared_folder(spark: SparkSession) -> str:
 def new_work_folder(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one run."""
     return f"{shared_folder(spark)}/gridpulse/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_parallelism(df: DataFrame) -> DataFrame:
+    """Spread ``df`` over the cluster's cores when it has fewer partitions than that.
+
+    Small inputs (one landed file, one micro-batch) arrive as one or two
+    partitions; CPU-heavy steps after them (XML parsing, forest training) would
+    otherwise run on one or two cores. Inputs that already have enough
+    partitions are left as they are, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

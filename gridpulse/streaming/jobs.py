@@ -54,7 +54,7 @@ from gridpulse.operators.ingest import event_documents, ingest_records, parse_pa
 from gridpulse.operators.rules import rule_detect
 from gridpulse.operators.telemetry import archive_rows, json_value, telemetry_decode, telemetry_readings
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
-from gridpulse.session import use_utc
+from gridpulse.session import ensure_parallelism, use_utc
 from gridpulse.sinks.archive import archive_stream_writer
 from gridpulse.sinks.index import append_documents
 from gridpulse.sinks.topics import TopicSink, write_batch_folder
@@ -123,7 +123,7 @@ def start_ingest(
     payloads = payload_stream(spark, source.folder, source.file_glob, source.max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = ingest_records(parse_payloads(batch, cfg)).persist()
+        records = ingest_records(parse_payloads(ensure_parallelism(batch), cfg)).persist()
         try:
             write_batch_folder(records, f"{out}/records", batch_id)
             tel = telemetry_documents(records)

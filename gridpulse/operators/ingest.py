@@ -18,6 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.config import (
+    INDEX_DLQ,
+    INDEX_RAW,
+    INDEX_TELEMETRY,
+    TOPIC_DLQ,
+    TOPIC_RAW,
+    TOPIC_TELEMETRY,
     DLQ_FETCH_FAIL,
     DLQ_MISSING_FREQUENCY,
     DLQ_XML_PARSE_FAIL,
@@ -174,9 +180,11 @@ def collector_records(payloads: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_documents(records: DataFrame) -> DataFrame:
-    """Telemetry records as the ingest job publishes them: one JSON object each, nulls left out."""
-    tel = records.filter(F.col("kind") == "telemetry")
+def telemetry_documents(records: DataFrame, filtered: bool = True):
+    """Telemetry records as the ingest job publishes them: one JSON object each, nulls left out.
+
+    With ``filtered=False`` the JSON column expression is returned instead.
+    """
     doc = F.struct(
         F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
         F.lit("1").alias("@version"),
@@ -187,12 +195,18 @@ def telemetry_documents(records: DataFrame) -> DataFrame:
         F.col("station").alias("n"),
         "d", "phase_deg", "dt", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
     )
-    return tel.select(F.lit(None).cast("string").alias("key"), F.to_json(doc, {"ignoreNullFields": "true"}).alias("value"))
+    value = F.to_json(doc, {"ignoreNullFields": "true"})
+    if not filtered:
+        return value
+    tel = records.filter(F.col("kind") == "telemetry")
+    return tel.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
 
 
-def event_documents(records: DataFrame, kind: str) -> DataFrame:
-    """Raw or dead-letter records as documents: the event fields, its tags and the repaired text."""
-    rows = records.filter(F.col("kind") == kind)
+def event_documents(records: DataFrame, kind: str | None):
+    """Raw or dead-letter records as documents: the event fields, its tags and the repaired text.
+
+    With ``kind=None`` the JSON column expression is returned instead.
+    """
     tags = F.when(F.col("dlq_reason") == DLQ_XML_PARSE_FAIL, F.array(F.lit("parse_fail"))).when(
         F.col("dlq_reason").isNotNull(), F.array(F.col("dlq_reason"))
     )
@@ -205,4 +219,28 @@ def event_documents(records: DataFrame, kind: str) -> DataFrame:
         "dlq_reason", "source_ts_raw", F.col("station").alias("n"), "d", "phase_deg", "dt",
         "f_dyn_code", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
     )
-    return rows.select(F.lit(None).cast("string").alias("key"), F.to_json(doc, {"ignoreNullFields": "true"}).alias("value"))
+    value = F.to_json(doc, {"ignoreNullFields": "true"})
+    if kind is None:
+        return value
+    rows = records.filter(F.col("kind") == kind)
+    return rows.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
+
+
+def routed_documents(records: DataFrame) -> DataFrame:
+    """Every record's published document with its topic and index, in one projection.
+
+    ``telemetry`` records go to the telemetry topic, ``raw`` to the raw topic
+    and ``dlq`` to the dead-letter topic; each also goes to the index of the
+    same name.
+    """
+    kind = F.col("kind")
+    tel = telemetry_documents(records, filtered=False)
+    raw_or_dlq = event_documents(records, None)
+    topic = (
+        F.when(kind == "telemetry", F.lit(TOPIC_TELEMETRY)).when(kind == "raw", F.lit(TOPIC_RAW)).otherwise(F.lit(TOPIC_DLQ))
+    )
+    index = (
+        F.when(kind == "telemetry", F.lit(INDEX_TELEMETRY)).when(kind == "raw", F.lit(INDEX_RAW)).otherwise(F.lit(INDEX_DLQ))
+    )
+    value = F.when(kind == "telemetry", tel).otherwise(raw_or_dlq)
+    return records.select(topic.alias("topic"), index.alias("index"), F.lit(None).cast("string").alias("key"), value.alias("value"))

@@ -107,16 +107,11 @@ def alert_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_folder(spark, "fanout")
     J.run_to_end(J.start_ingest(spark, table_input(folder, "payloads"), f"{work}/out", f"{work}/chk"))
-    counts = []
-    for topic, index in (("frequency.telemetry", "frequency-telemetry"), ("frequency.raw", "frequency-raw"), ("frequency.dlq", "frequency-dlq")):
-        t = read_batches(spark, f"{work}/out/topics/{topic}").agg(F.count(F.lit(1)).alias("n"))
-        i = read_batches(spark, f"{work}/out/index/{index}").agg(F.count(F.lit(1)).alias("n"))
-        counts.append(t.select(F.lit(topic).alias("output"), F.lit("topic").alias("sink"), "n"))
-        counts.append(i.select(F.lit(index).alias("output"), F.lit("index").alias("sink"), "n"))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+    topics = read_batches(spark, f"{work}/out/topics").groupBy(F.col("topic").alias("output")).agg(F.count(F.lit(1)).alias("n"))
+    indices = read_batches(spark, f"{work}/out/index").groupBy(F.col("index").alias("output")).agg(F.count(F.lit(1)).alias("n"))
+    return topics.withColumn("sink", F.lit("topic")).unionByName(indices.withColumn("sink", F.lit("index"))).select(
+        "output", "sink", "n"
+    )
 
 
 def index_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql.streaming import DataStreamWriter
 def write_archive_batch(rows: DataFrame, path: str, mode: str = "append") -> None:
     """Backfill: append rows under ``path``, one folder per event date.
 
-    Rows are clustered by date before writing, so each task writes few folders
-    and each folder gets few, large files.
+    The ``rebalance`` hint clusters rows by date so each task writes few
+    folders, while adaptive execution splits a large date over several tasks
+    and merges small ones, so no single task writes a whole day.
     """
-    rows.repartition("event_date").write.mode(mode).partitionBy("event_date").parquet(path)
+    rows.hint("rebalance", "event_date").write.mode(mode).partitionBy("event_date").parquet(path)
 
 
 def archive_stream_writer(rows: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:

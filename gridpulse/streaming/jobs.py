@@ -29,16 +29,10 @@ from gridpulse.config import (
     FREQ_DEVIATION_WARN,
     FREQ_OUT_OF_BAND,
     FREQ_OUTLIER_HARD,
-    INDEX_DLQ,
-    INDEX_RAW,
     INDEX_RULE_ALERTS,
-    INDEX_TELEMETRY,
     STALE_EVENT,
-    TOPIC_DLQ,
     TOPIC_MODEL_ALERTS,
-    TOPIC_RAW,
     TOPIC_RULE_ALERTS,
-    TOPIC_TELEMETRY,
     TOPIC_THRESHOLD_ALERTS,
     IngestConfig,
     RuleConfig,
@@ -50,7 +44,7 @@ from gridpulse.operators import model as M
 from gridpulse.operators.alerts import alert_log_line
 from gridpulse.operators.cooldown import cooldown_stream
 from gridpulse.operators.events import event_decode
-from gridpulse.operators.ingest import event_documents, ingest_records, parse_payloads, telemetry_documents
+from gridpulse.operators.ingest import ingest_records, parse_payloads, routed_documents
 from gridpulse.operators.rules import rule_detect
 from gridpulse.operators.telemetry import archive_rows, json_value, telemetry_decode, telemetry_readings
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
@@ -126,12 +120,11 @@ def start_ingest(
         records = ingest_records(parse_payloads(ensure_parallelism(batch), cfg)).persist()
         try:
             write_batch_folder(records, f"{out}/records", batch_id)
-            tel = telemetry_documents(records)
-            raw = event_documents(records, "raw")
-            dlq = event_documents(records, "dlq")
-            for docs, topic, index in ((tel, TOPIC_TELEMETRY, INDEX_TELEMETRY), (raw, TOPIC_RAW, INDEX_RAW), (dlq, TOPIC_DLQ, INDEX_DLQ)):
-                topics.write(docs, topic, batch_id)
-                write_batch_folder(append_documents(docs.select(F.col("value").alias("document"))), f"{out}/index/{index}", batch_id)
+            docs = routed_documents(records).persist()
+            topics.write_routed(docs.select("topic", "key", "value"), batch_id)
+            indexed = append_documents(docs.select("index", F.col("value").alias("document")), extra=("index",))
+            indexed.write.mode("overwrite").partitionBy("index").parquet(f"{out}/index/batch_id={batch_id}")
+            docs.unpersist()
         finally:
             records.unpersist()
 

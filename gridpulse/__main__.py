@@ -21,17 +21,25 @@ def _session(name: str) -> SparkSession:
 
 
 def _stream_args(p: argparse.ArgumentParser) -> None:
-    p.add_argument("--input", required=True, help="folder where input files land")
+    p.add_argument("--input", default=None, help="folder where input files land")
+    p.add_argument("--kafka-input", default=None, help="bootstrap servers to subscribe to instead of a folder")
+    p.add_argument("--topic", default="frequency.telemetry", help="topic to subscribe to")
+    p.add_argument("--starting-offsets", default="latest")
     p.add_argument("--glob", default="*.parquet", help="file-name pattern of the input files")
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--kafka", default=None, help="bootstrap servers; topic outputs go to Kafka")
-    p.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
+    p.add_argument("--max-per-trigger", type=int, default=None, help="files or offsets per micro-batch")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
 
 def _input(a) -> J.StreamInput:
-    return J.StreamInput(a.input, a.glob, a.max_files)
+    if a.kafka_input:
+        return J.StreamInput(
+            max_per_trigger=a.max_per_trigger, kafka_servers=a.kafka_input, topic=a.topic,
+            starting_offsets=a.starting_offsets,
+        )
+    return J.StreamInput(a.input, a.glob, a.max_per_trigger)
 
 
 def _topics(a) -> TopicSink:

@@ -53,18 +53,27 @@ from gridpulse.sinks.archive import archive_stream_writer
 from gridpulse.sinks.index import append_documents
 from gridpulse.sinks.topics import TopicSink, write_batch_folder
 from gridpulse.sources.payloads import payload_stream
-from gridpulse.sources.topics import distinct_records_stream, record_stream
+from gridpulse.sources.topics import distinct_records_stream, kafka_stream, record_stream
 
 FREQ_TYPES = (FREQ_OUTLIER_HARD, FREQ_OUT_OF_BAND, FREQ_DEVIATION_CRIT, FREQ_DEVIATION_WARN)
 
 
 @dataclass(frozen=True)
 class StreamInput:
-    """Landed files of one kind: ``folder`` plus a file-name glob."""
+    """Where a job reads: landed files (``folder`` and a file-name glob) or a Kafka topic.
 
-    folder: str
+    With ``kafka_servers`` and ``topic`` set the job subscribes to the topic
+    (``starting_offsets`` applies on the first start; later starts resume from
+    the checkpoint) and ``max_per_trigger`` caps offsets per micro-batch;
+    otherwise it caps files per micro-batch.
+    """
+
+    folder: str | None = None
     file_glob: str = "*.parquet"
-    max_files_per_trigger: int | None = None
+    max_per_trigger: int | None = None
+    kafka_servers: str | None = None
+    topic: str | None = None
+    starting_offsets: str = "latest"
 
 
 def _triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
@@ -79,9 +88,11 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _records(spark: SparkSession, source: StreamInput) -> DataFrame:
-    return distinct_records_stream(
-        record_stream(spark, source.folder, source.file_glob, source.max_files_per_trigger)
-    )
+    if source.kafka_servers:
+        raw = kafka_stream(spark, source.kafka_servers, source.topic, source.starting_offsets, source.max_per_trigger)
+    else:
+        raw = record_stream(spark, source.folder, source.file_glob, source.max_per_trigger)
+    return distinct_records_stream(raw)
 
 
 # ---------------------------------------------------------------- payloads
@@ -92,7 +103,7 @@ def start_payload_read(
 ) -> StreamingQuery:
     """Land payloads unchanged as Parquet; the file sink commits each file exactly once."""
     use_utc(spark)
-    payloads = payload_stream(spark, source.folder, source.file_glob, source.max_files_per_trigger)
+    payloads = payload_stream(spark, source.folder, source.file_glob, source.max_per_trigger)
     writer = payloads.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
     return _triggered(writer, available_now).start()
 
@@ -114,7 +125,7 @@ def start_ingest(
     """
     use_utc(spark)
     topics = topics or TopicSink(folder=f"{out}/topics")
-    payloads = payload_stream(spark, source.folder, source.file_glob, source.max_files_per_trigger)
+    payloads = payload_stream(spark, source.folder, source.file_glob, source.max_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         records = ingest_records(parse_payloads(ensure_parallelism(batch), cfg)).persist()

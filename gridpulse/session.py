@@ -13,10 +13,20 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+JOB_SETTINGS = {
+    # Every time in the pipeline is UTC.
+    "spark.sql.session.timeZone": "UTC",
+    # A JSON object with a repeated key keeps the last value, as the original
+    # Python consumers read it, instead of being rejected.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Pin the session time zone to UTC; returns the session."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    """Apply the settings every job relies on (UTC, JSON duplicate keys); returns the session."""
+    for key, value in JOB_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
     return spark
 
 

@@ -74,7 +74,7 @@ def train(a) -> int:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="gridpulse")
     sub = parser.add_subparsers(dest="job", required=True)
-    for name in ("ingest", "rules", "thresholds", "archive"):
+    for name in ("ingest", "rules", "thresholds", "archive", "index"):
         _stream_args(sub.add_parser(name))
     score = sub.add_parser("score")
     _stream_args(score)
@@ -96,6 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         _wait(J.start_threshold_alerts(spark, _input(a), a.out, a.checkpoint, _topics(a), available_now=not live))
     elif a.job == "archive":
         _wait(J.start_archive(spark, _input(a), a.out, a.checkpoint, available_now=not live))
+    elif a.job == "index":
+        _wait(J.start_index_upsert(spark, _input(a), f"{a.out}/index", f"{a.out}/dlq", a.checkpoint, available_now=not live))
     elif a.job == "score":
         _wait(J.start_model_alerts(spark, _input(a), a.model, a.out, a.checkpoint, _topics(a), available_now=not live))
     return 0

@@ -50,7 +50,7 @@ from gridpulse.operators.telemetry import archive_rows, json_value, telemetry_de
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
 from gridpulse.session import ensure_parallelism, use_utc
 from gridpulse.sinks.archive import archive_stream_writer
-from gridpulse.sinks.index import append_documents
+from gridpulse.sinks.index import append_documents, ensure_index, indexable_records, unindexable_records, write_index_batch
 from gridpulse.sinks.topics import TopicSink, write_batch_folder
 from gridpulse.sources.payloads import payload_stream
 from gridpulse.sources.topics import distinct_records_stream, kafka_stream, record_stream
@@ -318,3 +318,34 @@ def start_model_alerts(
 
     writer = readings.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _triggered(writer, available_now).start()
+
+
+def start_index_upsert(
+    spark: SparkSession,
+    source: StreamInput,
+    index_path: str,
+    dead_letters: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Index model-alert records under ``{topic}-{partition}-{offset}``, so replays overwrite.
+
+    The index is created empty (with its declared types) if absent. Each
+    micro-batch writes its documents by id; records whose value is not one
+    JSON object go to ``dead_letters`` with reason ``json_parse_fail``. A failed
+    write fails the batch, which is retried from the checkpoint.
+    """
+    use_utc(spark)
+    ensure_index(spark, f"{index_path}/batch_id=-1")
+    records = _records(spark, source)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.persist()
+        try:
+            write_index_batch(indexable_records(rows), index_path, batch_id)
+            write_batch_folder(unindexable_records(rows), dead_letters, batch_id)
+        finally:
+            rows.unpersist()
+
+    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _triggered(writer, available_now).start()

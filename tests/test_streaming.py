@@ -53,3 +53,21 @@ def test_archive_date_filter_prunes_folders(spark, data_dir):
     assert scanned.filter(F.col("event_date") != F.lit(day)).count() == 0
     nulls = archive_scan(spark, target).filter(F.col("event_date").isNull()).count()
     assert nulls == read_table(spark, str(data_dir / "sf0.001"), "telemetry_archive").filter(F.col("event_date").isNull()).count()
+
+
+def test_index_upsert_job_replay_adds_nothing(spark, data_dir):
+    from gridpulse.sinks.index import resolve_index
+    from gridpulse.streaming import jobs as J
+
+    folder = str(data_dir / "sf0.001")
+    work = new_work_folder(spark, "index-job-test")
+    source = J.StreamInput(folder=folder, file_glob="alert_feed.parquet")
+    for run in ("a", "b"):
+        J.run_to_end(J.start_index_upsert(spark, source, f"{work}/index", f"{work}/dlq", f"{work}/chk-{run}"))
+        resolved = resolve_index(spark.read.parquet(f"{work}/index"))
+        if run == "a":
+            first = resolved.count()
+    assert resolved.count() == first
+    records = read_table(spark, folder, "alert_feed").select("topic", "partition", "offset").distinct().count()
+    dead = spark.read.parquet(f"{work}/dlq").select("doc_id").distinct().count()
+    assert first + dead == records

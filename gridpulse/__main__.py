@@ -10,14 +10,17 @@ from pyspark.sql import functions as F
 
 from gridpulse.config import TrainConfig
 from gridpulse.operators import model as M
-from gridpulse.session import ensure_parallelism, use_utc
+from gridpulse.session import SESSION_SETTINGS, ensure_parallelism, use_utc
 from gridpulse.sinks.topics import TopicSink
 from gridpulse.sources.archive import archive_scan
 from gridpulse.streaming import jobs as J
 
 
 def _session(name: str) -> SparkSession:
-    return use_utc(SparkSession.builder.appName(f"gridpulse-{name}").getOrCreate())
+    builder = SparkSession.builder.appName(f"gridpulse-{name}")
+    for key, value in SESSION_SETTINGS.items():
+        builder = builder.config(key, value)
+    return use_utc(builder.getOrCreate())
 
 
 def _stream_args(p: argparse.ArgumentParser) -> None:

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.functions.frames import add_columns
+
 KIND_ABSENT = "absent"
 KIND_NULL = "null"
 KIND_STRING = "string"
@@ -33,9 +35,12 @@ def member(obj: Column, key: str) -> Column:
     return F.try_variant_get(obj, "$['" + key.replace("'", "\\'") + "']", "variant")
 
 
-def kind(value: Column) -> Column:
-    """JSON kind of a member value: absent, null, string, number, boolean, array or object."""
-    schema = F.schema_of_variant(value)
+def kind(value: Column, schema: Column | None = None) -> Column:
+    """JSON kind of a member value: absent, null, string, number, boolean, array or object.
+
+    ``schema`` is the value's ``schema_of_variant`` when already computed.
+    """
+    schema = F.schema_of_variant(value) if schema is None else schema
     return (
         F.when(value.isNull(), F.lit(KIND_ABSENT))
         .when(F.is_variant_null(value), F.lit(KIND_NULL))
@@ -87,5 +92,7 @@ def with_members(df: DataFrame, obj: str, names: list[str] | tuple[str, ...]) ->
     rule expressions small: they refer to these columns instead of walking the
     variant again inside every branch.
     """
-    with_values = df.withColumns({member_column(n): member(F.col(obj), n) for n in names})
-    return with_values.withColumns({kind_column(n): kind(F.col(member_column(n))) for n in names})
+    values = {member_column(n): member(F.col(obj), n) for n in names}
+    schemas = {f"s_{member_column(n)}": F.schema_of_variant(F.col(member_column(n))) for n in names}
+    kinds = {kind_column(n): kind(F.col(member_column(n)), F.col(f"s_{member_column(n)}")) for n in names}
+    return add_columns(df, values, schemas, kinds).drop(*schemas)

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.functions.frames import add_columns
+
 _SIGNED_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _LEADING = r"^\s*(" + _SIGNED_DECIMAL + ")"
 _WHOLE = r"^\s*" + _SIGNED_DECIMAL + r"\s*$"
@@ -69,10 +71,10 @@ def with_python_float_repr(df: DataFrame, targets: dict[str, str]) -> DataFrame:
     steps, each intermediate a column, so no sub-expression is generated twice.
     """
     temps: list[str] = []
+    steps: list[dict[str, Column]] = []
 
     def step(cols: dict[str, Column]) -> None:
-        nonlocal df
-        df = df.withColumns(cols)
+        steps.append(cols)
         temps.extend(cols)
 
     step({f"_{t}_s": F.abs(F.col(src)).cast("string") for t, src in targets.items()})
@@ -134,4 +136,4 @@ def with_python_float_repr(df: DataFrame, targets: dict[str, str]) -> DataFrame:
             .when(x == float("-inf"), F.lit("-inf"))
             .otherwise(F.concat(sign, body))
         )
-    return df.withColumns(out).drop(*temps)
+    return add_columns(df, *steps, out).drop(*temps)

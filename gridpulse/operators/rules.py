@@ -32,6 +32,7 @@ from gridpulse.config import (
     RuleConfig,
 )
 from gridpulse.functions import json as J
+from gridpulse.functions.frames import add_columns
 from gridpulse.functions.numbers import with_python_float_repr
 from gridpulse.functions.times import seconds_between
 from gridpulse.operators.events import (
@@ -66,26 +67,26 @@ def rule_inputs(events: DataFrame, cfg: RuleConfig = RuleConfig(), clock: Column
     each step refers to columns of the previous one.
     """
     clock = clock if clock is not None else F.col("timestamp")
-    staged = with_event_members(events).withColumn("clock", clock)
-    derived = staged.withColumns(
+    staged = with_event_members(events)
+    out = add_columns(
+        staged,
+        {"clock": clock},
         {
             **frequency_columns(),
             **identity_columns(),
             **event_time_columns(F.col("clock")),
             "timestamp_text": timestamp_text(),
             "source_text": source_text(),
-        }
-    )
-    out = derived.drop(*[c for c in derived.columns if c.startswith(("m_", "k_"))])
-    out = out.withColumns(
+        },
         {
             "station_key": F.coalesce(F.col("station"), F.lit("None")),
             "age_sec": seconds_between(F.col("clock"), F.col("event_instant")),
             "dev": F.coalesce(F.col("dev_given"), F.col("f") - F.lit(cfg.nominal_hz)),
-        }
-    ).drop("event_instant")
-    out = out.withColumn("abs_dev", F.abs("dev"))
-    return out.withColumn("level", severity_level(F.col("abs_dev"), cfg))
+        },
+        {"abs_dev": F.abs("dev")},
+        {"level": severity_level(F.col("abs_dev"), cfg)},
+    )
+    return out.drop("event_instant", *[c for c in staged.columns if c.startswith(("m_", "k_"))])
 
 
 def _candidate(cond: Column, alert_type: str, severity: Column, reason: Column) -> Column:
@@ -110,24 +111,24 @@ def with_conditions(inputs: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFr
     repeating the nested expressions in every later rule.
     """
     f, abs_dev = F.col("f"), F.col("abs_dev")
-    first = inputs.withColumns(
+    first = (
         {
             "c_missing": F.col("f_kind").isin(J.KIND_ABSENT, J.KIND_NULL),
             "c_f_nan": F.isnan(f),
             "c_dev_nan": F.isnan(abs_dev),
         }
     )
-    second = first.withColumns(
+    second = (
         {
             "c_bad": ~F.col("c_missing") & f.isNull(),
             "c_hard": ~F.col("c_missing") & f.isNotNull() & ~F.col("c_f_nan")
             & ((f < F.lit(cfg.hard_min)) | (f > F.lit(cfg.hard_max))),
         }
     )
-    third = second.withColumn("c_going", ~F.col("c_missing") & ~F.col("c_bad") & ~F.col("c_hard"))
+    third = {"c_going": ~F.col("c_missing") & ~F.col("c_bad") & ~F.col("c_hard")}
     going = F.col("c_going")
     dev_ok = going & ~F.col("c_dev_nan")
-    fourth = third.withColumns(
+    fourth = (
         {
             "c_band": going & ~F.col("c_f_nan") & ((f < F.lit(cfg.freq_low)) | (f > F.lit(cfg.freq_high))),
             "c_crit": dev_ok & (abs_dev >= F.lit(cfg.dev_crit)),
@@ -135,7 +136,7 @@ def with_conditions(inputs: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFr
             "c_stale": going & (F.col("age_sec") > F.lit(float(cfg.stale_sec))),
         }
     )
-    return fourth.drop("c_f_nan", "c_dev_nan", "c_going")
+    return add_columns(inputs, first, second, third, fourth).drop("c_f_nan", "c_dev_nan", "c_going")
 
 
 def deviation_verdict_column() -> Column:

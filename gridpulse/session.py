@@ -21,9 +21,14 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# Settings for sessions the jobs create themselves (static: fixed at session start).
+# The rule and formatting expressions are built from thousands of column calls;
+# capturing each call site for error messages costs a driver round trip per call.
+SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def use_utc(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job relies on (UTC, JSON duplicate keys); returns the session."""
+    """Apply the settings every job relies on (see ``JOB_SETTINGS``); returns the session."""
     for key, value in JOB_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.config import ARCHIVE_COLUMNS, ScoreConfig, ThresholdConfig, TrainConfig
+from gridpulse.config import ARCHIVE_COLUMNS, RuleConfig, ScoreConfig, ThresholdConfig, TrainConfig
 from gridpulse.operators import model as M
 from gridpulse.operators.telemetry import json_value
 from gridpulse.plans.feed import readings
@@ -202,3 +202,53 @@ def ml_alerts_fixed_score(spark: SparkSession, folder: str, cfg: ScoreConfig = S
         {"p_anom": p, "prediction": F.when(p > 0.5, F.lit(1.0)).otherwise(F.lit(0.0))}
     )
     return M.model_envelope(M.model_alerts(stand_in, cfg)).drop("alert_generated_at", "p_anom")
+
+
+# ------------------------------------------------------------------ monitoring views
+
+
+def _plausible(f, cfg: RuleConfig = RuleConfig()):
+    """A frequency that is a number within the physically possible range."""
+    return f.isNotNull() & ~F.isnan(f) & (f >= F.lit(cfg.hard_min)) & (f <= F.lit(cfg.hard_max))
+
+
+def station_daily_health(spark: SparkSession, folder: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Per station and UTC day: readings, implausible values, band and deviation counts.
+
+    A partial aggregation per (station, day) runs before the shuffle, so a
+    station holding a large share of the readings is reduced map-side.
+    """
+    f, dev = F.col("frequency_hz"), F.col("dev_abs_hz")
+    ok = _plausible(f, cfg)
+    dev_ok = ~F.isnan(dev)
+    return (
+        archive(spark, folder)
+        .filter(F.col("event_ts").isNotNull())
+        .groupBy("station", F.to_date("event_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(~ok, F.lit(1))).alias("n_implausible"),
+            F.count(F.when(ok & ((f < F.lit(cfg.freq_low)) | (f > F.lit(cfg.freq_high))), F.lit(1))).alias("n_out_of_band"),
+            F.count(F.when(dev_ok & (dev >= F.lit(cfg.dev_warn)) & (dev < F.lit(cfg.dev_crit)), F.lit(1))).alias("n_warn"),
+            F.count(F.when(dev_ok & (dev >= F.lit(cfg.dev_crit)), F.lit(1))).alias("n_crit"),
+            F.count(F.when(F.abs("dt") >= F.lit(TrainConfig().dt_abs_stale), F.lit(1))).alias("n_stale_offset"),
+            F.max(F.when(ok, F.abs(f - F.lit(cfg.nominal_hz)) * F.lit(1000.0))).alias("max_abs_deviation_mhz"),
+        )
+    )
+
+
+def grid_frequency_minutes(spark: SparkSession, folder: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Grid-wide frequency per UTC minute from plausible readings of all stations."""
+    f = F.col("frequency_hz")
+    return (
+        archive(spark, folder)
+        .filter(F.col("event_ts").isNotNull() & _plausible(f, cfg))
+        .groupBy(F.date_trunc("minute", "event_ts").alias("minute"))
+        .agg(
+            F.count(F.lit(1)).alias("n_readings"),
+            F.count_distinct("station").alias("n_stations"),
+            F.avg(f).alias("mean_hz"),
+            F.min(f).alias("min_hz"),
+            F.max(f).alias("max_hz"),
+        )
+    )

@@ -11,11 +11,6 @@ ARCHIVE_SCHEMA = (
     "ingest_ts string, event_date date"
 )
 
-ARCHIVE_ORDER = [
-    "event_ts", "event_date", "grid", "source", "station", "d", "frequency_hz",
-    "deviation_hz", "dev_abs_hz", "abs_deviation_mhz", "phase_deg", "dt",
-    "source_ts_raw", "ingest_ts",
-]
 
 
 def archive_scan(spark: SparkSession, path: str, extra_schema: str = "") -> DataFrame:

@@ -2,7 +2,8 @@
 
 Ingest needs two answers per payload: is the text one well-formed XML
 document (optional white space, an optional declaration, exactly one root
-element, then only white space), and what is the text of the first ``z``,
+element, then only white space; comments, processing instructions and a
+DOCTYPE are not allowed outside the root), and what is the text of the first ``z``,
 ``p``, ``dt``, ``n``, ``d``, ``f0``, ``f1`` and ``f2`` child of a root named
 ``r``. Spark's own XML readers cannot answer the first question: the xpath
 functions fail the whole task on a malformed document, and ``from_xml``
@@ -14,6 +15,7 @@ expat parser; everything before and after it stays in Spark expressions.
 from __future__ import annotations
 
 import xml.etree.ElementTree as ET
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import Column
@@ -32,6 +34,41 @@ READING_SCHEMA = StructType(
 _XML_SPACE = " \t\r\n"
 
 
+def _only_root_at_top(body: str) -> bool:
+    """No comment, processing instruction or DOCTYPE outside the root element.
+
+    The XML declaration is the one allowed exception. Only called when such
+    markup appears in the text at all.
+    """
+    depth = 0
+    ok = True
+
+    def start(name, attrs):
+        nonlocal depth
+        depth += 1
+
+    def end(name):
+        nonlocal depth
+        depth -= 1
+
+    def top_level_only(*args):
+        nonlocal ok
+        if depth == 0:
+            ok = False
+
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CommentHandler = top_level_only
+    parser.ProcessingInstructionHandler = top_level_only
+    parser.StartDoctypeDeclHandler = top_level_only
+    try:
+        parser.Parse(body, True)
+    except expat.ExpatError:
+        return False
+    return ok
+
+
 def _read_one(text):
     if text is None:
         return (False, None) + (None,) * len(READING_TAGS)
@@ -42,6 +79,9 @@ def _read_one(text):
         root = ET.fromstring(body)
     except ET.ParseError:
         return (False, None) + (None,) * len(READING_TAGS)
+    after_declaration = body[body.index("?>") + 2:] if body.startswith("<?xml") else body
+    if ("<!" in after_declaration or "<?" in after_declaration) and not _only_root_at_top(body):
+        return (False, None) + (None,) * len(READING_TAGS)
     values = []
     for tag in READING_TAGS:
         value = None

@@ -38,6 +38,9 @@ PAYLOADS = {
     17: "<r><!-- <f_12>50.1</f_13> --><f_5> 49.5 </f_5></r>",
     18: "<r><n>A &amp; B</n><f2>50</f2></r>",
     19: "<r><f2>50</f2></r><r><f2>51</f2></r>",
+    20: "<r><f2>50</f2></r><!-- after -->",
+    21: "<!DOCTYPE r><r><f2>50</f2></r>",
+    22: "<r><!-- inside is fine --><f2>50</f2><![CDATA[x]]></r>\n",
 }
 
 
@@ -54,7 +57,7 @@ def test_outcomes(parsed):
         1: "ok", 2: "fetch_fail", 3: "xml_parse_fail", 4: "xml_parse_fail", 5: "missing_frequency",
         6: "ok", 7: "ok", 8: "ok", 9: "ok", 10: "ok", 11: "fetch_fail", 12: "fetch_fail",
         13: "fetch_fail", 14: "ok", 15: "ok", 16: "xml_parse_fail", 17: "ok", 18: "ok",
-        19: "xml_parse_fail",
+        19: "xml_parse_fail", 20: "xml_parse_fail", 21: "xml_parse_fail", 22: "ok",
     }
 
 

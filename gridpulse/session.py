@@ -27,6 +27,28 @@ JOB_SETTINGS = {
 SESSION_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
 
 
+# Settings of stateful streaming jobs, applied before a query first starts (the
+# state store provider is then recorded in the checkpoint). De-duplication keeps
+# one entry per record id for the redelivery window and the cooldown one per
+# station and alert type; RocksDB keeps that state off the JVM heap, and
+# changelog checkpointing uploads only what changed in each micro-batch.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def use_stream_state(spark: SparkSession) -> SparkSession:
+    """Apply ``STREAM_SETTINGS`` (and the job settings); returns the session."""
+    use_utc(spark)
+    for key, value in STREAM_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+    return spark
+
+
 def use_utc(spark: SparkSession) -> SparkSession:
     """Apply the settings every job relies on (see ``JOB_SETTINGS``); returns the session."""
     for key, value in JOB_SETTINGS.items():

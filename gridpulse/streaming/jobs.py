@@ -48,7 +48,7 @@ from gridpulse.operators.ingest import ingest_records, parse_payloads, routed_do
 from gridpulse.operators.rules import rule_detect
 from gridpulse.operators.telemetry import archive_rows, json_value, telemetry_decode, telemetry_readings
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
-from gridpulse.session import ensure_parallelism, use_utc
+from gridpulse.session import ensure_parallelism, use_stream_state, use_utc
 from gridpulse.sinks.archive import archive_stream_writer
 from gridpulse.sinks.index import append_documents, ensure_index, indexable_records, unindexable_records, write_index_batch
 from gridpulse.sinks.topics import TopicSink, write_batch_folder
@@ -88,6 +88,7 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _records(spark: SparkSession, source: StreamInput) -> DataFrame:
+    use_stream_state(spark)
     if source.kafka_servers:
         raw = kafka_stream(spark, source.kafka_servers, source.topic, source.starting_offsets, source.max_per_trigger)
     else:

@@ -70,21 +70,23 @@ def events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telemetry_event_decode(spark: SparkSession, folder: str) -> DataFrame:
-    decoded = event_decode(feed_records(spark, folder), keep_value=False)
+    """Per record and key: whether the value is one JSON object, the key's JSON kind and text."""
     names = ["frequency_hz", "deviation_hz", "n", "station", "grid", "source", "@timestamp", "ts"]
+    decoded = J.with_members(event_decode(feed_records(spark, folder)), "ev", names)
+    valid = F.col("ev").isNotNull()
     per_field = F.array(
         *[
             F.struct(
                 F.lit(name).alias("field"),
-                F.when(F.col("ev").isNotNull(), J.kind(J.member(F.col("ev"), name))).alias("kind"),
-                J.as_text(J.member(F.col("ev"), name)).alias("text"),
+                F.when(valid, F.col(J.kind_column(name))).alias("kind"),
+                J.as_text(F.col(J.member_column(name)), F.col(J.kind_column(name))).alias("text"),
             )
             for name in names
         ]
     )
-    return decoded.select(
-        "partition", "offset", F.col("ev").isNotNull().alias("valid"), F.inline(per_field)
-    ).select("partition", "offset", "field", "valid", "kind", "text")
+    return decoded.select("partition", "offset", valid.alias("valid"), F.inline(per_field)).select(
+        "partition", "offset", "field", "valid", "kind", "text"
+    )
 
 
 def station_identity(spark: SparkSession, folder: str) -> DataFrame:

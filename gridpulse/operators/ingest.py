@@ -180,11 +180,8 @@ def collector_records(payloads: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_documents(records: DataFrame, filtered: bool = True):
-    """Telemetry records as the ingest job publishes them: one JSON object each, nulls left out.
-
-    With ``filtered=False`` the JSON column expression is returned instead.
-    """
+def telemetry_json() -> Column:
+    """A telemetry record as the ingest job publishes it: one JSON object, nulls left out."""
     doc = F.struct(
         F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
         F.lit("1").alias("@version"),
@@ -195,18 +192,11 @@ def telemetry_documents(records: DataFrame, filtered: bool = True):
         F.col("station").alias("n"),
         "d", "phase_deg", "dt", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
     )
-    value = F.to_json(doc, {"ignoreNullFields": "true"})
-    if not filtered:
-        return value
-    tel = records.filter(F.col("kind") == "telemetry")
-    return tel.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
+    return F.to_json(doc, {"ignoreNullFields": "true"})
 
 
-def event_documents(records: DataFrame, kind: str | None):
-    """Raw or dead-letter records as documents: the event fields, its tags and the repaired text.
-
-    With ``kind=None`` the JSON column expression is returned instead.
-    """
+def event_json() -> Column:
+    """A raw or dead-letter record as a document: the event fields, its tags and the repaired text."""
     tags = F.when(F.col("dlq_reason") == DLQ_XML_PARSE_FAIL, F.array(F.lit("parse_fail"))).when(
         F.col("dlq_reason").isNotNull(), F.array(F.col("dlq_reason"))
     )
@@ -219,11 +209,7 @@ def event_documents(records: DataFrame, kind: str | None):
         "dlq_reason", "source_ts_raw", F.col("station").alias("n"), "d", "phase_deg", "dt",
         "f_dyn_code", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
     )
-    value = F.to_json(doc, {"ignoreNullFields": "true"})
-    if kind is None:
-        return value
-    rows = records.filter(F.col("kind") == kind)
-    return rows.select(F.lit(None).cast("string").alias("key"), value.alias("value"))
+    return F.to_json(doc, {"ignoreNullFields": "true"})
 
 
 def routed_documents(records: DataFrame) -> DataFrame:
@@ -234,13 +220,11 @@ def routed_documents(records: DataFrame) -> DataFrame:
     same name.
     """
     kind = F.col("kind")
-    tel = telemetry_documents(records, filtered=False)
-    raw_or_dlq = event_documents(records, None)
     topic = (
         F.when(kind == "telemetry", F.lit(TOPIC_TELEMETRY)).when(kind == "raw", F.lit(TOPIC_RAW)).otherwise(F.lit(TOPIC_DLQ))
     )
     index = (
         F.when(kind == "telemetry", F.lit(INDEX_TELEMETRY)).when(kind == "raw", F.lit(INDEX_RAW)).otherwise(F.lit(INDEX_DLQ))
     )
-    value = F.when(kind == "telemetry", tel).otherwise(raw_or_dlq)
+    value = F.when(kind == "telemetry", telemetry_json()).otherwise(event_json())
     return records.select(topic.alias("topic"), index.alias("index"), F.lit(None).cast("string").alias("key"), value.alias("value"))

@@ -119,3 +119,23 @@ def test_collector_records(spark):
     assert (a.z, a.n, a.d, a.ts_utc) == ("z1", "S", "", "2026-03-05T12:00:00Z")
     assert out[2].f2 is None
     assert (out[3].z, out[3].f2) == ("", None)
+
+
+def test_published_telemetry_decodes_back(spark, data_dir):
+    from gridpulse.operators.ingest import routed_documents
+    from gridpulse.operators.telemetry import telemetry_decode, telemetry_readings
+    from gridpulse.sources.tables import table_path
+
+    payloads = spark.read.schema(PAYLOAD_SCHEMA).parquet(table_path(str(data_dir / "sf0.001"), "payloads"))
+    records = ingest_records(parse_payloads(payloads)).persist()
+    docs = routed_documents(records).filter(F.col("topic") == "frequency.telemetry")
+    decoded = telemetry_readings(
+        telemetry_decode(docs.select(F.col("value").cast("binary").alias("value")), carry=())
+    ).select("event_ts", "station", "frequency_hz", "deviation_hz", "dt", "phase_deg", "source_ts_raw")
+    original = records.filter(F.col("kind") == "telemetry").select(
+        F.date_trunc("millisecond", "event_ts").alias("event_ts"), "station", "frequency_hz", "deviation_hz",
+        "dt", "phase_deg", "source_ts_raw",
+    )
+    assert decoded.count() == original.count()
+    assert decoded.exceptAll(original).count() == 0
+    records.unpersist()

@@ -29,6 +29,7 @@ from gridpulse.config import (
     ScoreConfig,
     TrainConfig,
 )
+from gridpulse.functions.frames import dense_index
 
 SCORING_INPUTS = ("event_ts", "frequency_hz", "deviation_hz", "phase_deg", "dt")
 MODEL_RAW_FIELDS = (
@@ -115,15 +116,14 @@ def split_column(rows: DataFrame, cfg: TrainConfig = TrainConfig()) -> DataFrame
 def station_index(rows: DataFrame) -> DataFrame:
     """Station -> index by falling row count, ties by code point order of the text.
 
-    The ranking runs as a distributed sort followed by ``zipWithIndex``; one
-    more row with a null station and the next index stands for null and
+    The ranking is a distributed sort and dense numbering (``dense_index``);
+    one more row with a null station and the next index stands for null and
     unseen stations.
     """
     counts = rows.groupBy("station").agg(F.count(F.lit(1)).alias("n"))
-    ordered = counts.orderBy(F.desc("n"), F.asc("station"))
-    indexed = ordered.rdd.zipWithIndex().map(lambda pair: (pair[0]["station"], pair[0]["n"], float(pair[1])))
-    spark = rows.sparkSession
-    table = spark.createDataFrame(indexed, "station string, n bigint, station_idx double")
+    table = dense_index(counts, [F.desc("n"), F.asc("station")], "position").select(
+        "station", "n", F.col("position").cast("double").alias("station_idx")
+    )
     extra = counts.agg(
         F.lit(None).cast("string").alias("station"),
         F.lit(0).cast("long").alias("n"),

@@ -89,3 +89,13 @@ def test_scoring_covers_readings_and_learns_the_rule(spark, data_dir):
     joined = scored.join(labelled, ["partition", "offset"])
     agree = joined.filter(F.col("prediction") == F.col("label")).count()
     assert agree >= 0.98 * joined.count()
+
+
+def test_dense_index_numbers_rows_in_order(spark):
+    from gridpulse.functions.frames import dense_index
+
+    df = spark.range(0, 5000, numPartitions=7).withColumn("k", (F.col("id") * 7919) % 5003)
+    got = dense_index(df.repartition(5), [F.desc("k"), F.asc("id")], "pos").orderBy("pos").collect()
+    assert [r.pos for r in got] == list(range(5000))
+    keys = [(r.k, -r.id) for r in got]
+    assert keys == sorted(keys, reverse=True)

@@ -115,3 +115,37 @@ def test_payload_queries_match_plain_reading(spark, data_dir, scale):
     for r in P.dead_letters(spark, folder).collect():
         w = want[r.payload_id]
         assert r.dlq_reason == w["outcome"] and r.original == w.get("repaired"), r.payload_id
+
+
+STRICT = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+
+
+def _strict(s: str):
+    s = s.replace(",", ".")
+    return float(s) if STRICT.fullmatch(s) else None
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_collector_records_match_plain_reading(spark, data_dir, scale):
+    folder = str(data_dir / scale)
+    want = {}
+    for r in pq.read_table(f"{folder}/payloads.parquet").to_pylist():
+        message = r["message"]
+        if message is None or message == "" or any(line.startswith("__CURL_FAIL__") for line in message.split("\n")):
+            continue
+        root = _document(message.replace("<f<f_864>", "<f_864>"))
+        usable = root is not None and root.tagName == "r"
+
+        def field(tag):
+            if not usable:
+                return ""
+            child = next((c for c in root.childNodes if c.nodeType == c.ELEMENT_NODE and c.tagName == tag), None)
+            return _text(child) if child is not None else ""
+
+        want[r["payload_id"]] = (
+            r["received_ts"].astimezone(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ"),
+            field("z"), field("n"), field("d"),
+            _strict(field("f1")), _strict(field("f2")), _strict(field("p")), _strict(field("dt")), _strict(field("f_864")),
+        )
+    got = {r.payload_id: tuple(r)[1:] for r in P.collector_records_query(spark, folder).collect()}
+    assert got == want

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.config import ARCHIVE_COLUMNS
+from gridpulse.config import ARCHIVE_COLUMNS, INDEX_RULE_ALERTS, TOPIC_RULE_ALERTS
 from gridpulse.operators.alerts import alert_log_line
 from gridpulse.operators.ingest import RECORD_COLUMNS
 from gridpulse.plans import archive as archive_plans
@@ -100,18 +100,32 @@ def ml_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_fanout(spark: SparkSession, folder: str) -> DataFrame:
-    """Run ingest, which sends every record to its topic and its index in one pass.
+    """Run ingest and the rule detector, which send each record to its topic and its index.
 
-    Returns, per output, how many records reached the topic and the index; the
-    two sinks are written one after the other with no atomicity between them.
+    Returns, per output, how many records reached the topic and the index. The
+    two sinks of a micro-batch are written one after the other from the same
+    persisted frame, with no atomicity between them.
     """
     work = new_work_folder(spark, "fanout")
-    J.run_to_end(J.start_ingest(spark, table_input(folder, "payloads"), f"{work}/out", f"{work}/chk"))
-    topics = read_batches(spark, f"{work}/out/topics").groupBy(F.col("topic").alias("output")).agg(F.count(F.lit(1)).alias("n"))
-    indices = read_batches(spark, f"{work}/out/index").groupBy(F.col("index").alias("output")).agg(F.count(F.lit(1)).alias("n"))
-    return topics.withColumn("sink", F.lit("topic")).unionByName(indices.withColumn("sink", F.lit("index"))).select(
-        "output", "sink", "n"
-    )
+    J.run_to_end(J.start_ingest(spark, table_input(folder, "payloads"), f"{work}/ingest", f"{work}/chk-ingest"))
+    for q in J.start_rule_alerts(spark, table_input(folder, "telemetry_feed"), f"{work}/rules", f"{work}/chk-rules"):
+        J.run_to_end(q)
+
+    def count(path: str, sink: str, name: str | None = None) -> DataFrame:
+        rows = read_batches(spark, path)
+        label = F.lit(name) if name else F.col(sink if sink == "topic" else "index")
+        return rows.groupBy(label.alias("output")).agg(F.count(F.lit(1)).alias("n")).withColumn("sink", F.lit(sink))
+
+    parts = [
+        count(f"{work}/ingest/topics", "topic"),
+        count(f"{work}/ingest/index", "index"),
+        count(f"{work}/rules/topics/{TOPIC_RULE_ALERTS}", "topic", TOPIC_RULE_ALERTS),
+        count(f"{work}/rules/index/{INDEX_RULE_ALERTS}", "index", INDEX_RULE_ALERTS),
+    ]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result.select("output", "sink", "n")
 
 
 def index_append(spark: SparkSession, folder: str) -> DataFrame:

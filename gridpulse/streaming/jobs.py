@@ -18,6 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -42,7 +43,7 @@ from gridpulse.config import (
 from gridpulse.functions.times import iso_millis_text
 from gridpulse.operators import model as M
 from gridpulse.operators.alerts import alert_log_line
-from gridpulse.operators.cooldown import cooldown_stream
+from gridpulse.operators.cooldown import continue_from, cooldown_batch, next_state
 from gridpulse.operators.events import event_decode
 from gridpulse.operators.ingest import ingest_records, parse_payloads, routed_documents
 from gridpulse.operators.rules import rule_detect
@@ -193,6 +194,13 @@ def rule_alert_documents(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.lit(None).cast("string").alias("key"), F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
 
 
+def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        return None
+
+
 def start_rule_alerts(
     spark: SparkSession,
     source: StreamInput,
@@ -202,31 +210,39 @@ def start_rule_alerts(
     available_now: bool = True,
     cfg: RuleConfig = RuleConfig(),
 ) -> list[StreamingQuery]:
-    """Rule detector with a checkpointed per-station cooldown, plus its dead letters.
-
-    Two queries share the source: the alert query (detect, cool down, write
-    alerts, topic, index and log lines) and a stateless one that dead-letters
-    records whose value is not one JSON object.
+    """Rule detector with a per-station cooldown that spans micro-batches and restarts, plus dead letters.
+
+    Two queries share the source: the alert query and a stateless one that
+    dead-letters records whose value is not one JSON object. Per micro-batch
+    the alert query drops candidates still inside a key's cooldown (from the
+    key state left by the previous batch), runs the batch cooldown on the rest
+    (parallel even for a station holding most alerts), writes the alerts, the
+    topic, the index and the log lines, then writes the new key state under
+    the checkpoint folder, one version per batch id. A retried batch reads
+    the same previous version and overwrites its own outputs.
     """
     use_utc(spark)
     topics = topics or TopicSink(folder=f"{out}/topics")
     decoded = event_decode(_records(spark, source), keep_value=True)
     candidates = rule_alert_rows(decoded.filter(F.col("ev").isNotNull()), cfg)
-    alerts = rule_envelope(cooldown_stream(candidates, cfg.cooldown_sec))
+    state_root = f"{checkpoint}/cooldown-state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        previous = _read_state(spark, f"{state_root}/batch_id={batch_id - 1}") if batch_id > 0 else None
+        emitted = cooldown_batch(continue_from(batch, previous, cfg.cooldown_sec), cfg.cooldown_sec)
+        rows = rule_envelope(emitted).persist()
         try:
             write_batch_folder(rows, f"{out}/alerts", batch_id)
             docs = rule_alert_documents(rows)
             topics.write(docs, TOPIC_RULE_ALERTS, batch_id)
             write_batch_folder(append_documents(docs.select(F.col("value").alias("document"))), f"{out}/index/{INDEX_RULE_ALERTS}", batch_id)
             rows.select(alert_log_line(rows).alias("value")).write.mode("overwrite").text(f"{out}/log/batch_id={batch_id}")
+            next_state(previous, rows).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
         finally:
             rows.unpersist()
 
     alert_query = _triggered(
-        alerts.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/alerts"), available_now
+        candidates.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/alerts"), available_now
     ).start()
     dead = decoded.filter(F.col("ev").isNull()).select(
         "partition", "offset", F.col("value_text").alias("message"), F.lit("json_parse_fail").alias("dlq_reason")

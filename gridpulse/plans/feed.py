@@ -156,14 +156,17 @@ def cooled(spark: SparkSession, folder: str, seconds: int) -> DataFrame:
     return cooldown_batch(candidates(spark, folder), seconds)
 
 
+COOLDOWN_COLUMNS = ("partition", "offset", "seq", "clock", "station_key", "alert_type")
+
+
 def alert_cooldown(spark: SparkSession, folder: str) -> DataFrame:
-    return cooled(spark, folder, RuleConfig().cooldown_sec).select(
-        "partition", "offset", "seq", "clock", "station_key", "alert_type"
-    )
+    """Rule alerts emitted by the 120 s cooldown: their ids, key and clock."""
+    return cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), RuleConfig().cooldown_sec)
 
 
 def alert_cooldown_hourly(spark: SparkSession, folder: str) -> DataFrame:
-    return cooled(spark, folder, 3600).select("partition", "offset", "seq", "clock", "station_key", "alert_type")
+    """The same with a 3,600 s cooldown."""
+    return cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), 3600)
 
 
 # ---------------------------------------------------------------- cross checks

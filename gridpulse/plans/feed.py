@@ -161,12 +161,13 @@ COOLDOWN_COLUMNS = ("partition", "offset", "seq", "clock", "station_key", "alert
 
 def alert_cooldown(spark: SparkSession, folder: str) -> DataFrame:
     """Rule alerts emitted by the 120 s cooldown: their ids, key and clock."""
-    return cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), RuleConfig().cooldown_sec)
+    emitted = cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), RuleConfig().cooldown_sec)
+    return emitted.select(*COOLDOWN_COLUMNS)
 
 
 def alert_cooldown_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The same with a 3,600 s cooldown."""
-    return cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), 3600)
+    return cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), 3600).select(*COOLDOWN_COLUMNS)
 
 
 # ---------------------------------------------------------------- cross checks

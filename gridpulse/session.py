@@ -16,8 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 JOB_SETTINGS = {
     # Every time in the pipeline is UTC.
     "spark.sql.session.timeZone": "UTC",
-    # A JSON object with a repeated key keeps the last value, as the original
-    # Python consumers read it, instead of being rejected.
+    # A JSON object with a repeated key keeps the last value, as Python's json
+    # module reads it, instead of being rejected.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 

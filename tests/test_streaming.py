@@ -71,3 +71,14 @@ def test_index_upsert_job_replay_adds_nothing(spark, data_dir):
     records = read_table(spark, folder, "alert_feed").select("topic", "partition", "offset").distinct().count()
     dead = spark.read.parquet(f"{work}/dlq").select("doc_id").distinct().count()
     assert first + dead == records
+
+
+def test_model_alert_stream_equals_batch_scoring(spark, data_dir):
+    from gridpulse.operators import model as M
+    from gridpulse.plans import archive
+
+    folder = str(data_dir / "sf0.001")
+    trained = archive.train(spark, folder)
+    batch = M.model_alerts(M.score(trained.model, M.scorable(M.with_features(feed.readings(spark, folder)))))
+    cols = ["partition", "offset", "severity", "reason", "station"]
+    assert _same(jobs.ml_alerts(spark, folder), batch, cols)

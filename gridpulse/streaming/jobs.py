@@ -89,12 +89,16 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def _records(spark: SparkSession, source: StreamInput) -> DataFrame:
+    """Topic records of the source, each ``(topic, partition, offset)`` once.
+
+    A Kafka subscription delivers each offset once per query (progress is in
+    the checkpoint), so it needs no de-duplication state. Landed record files
+    can hold re-delivered copies, which are dropped with bounded state.
+    """
     use_stream_state(spark)
     if source.kafka_servers:
-        raw = kafka_stream(spark, source.kafka_servers, source.topic, source.starting_offsets, source.max_per_trigger)
-    else:
-        raw = record_stream(spark, source.folder, source.file_glob, source.max_per_trigger)
-    return distinct_records_stream(raw)
+        return kafka_stream(spark, source.kafka_servers, source.topic, source.starting_offsets, source.max_per_trigger)
+    return distinct_records_stream(record_stream(spark, source.folder, source.file_glob, source.max_per_trigger))
 
 
 # ---------------------------------------------------------------- payloads

@@ -233,7 +233,9 @@ def start_rule_alerts(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         previous = _read_state(spark, f"{state_root}/batch_id={batch_id - 1}") if batch_id > 0 else None
-        emitted = cooldown_batch(continue_from(batch, previous, cfg.cooldown_sec), cfg.cooldown_sec)
+        # The batch's candidates feed several cooldown phases; keep them for this batch only.
+        pending = continue_from(batch, previous, cfg.cooldown_sec).persist()
+        emitted = cooldown_batch(pending, cfg.cooldown_sec, materialize=False)
         rows = rule_envelope(emitted).persist()
         try:
             write_batch_folder(rows, f"{out}/alerts", batch_id)
@@ -244,6 +246,7 @@ def start_rule_alerts(
             next_state(previous, rows).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
         finally:
             rows.unpersist()
+            pending.unpersist()
 
     alert_query = _triggered(
         candidates.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/alerts"), available_now

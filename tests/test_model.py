@@ -99,3 +99,18 @@ def test_dense_index_numbers_rows_in_order(spark):
     assert [r.pos for r in got] == list(range(5000))
     keys = [(r.k, -r.id) for r in got]
     assert keys == sorted(keys, reverse=True)
+
+
+def test_row_json_encode_round_trips(spark, data_dir):
+    from gridpulse.config import ARCHIVE_COLUMNS
+    from gridpulse.sources.archive import ARCHIVE_SCHEMA
+
+    folder = str(data_dir / "odd")
+    encoded = archive.row_json_encode(spark, folder)
+    assert encoded.filter(F.col("key").isNotNull()).count() == 0
+    decoded = encoded.select(F.from_json("value", ARCHIVE_SCHEMA).alias("r")).select(
+        *[F.col(f"r.{c}").alias(c) for c in ARCHIVE_COLUMNS]
+    )
+    original = archive.archive(spark, folder).select(*ARCHIVE_COLUMNS)
+    assert decoded.count() == original.count()
+    assert decoded.exceptAll(original).count() == 0

@@ -149,3 +149,18 @@ def test_collector_records_match_plain_reading(spark, data_dir, scale):
         )
     got = {r.payload_id: tuple(r)[1:] for r in P.collector_records_query(spark, folder).collect()}
     assert got == want
+
+
+def test_dead_letter_summary_matches_plain_reading(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    groups: dict = {}
+    for r in pq.read_table(f"{folder}/payloads.parquet").to_pylist():
+        outcome = expected(r["message"], r["received_ts"])["outcome"]
+        if outcome == "ok":
+            continue
+        ts = r["received_ts"].astimezone(dt.timezone.utc).replace(tzinfo=None)
+        key = (ts.date(), outcome)
+        n, first, last = groups.get(key, (0, ts, ts))
+        groups[key] = (n + 1, min(first, ts), max(last, ts))
+    got = {(r.day, r.dlq_reason): (r.n, r.first_received, r.last_received) for r in P.dead_letter_summary(spark, folder).collect()}
+    assert got == groups

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import re
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -164,3 +165,22 @@ def test_dead_letter_summary_matches_plain_reading(spark, data_dir):
         groups[key] = (n + 1, min(first, ts), max(last, ts))
     got = {(r.day, r.dlq_reason): (r.n, r.first_received, r.last_received) for r in P.dead_letter_summary(spark, folder).collect()}
     assert got == groups
+
+
+def test_payload_threshold_alerts_match_plain_reading(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    want = {}
+    for r in pq.read_table(f"{folder}/payloads.parquet").to_pylist():
+        e = expected(r["message"], r["received_ts"])
+        if e["outcome"] != "ok":
+            continue
+        dev = e["frequency_hz"] - 50.0
+        if not (math.isnan(dev) or abs(dev) >= 0.02):
+            continue
+        crit = math.isnan(dev) or abs(dev) >= 0.05
+        text = "NaN" if math.isnan(dev) else f"{dev:,.6f}"
+        want[r["payload_id"]] = (
+            "FREQ_DEVIATION_CRIT" if crit else "FREQ_DEVIATION_WARN", 3 if crit else 2, f"Deviazione alta: {text} Hz"
+        )
+    got = {r.payload_id: (r.alert_type, r.severity, r.reason) for r in P.payload_threshold_alerts(spark, folder).collect()}
+    assert got == want

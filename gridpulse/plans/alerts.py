@@ -25,11 +25,13 @@ SEARCH_END = dt.datetime(2026, 3, 17, tzinfo=UTC)
 
 
 def alert_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert topic records, each record once."""
     use_utc(spark)
     return distinct_records(read_table(spark, folder, ALERT_FEED))
 
 
 def alert_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Alert records conformed to the alert index's field types."""
     return A.alert_documents(alert_records(spark, folder))
 
 
@@ -41,14 +43,17 @@ def alert_search(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts per UTC hour, detector and alert type."""
     return A.alert_counts(alert_documents(spark, folder))
 
 
 def station_alert_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stations raising the most alerts, per detector."""
     return A.station_alert_ranking(alert_documents(spark, folder))
 
 
 def alerting_stations_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC day and detector: alert count and approximate distinct stations."""
     return A.alerting_stations_approx(alert_documents(spark, folder))
 
 

@@ -20,6 +20,7 @@ ARCHIVE = "telemetry_archive"
 
 
 def archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The telemetry archive table."""
     use_utc(spark)
     return read_table(spark, folder, ARCHIVE)
 
@@ -61,30 +62,37 @@ def telemetry_hourly_profile(spark: SparkSession, folder: str, cfg: ThresholdCon
 
 
 def training(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig()) -> DataFrame:
+    """Complete archived readings with features and the weak label."""
     return M.training_rows(archive(spark, folder), cfg)
 
 
 def ml_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows: complete readings, features and weak label."""
     return training(spark, folder)
 
 
 def ml_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows per weak label, in label order."""
     return M.label_counts(training(spark, folder))
 
 
 def ml_class_guard(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct weak labels and whether training is refused."""
     return M.class_guard(training(spark, folder))
 
 
 def ml_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row with its seeded train or test draw."""
     return M.split_column(training(spark, folder)).select("event_ts", "station", "frequency_hz", "label", "split")
 
 
 def ml_station_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Station codes and their model index, by falling row count."""
     return M.station_index(training(spark, folder))
 
 
 def ml_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Each training row's eight features in model order, with its label."""
     rows = training(spark, folder)
     return M.feature_vectors(rows, M.station_index(rows))
 
@@ -152,6 +160,7 @@ def train(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig()) ->
 
 
 def train_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the model on the archive; row counts and held-out AUC."""
     s = train(spark, folder).summary
     return spark.createDataFrame(
         [(s["n_rows"], s["n_label0"], s["n_label1"], s["n_test"], s["auc"])],
@@ -160,6 +169,7 @@ def train_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ml_prediction_preview(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Twenty held-out predictions with label and class probabilities."""
     t = train(spark, folder)
     test_rows = t.split.filter(F.col("split") == "test")
     return (
@@ -187,11 +197,13 @@ def scoring_readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ml_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Class-1 probability and prediction for each complete feed reading."""
     t = train(spark, folder)
     return M.score(t.model, M.scorable(scoring_readings(spark, folder))).select("partition", "offset", "p_anom", "prediction")
 
 
 def ml_unscorable_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed readings missing a model input, with the names of the missing inputs."""
     return M.unscorable(readings(spark, folder)).select("partition", "offset", "missing")
 
 

@@ -49,6 +49,7 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def telemetry_readings_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded telemetry readings with a deviation, as the Spark detectors see them."""
     return readings(spark, folder).select(
         "partition", "offset", "event_ts", "event_date", "station", "grid", "source", "d",
         "frequency_hz", "deviation_hz", "dev_abs_hz", "abs_deviation_mhz", "phase_deg", "dt",
@@ -90,10 +91,12 @@ def telemetry_event_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """Grid, station and cooldown key the rule detector reports per record."""
     return rule_inputs(events(spark, folder)).select("partition", "offset", "grid", "station", "station_key")
 
 
 def effective_deviation(spark: SparkSession, folder: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """The deviation the rule detector trusts and its severity level."""
     inputs = rule_inputs(events(spark, folder), cfg)
     return inputs.filter(F.col("f").isNotNull()).select(
         "partition", "offset",
@@ -105,6 +108,7 @@ def effective_deviation(spark: SparkSession, folder: str, cfg: RuleConfig = Rule
 
 
 def event_age(spark: SparkSession, folder: str) -> DataFrame:
+    """Event time text and age in seconds at the record's broker time."""
     return rule_inputs(events(spark, folder)).select("partition", "offset", "event_timestamp", "age_sec")
 
 
@@ -126,26 +130,32 @@ def _typed(spark: SparkSession, folder: str, types: tuple[str, ...], extra: tupl
 
 
 def data_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for a missing or non-numeric frequency."""
     return _typed(spark, folder, (DATA_MISSING_FIELD, DATA_BAD_TYPE), ())
 
 
 def hard_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for frequencies below 45 Hz or above 55 Hz."""
     return _typed(spark, folder, (FREQ_OUTLIER_HARD,), RULE_FIELDS)
 
 
 def out_of_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for frequencies outside the 49.9-50.1 Hz band."""
     return _typed(spark, folder, (FREQ_OUT_OF_BAND,), RULE_FIELDS)
 
 
 def deviation_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Warning and critical deviation alerts of the rule detector."""
     return _typed(spark, folder, (FREQ_DEVIATION_CRIT, FREQ_DEVIATION_WARN), RULE_FIELDS)
 
 
 def stale_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Alerts for records older than 60 s when processed."""
     return _typed(spark, folder, (STALE_EVENT,), ("event_timestamp", "age_sec"))
 
 
 def rule_detect_query(spark: SparkSession, folder: str) -> DataFrame:
+    """All rule alert candidates per record, before cooldown, in rule order."""
     return candidates(spark, folder).select(
         "partition", "offset", "seq", "clock", "grid", "station", "alert_type", "severity", "reason"
     )

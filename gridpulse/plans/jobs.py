@@ -39,6 +39,7 @@ MODEL_ALERT_COLUMNS = (
 
 
 def table_input(folder: str, name: str) -> J.StreamInput:
+    """A stream over the files of table ``name`` in ``folder``."""
     return J.StreamInput(folder=folder, file_glob=f"{name}.parquet")
 
 
@@ -48,18 +49,21 @@ def read_batches(spark: SparkSession, path: str) -> DataFrame:
 
 
 def payload_read(spark: SparkSession, folder: str) -> DataFrame:
+    """Land payloads through the file-stream job and read them back."""
     work = new_work_folder(spark, "payload-read")
     J.run_to_end(J.start_payload_read(spark, table_input(folder, "payloads"), f"{work}/out", f"{work}/chk"))
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{work}/out")
 
 
 def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest job; every record it wrote (telemetry, raw, dead letters)."""
     work = new_work_folder(spark, "ingest")
     J.run_to_end(J.start_ingest(spark, table_input(folder, "payloads"), f"{work}/out", f"{work}/chk"))
     return read_batches(spark, f"{work}/out/records").select(*RECORD_COLUMNS)
 
 
 def rule_alert_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the rule-alert job; all alert rows it wrote."""
     work = new_work_folder(spark, "rule-alerts")
     for q in J.start_rule_alerts(spark, table_input(folder, "telemetry_feed"), f"{work}/out", f"{work}/chk"):
         J.run_to_end(q)
@@ -67,21 +71,25 @@ def rule_alert_output(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the rule-alert job; the enveloped alerts it emitted."""
     return rule_alert_output(spark, folder).select(*RULE_ALERT_COLUMNS)
 
 
 def alert_log_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the rule-alert job; one log line per emitted alert."""
     alerts = rule_alert_output(spark, folder)
     return alerts.select("partition", "offset", "seq", alert_log_line(alerts).alias("line"))
 
 
 def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the threshold job; the alerts it wrote."""
     work = new_work_folder(spark, "threshold-alerts")
     J.run_to_end(J.start_threshold_alerts(spark, table_input(folder, "telemetry_feed"), f"{work}/out", f"{work}/chk"))
     return read_batches(spark, f"{work}/out/alerts").select(*THRESHOLD_ALERT_COLUMNS)
 
 
 def archive_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the archive job and read the partitioned archive back."""
     work = new_work_folder(spark, "archive-job")
     J.run_to_end(J.start_archive(spark, table_input(folder, "telemetry_feed"), f"{work}/archive", f"{work}/chk"))
     return archive_scan(spark, f"{work}/archive", extra_schema="partition int, offset bigint").select(

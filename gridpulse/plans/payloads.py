@@ -21,15 +21,18 @@ PAYLOADS = "payloads"
 
 
 def parsed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every payload with its outcome and derived reading fields."""
     use_utc(spark)
     return parse_payloads(payload_batch(spark, table_path(folder, PAYLOADS)))
 
 
 def payload_route(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest outcome of each payload."""
     return parsed(spark, folder).select("payload_id", "outcome")
 
 
 def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Payloads that failed ingest, with reason, text as received and as repaired."""
     p = parsed(spark, folder).filter(F.col("outcome") != OUTCOME_OK)
     return p.select(
         "payload_id", "received_ts", "dlq_reason", "message",
@@ -38,6 +41,7 @@ def dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def xml_repair_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Each fetched payload's text after repairing broken dynamic tags."""
     return parsed(spark, folder).filter(~F.col("fetch_fail")).select("payload_id", "repaired")
 
 
@@ -47,28 +51,34 @@ def _fields_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def xml_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """The reading's child texts of each parsed payload."""
     return _fields_rows(spark, folder).select(
         "payload_id", "z", "p", F.col("dt_text").alias("dt"), "n", "d", "f0", "f1", "f2"
     )
 
 
 def dt_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """The time offset of each parsed payload as ingest reads it."""
     return _fields_rows(spark, folder).select("payload_id", "dt")
 
 
 def dynamic_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """The dynamic frequency tag's code and value in each fetched payload."""
     return parsed(spark, folder).filter(~F.col("fetch_fail")).select("payload_id", "f_dyn_code", "f_dyn")
 
 
 def frequency_select(spark: SparkSession, folder: str) -> DataFrame:
+    """Each parsed payload's frequency and its deviation from 50 Hz."""
     return _fields_rows(spark, folder).select("payload_id", "frequency_hz", "deviation_hz", "abs_deviation_mhz")
 
 
 def source_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each good payload's event time: the source clock, else the receipt time."""
     return parsed(spark, folder).filter(F.col("outcome") == OUTCOME_OK).select("payload_id", "source_ts_raw", "event_ts")
 
 
 def collector_records_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The standalone collector's record of each fetched payload."""
     use_utc(spark)
     return collector_records(payload_batch(spark, table_path(folder, PAYLOADS)))
 

@@ -55,6 +55,7 @@ def _wait(queries) -> None:
 
 
 def train(a) -> int:
+    """Training job: label counts, class guard (status 2), fit, held-out AUC, preview, save."""
     spark = _session("train")
     cfg = TrainConfig()
     rows = ensure_parallelism(M.split_column(M.training_rows(archive_scan(spark, a.archive), cfg), cfg)).persist()
@@ -75,6 +76,7 @@ def train(a) -> int:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one job; returns the exit status."""
     parser = argparse.ArgumentParser(prog="gridpulse")
     sub = parser.add_subparsers(dest="job", required=True)
     for name in ("ingest", "rules", "thresholds", "archive", "index"):

@@ -78,10 +78,12 @@ def is_truthy(value: Column, k: Column | None = None) -> Column:
 
 
 def member_column(name: str) -> str:
+    """Column name holding member ``name`` of the parsed object."""
     return "m_" + name.replace("@", "at_")
 
 
 def kind_column(name: str) -> str:
+    """Column name holding the JSON kind of member ``name``."""
     return "k_" + name.replace("@", "at_")
 
 

@@ -107,6 +107,7 @@ def timestamp_text() -> Column:
 
 
 def source_text() -> Column:
+    """The event's ``source`` member as text (needs ``with_event_members``)."""
     return J.as_text(_m("source"), _k("source"))
 
 

@@ -45,6 +45,7 @@ COLLECTOR_TAG = "<f_864>"
 
 
 def fetch_failed(message: Column) -> Column:
+    """Null or empty message, or a line starting with the fetch-failure sentinel."""
     return message.isNull() | (message == "") | message.rlike(FETCH_FAIL_LINE)
 
 

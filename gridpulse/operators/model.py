@@ -69,6 +69,7 @@ def with_features(df: DataFrame) -> DataFrame:
 
 
 def weak_label(cfg: TrainConfig = TrainConfig()) -> Column:
+    """1.0 when the deviation or the time offset marks the reading anomalous, else 0.0."""
     anomalous = (F.col("dev_abs_hz") >= F.lit(cfg.warn_hz)) | (F.col("dt_abs") >= F.lit(cfg.dt_abs_stale))
     return F.when(anomalous, F.lit(1.0)).otherwise(F.lit(0.0))
 
@@ -86,6 +87,7 @@ def training_rows(archive: DataFrame, cfg: TrainConfig = TrainConfig()) -> DataF
 
 
 def label_counts(rows: DataFrame) -> DataFrame:
+    """Rows per weak label, in label order."""
     return rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).orderBy("label")
 
 
@@ -142,6 +144,7 @@ def feature_vectors(rows: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def build_pipeline(n_stations: int, cfg: TrainConfig = TrainConfig()) -> Pipeline:
+    """Station indexer, feature assembler and random forest as one pipeline."""
     indexer = StringIndexer(inputCol="station", outputCol="station_idx", handleInvalid="keep")
     assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
     forest = RandomForestClassifier(
@@ -156,6 +159,7 @@ def build_pipeline(n_stations: int, cfg: TrainConfig = TrainConfig()) -> Pipelin
 
 
 def fit_model(train: DataFrame, cfg: TrainConfig = TrainConfig()) -> PipelineModel:
+    """Fit the pipeline on training rows, sizing the forest's bins to the stations."""
     n_stations = train.agg(F.count_distinct("station")).first()[0]
     return build_pipeline(int(n_stations), cfg).fit(train)
 

@@ -35,6 +35,7 @@ def threshold_classify(readings: DataFrame, cfg: ThresholdConfig = ThresholdConf
 
 
 def threshold_reason(deviation: Column) -> Column:
+    """``Deviazione alta: {deviation, 6 decimals with separators} Hz``."""
     return F.concat(F.lit("Deviazione alta: "), F.format_number(deviation, 6), F.lit(" Hz"))
 
 

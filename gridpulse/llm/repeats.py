@@ -23,6 +23,7 @@ from gridpulse.llm.text import Block, blocks, positions, prefix_sums, span_hashe
 # States of a run. A witness is known to be repeated but shows its content to others; a
 # periodic run, whose name recurs within its windows, may repeat itself.
 PLAIN, REPEATED, WITNESS, PERIODIC = 0, 1, 2, 3
+COMPARED_WINDOWS = 200_000
 
 # Symbols of a block (codes to hash, and what to compare) and the first one of each text.
 Reader = Callable[[Block], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -162,17 +163,26 @@ def repeated_windows(
     """
 
     def run(table: pa.Table) -> Iterator[dict]:
-        held = {c: table[c].to_numpy() for c in ("name", "doc_id", "start", "n", "state")}
-        held["context"] = table["context"].combine_chunks()
-        n = held["n"]
-        repeated = resolve(held)
-        repeated &= np.repeat(held["state"] != WITNESS, n)
+        table = table.sort_by("name").combine_chunks()
+        names, n = table["name"].to_numpy(), table["n"].to_numpy()
+        # Whole names at a time, so that memory follows the largest name or the budget.
+        ends = np.append(np.flatnonzero(names[1:] != names[:-1]) + 1, len(names))
+        load = np.cumsum(n)[ends - 1] // COMPARED_WINDOWS
+        stops = ends[np.append(load[1:] != load[:-1], True)]
+        for first, last in zip(np.append(0, stops[:-1]).tolist(), stops.tolist(), strict=True):
+            yield compare(table.slice(first, last - first))
+
+    def compare(table: pa.Table) -> dict:
+        held = {c: table[c].to_numpy() for c in ("doc_id", "start", "n", "state")}
+        n, context = held["n"], table["context"].combine_chunks()
+        held["context"] = context.chunk(0) if isinstance(context, pa.ChunkedArray) else context
+        repeated = resolve(held) & np.repeat(held["state"] != WITNESS, n)
         owner = np.repeat(np.arange(len(n)), n)
         place = positions(held["start"], n)
         opens = repeated & np.append(True, ~repeated[:-1] | (owner[1:] != owner[:-1]))[: len(repeated)]
         heads = np.flatnonzero(opens)
-        counts = np.add.reduceat(repeated, heads, dtype=np.int64) if len(heads) else heads
-        yield {"doc_id": held["doc_id"][owner[heads]], "start": place[heads], "n": counts}
+        counts = np.diff(np.append(np.cumsum(repeated)[heads] - 1, repeated.sum()))
+        return {"doc_id": held["doc_id"][owner[heads]], "start": place[heads], "n": counts}
 
     marks = written(compare_runs(find_runs(docs, read, width, gram, keep_first), keep_first), "window-runs")
     contexts = fetch_contexts(docs, marks.where(F.col("state") != REPEATED), read, width)

@@ -77,8 +77,8 @@ def shared_windows(held: dict) -> np.ndarray:
     """Which windows of the contexts occur in another one."""
     context = held["context"]
     offsets = np.frombuffer(context.buffers()[1], np.int32)[context.offset : context.offset + len(context) + 1]
-    symbols = np.frombuffer(context.buffers()[2], np.uint64)
-    return repeated_leaves(symbols, positions(offsets[:-1].astype(np.int64) // 8, held["n"]), WIDTH)
+    symbols = np.frombuffer(context.buffers()[2], np.uint64)[offsets[0] // 8 : offsets[-1] // 8]
+    return repeated_leaves(symbols, positions((offsets[:-1] - offsets[0]).astype(np.int64) // 8, held["n"]), WIDTH)
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:

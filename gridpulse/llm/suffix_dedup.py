@@ -81,7 +81,7 @@ def suffix_order(data: np.ndarray, sums: np.ndarray, starts: np.ndarray, width:
     return order
 
 
-def equal_neighbours(data: np.ndarray, starts: np.ndarray, width: int, part: int = 100_000) -> np.ndarray:
+def equal_neighbours(data: np.ndarray, starts: np.ndarray, width: int, part: int = 10_000) -> np.ndarray:
     """For sorted suffixes, whether each has the same ``width`` bytes as the one before."""
     steps, same = np.arange(width), np.zeros(len(starts), bool)
     for i in range(1, len(starts), part):
@@ -95,8 +95,8 @@ def later_copies(held: dict) -> np.ndarray:
     """Which windows of the contexts equal a window that starts earlier."""
     context = held["context"]
     offsets = np.frombuffer(context.buffers()[1], np.int32)[context.offset : context.offset + len(context) + 1]
-    data = np.frombuffer(context.buffers()[2], np.uint8)
-    starts = positions(offsets[:-1].astype(np.int64), held["n"])
+    data = np.frombuffer(context.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
+    starts = positions((offsets[:-1] - offsets[0]).astype(np.int64), held["n"])
     doc, place = np.repeat(held["doc_id"], held["n"]), positions(held["start"], held["n"])
     codes, seed = BYTE_CODES, 0
     while True:

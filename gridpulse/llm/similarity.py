@@ -4,20 +4,23 @@ Sets arrive as sketches (size, digest and band keys). Sets with equal digests ar
 class, so copies cost one row each. Classes that share a band key are candidates. In each
 bucket all members are first compared with its most central one, the member whose other
 buckets are fullest: in a group of copies that is the text they derive from. What stays
-in different components but shares a bucket is then compared pair by pair. Every link is
-confirmed on the full sets.
+in different components but shares a bucket is then compared pair by pair in small buckets.
+In crowded ones, which a common passage can fill with texts that differ, candidates must
+share one of their rarest items; similar sets always do. Every link is confirmed on the
+full sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.components import connected_components
 from gridpulse.llm.tables import written
 
+SMALL_BUCKET = 16
 SKETCH = "id long, n long, digest_a long, digest_b long, bands array<long>"
 
 
@@ -54,15 +57,13 @@ def similar_groups(
 
     # Pairs that a bucket still holds in different components.
     placed = members.join(groups, "id", "left").select(
-        "band", "id", "n", F.coalesce("component_id", "id").alias("part")
+        "band", "fill", "id", "n", F.coalesce("component_id", "id").alias("part")
     )
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
-    left, right = (
-        placed.select("band", F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("part").alias(f"p_{x}"))
-        for x in ("a", "b")
-    )
-    near = left.join(right, "band").where("p_a <> p_b and a > b").where(fits)
+    small = apart(placed.where(F.col("fill") <= SMALL_BUCKET), "band")
+    crowded = placed.where(F.col("fill") > SMALL_BUCKET).select("id", "n", "part").distinct()
+    near = small.unionByName(apart(rarest_items(crowded.join(sets, "id"), percent), "item")).where(fits)
     tried = starred.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "rep")
@@ -75,6 +76,24 @@ def similar_groups(
     )
 
 
+def apart(members: DataFrame, key: str) -> DataFrame:
+    """Pairs ``a, b`` that share ``key`` but are in different components."""
+    a, b = (
+        members.select(key, F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("part").alias(f"p_{x}"))
+        for x in ("a", "b")
+    )
+    return a.join(b, key).where("p_a <> p_b and a > b").select("a", "b", "n_a", "n_b")
+
+
+def rarest_items(members: DataFrame, percent: int) -> DataFrame:
+    """The rarest items of each set, as many as a similar set can't all lack."""
+    items = members.select("id", "n", "part", F.size("items").alias("size"), F.explode("items").alias("item"))
+    counts = items.groupBy("item").agg(F.count("*").alias("times"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("times", "item"))
+    ranked = items.join(counts, "item").withColumn("place", place)
+    return ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("times > 1")
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     pairs = pairs.where("a <> b").select("a", "b").distinct()

@@ -17,9 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridpulse.llm.decontamination import LOWER, UPPER
 from gridpulse.llm.near_dedup import band_keys, lists
 from gridpulse.llm.similarity import SKETCH, similar_groups
 from gridpulse.llm.tables import map_batches, written
@@ -118,40 +119,34 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
 
 
 def load_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``id, items``: full shingle sets of the lines ``id, at``."""
+    """``id, held``: the lines ``id, at`` with A to Z in lower case."""
+    by_doc = wanted.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "id")).alias("lines"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(by_doc, "doc_id")
+    split = texts.select(F.split("text", "\n").alias("split"), "lines")
 
-    def run(batch: pa.RecordBatch) -> Iterator[dict]:
-        numbers, ids = batch.column("numbers"), batch.column("ids")
-        for block in blocks(batch.column("text")):
-            lines = find_lines(block)
-            first = np.searchsorted(lines.texts, np.arange(block.last - block.first))
-            here = numbers[block.first : block.last]
-            counts = np.asarray(here.value_lengths())
-            chosen = np.repeat(first, counts) + np.asarray(here.flatten())
-            items, sizes = line_shingles(
-                block, prefix_sums(LOWER_CODES[block.data]), lines.starts[chosen], lines.ends[chosen]
-            )
-            owners = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.lexsort((items, owners))
-            items, owners = items[order], owners[order]
-            new = np.append(True, (items[1:] != items[:-1]) | (owners[1:] != owners[:-1]))[: len(items)]
-            ends = np.append(0, np.cumsum(np.bincount(owners[new], minlength=len(sizes))))
-            yield {"id": ids[block.first : block.last].flatten(), "items": lists(items[new], ends)}
+    def pick(line: Column) -> Column:
+        held = F.translate(F.get("split", line["line"].cast("int")), UPPER, LOWER)
+        return F.struct(line["id"].alias("id"), held.alias("held"))
 
-    by_doc = wanted.groupBy("at.doc_id").agg(F.collect_list(F.struct("at.line", "id")).alias("lines"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").dropDuplicates(["doc_id"]).join(by_doc, "doc_id")
-    return map_batches(
-        texts.select("text", F.col("lines.line").alias("numbers"), F.col("lines.id").alias("ids")),
-        run,
-        "id long, items array<long>",
-    )
+    picked = F.transform("lines", pick)
+    return split.select(F.inline(picked)).dropDuplicates(["id"])
+
+
+def text_shingles(line: str) -> Column:
+    """The distinct shingles of a line; a shorter line is one."""
+    last = F.greatest(F.length(line) - SHINGLE_CHARS + 1, F.lit(1))
+    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(line, i, F.lit(SHINGLE_CHARS))))
 
 
 def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, lines``: the numbers of the lines that stay, of those with a word."""
     sketches = written(sketch_lines(docs), "line-sketches")
     groups = similar_groups(
-        sketches.drop("at"), lambda ids: load_lines(docs, sketches.join(ids, "id").select("id", "at")), percent, sized=False
+        sketches.drop("at"),
+        lambda ids: load_lines(docs, sketches.join(ids, "id").select("id", "at")),
+        percent,
+        sized=False,
+        as_items=text_shingles,
     )
     first = sketches.select("id", "at").join(groups, "id").groupBy("component_id").agg(F.min("at").alias("at"))
     return first.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))

@@ -121,18 +121,18 @@ def sketch(docs: DataFrame) -> DataFrame:
 
 
 def load_shingles(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``id, items``: the full shingle sets of the documents in ``ids``."""
+    """``id, held``: the full shingle sets of the documents in ``ids``."""
 
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
         for block in blocks(batch.column("text")):
             items, sizes = shingle_sets(block)
             yield {
                 "id": batch.column("id")[block.first : block.last],
-                "items": lists(items, np.concatenate([[0], np.cumsum(sizes)])),
+                "held": lists(items, np.concatenate([[0], np.cumsum(sizes)])),
             }
 
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(ids, "id", "left_semi")
-    return map_batches(texts, run, "id long, items array<long>")
+    return map_batches(texts, run, "id long, held array<long>")
 
 
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

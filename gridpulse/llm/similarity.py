@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.components import connected_components
@@ -25,13 +25,18 @@ SKETCH = "id long, n long, digest_a long, digest_b long, bands array<long>"
 
 
 def similar_groups(
-    sketches: DataFrame, load_sets: Callable[[DataFrame], DataFrame], percent: int, sized: bool = True
+    sketches: DataFrame,
+    load_sets: Callable[[DataFrame], DataFrame],
+    percent: int,
+    sized: bool = True,
+    as_items: Callable[[str], Column] = F.col,
 ) -> DataFrame:
     """``id, component_id`` of every id in ``sketches`` with a set that isn't empty.
 
     Two sets are linked if 100 times their intersection is at least ``percent`` times
-    their union. ``load_sets`` gets a table of ids and returns ``id, items`` (distinct
-    longs) for them. ``sized`` says that ``n`` is each set's size, so that pairs of too
+    their union. ``load_sets`` gets a table of ids and returns ``id, held`` for them, from
+    which ``as_items`` makes an array of distinct items; what takes less room than its
+    items is best held as it is until two sets meet. ``sized`` says that ``n`` is each set's size, so that pairs of too
     different sizes need no comparison.
     """
     fits = f"100 * least(n_a, n_b) >= {percent if sized else 0} * greatest(n_a, n_b)"
@@ -52,7 +57,7 @@ def similar_groups(
     starred = members.join(hub, "band").select(
         F.col("id").alias("a"), F.col("n").alias("n_a"), (-F.col("hub.col2")).alias("b"), F.col("hub.n").alias("n_b")
     )
-    links = written(confirmed(starred.where(fits), sets, percent), "confirmed-links")
+    links = written(confirmed(starred.where(fits), sets, percent, as_items), "confirmed-links")
     groups = connected_components(links)
 
     # Pairs that a bucket still holds in different components.
@@ -63,9 +68,9 @@ def similar_groups(
     placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
     small = apart(placed.where(F.col("fill") <= SMALL_BUCKET), "band")
     crowded = placed.where(F.col("fill") > SMALL_BUCKET).select("id", "n", "part").distinct()
-    near = small.unionByName(apart(rarest_items(crowded.join(sets, "id"), percent), "item")).where(fits)
+    near = small.unionByName(apart(rarest_items(crowded.join(sets, "id").withColumn("items", as_items("held")), percent), "item")).where(fits)
     tried = starred.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent)
+    more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent, as_items)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "rep")
 
     return (
@@ -94,12 +99,13 @@ def rarest_items(members: DataFrame, percent: int) -> DataFrame:
     return ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("times > 1")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, as_items: Callable[[str], Column]) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     pairs = pairs.where("a <> b").select("a", "b").distinct()
-    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("items").alias("items_a")), "a").join(
-        sets.select(F.col("id").alias("b"), F.col("items").alias("items_b")), "b"
+    both = pairs.join(sets.select(F.col("id").alias("a"), F.col("held").alias("held_a")), "a").join(
+        sets.select(F.col("id").alias("b"), F.col("held").alias("held_b")), "b"
     )
+    both = both.select("a", "b", as_items("held_a").alias("items_a"), as_items("held_b").alias("items_b"))
     common = F.size(F.array_intersect("items_a", "items_b"))
     union = F.size("items_a") + F.size("items_b") - common
     return both.where(100 * common >= percent * union).select("a", "b")

@@ -24,7 +24,7 @@ from gridpulse.llm.decontamination import LOWER, UPPER
 from gridpulse.llm.near_dedup import band_keys, lists
 from gridpulse.llm.similarity import SKETCH, similar_groups
 from gridpulse.llm.tables import map_batches, written
-from gridpulse.llm.text import LOWER_CODES, Block, blocks, find_words, mix, positions, prefix_sums, span_hashes
+from gridpulse.llm.text import BYTE_CODES, LOWER_CODES, Block, blocks, find_words, mix, positions, prefix_sums, span_hashes
 
 SHINGLE_CHARS = 8
 PERCENT = 80
@@ -53,13 +53,16 @@ def find_lines(block: Block) -> Lines:
 
 
 def line_shingles(block: Block, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles of the given lines, with repeats, line by line, and each line's count."""
+    """Distinct shingles of up to 65,536 lines, line by line, and each line's count."""
     chars = np.append(np.flatnonzero(block.data & 0xC0 != 0x80), len(block.data))
     first, last = np.searchsorted(chars, starts), np.searchsorted(chars, ends)
     counts = np.maximum(last - first - SHINGLE_CHARS + 1, 1)
     at = positions(first, counts)
     until = np.minimum(at + SHINGLE_CHARS, np.repeat(last, counts))
-    return span_hashes(sums, chars[at], chars[until]), counts
+    lines = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
+    keys = np.unique(lines << np.uint64(48) | span_hashes(sums, chars[at], chars[until]) >> np.uint64(16))
+    sizes = np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(counts))
+    return keys & np.uint64(2**48 - 1), sizes
 
 
 def one_permutation_minhash(items: np.ndarray, sizes: np.ndarray, n_slots: int) -> np.ndarray:
@@ -91,25 +94,25 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
         for block in blocks(batch.column("text")):
             lines = find_lines(block)
             worded = np.flatnonzero(lines.worded)
-            hashes = span_hashes(prefix_sums(LOWER_CODES[block.data]), lines.starts[worded], lines.ends[worded])
+            sums = prefix_sums(LOWER_CODES[block.data])
+            hashes = span_hashes(sums, lines.starts[worded], lines.ends[worded])
             owners = ids[block.first + lines.texts[worded]]
             order = np.lexsort((lines.numbers[worded], owners, hashes))
             picked = order[np.append(True, hashes[order][1:] != hashes[order][:-1])[: len(order)]]
-            chosen = worded[picked]
-            items, sizes = line_shingles(
-                block, prefix_sums(LOWER_CODES[block.data]), lines.starts[chosen], lines.ends[chosen]
-            )
-            keys = band_keys(one_permutation_minhash(items, sizes, N_BANDS * BAND_SLOTS), N_BANDS, BAND_SLOTS)
-            own = hashes[picked].view(np.int64)
-            yield {
-                "id": own,
-                "n": sizes,
-                "digest_a": own,
-                "digest_b": own,
-                "bands": lists(keys, np.arange(len(own) + 1) * N_BANDS),
-                "doc_id": owners[picked],
-                "line": lines.numbers[chosen],
-            }
+            for part in np.split(picked, np.arange(65_536, len(picked), 65_536)):
+                chosen = worded[part]
+                items, sizes = line_shingles(block, sums, lines.starts[chosen], lines.ends[chosen])
+                keys = band_keys(one_permutation_minhash(items, sizes, N_BANDS * BAND_SLOTS), N_BANDS, BAND_SLOTS)
+                own = hashes[part].view(np.int64)
+                yield {
+                    "id": own,
+                    "n": sizes,
+                    "digest_a": own,
+                    "digest_b": own,
+                    "bands": lists(keys, np.arange(len(own) + 1) * N_BANDS),
+                    "doc_id": owners[part],
+                    "line": lines.numbers[chosen],
+                }
 
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     found = map_batches(named, run, f"{SKETCH}, doc_id long, line long")
@@ -132,10 +135,21 @@ def load_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return split.select(F.inline(picked)).dropDuplicates(["id"])
 
 
-def text_shingles(line: str) -> Column:
-    """The distinct shingles of a line; a shorter line is one."""
-    last = F.greatest(F.length(line) - SHINGLE_CHARS + 1, F.lit(1))
-    return F.array_distinct(F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(line, i, F.lit(SHINGLE_CHARS))))
+def as_shingles(df: DataFrame, columns: list[str]) -> DataFrame:
+    """``df`` with the lines in ``columns`` turned into arrays of their distinct shingles."""
+
+    def shingles(lines: pa.Array) -> pa.Array:
+        found = []
+        for block in blocks(lines):
+            items, sizes = line_shingles(block, prefix_sums(BYTE_CODES[block.data]), block.offsets[:-1], block.offsets[1:])
+            found.append(lists(items, np.append(0, np.cumsum(sizes))))
+        return pa.concat_arrays(found)
+
+    def run(batch: pa.RecordBatch) -> Iterator[dict]:
+        yield {c: shingles(batch.column(c)) if c in columns else batch.column(c) for c in batch.schema.names}
+
+    schema = ", ".join(f"{c} {'array<long>' if c in columns else kind}" for c, kind in df.dtypes)
+    return map_batches(df, run, schema)
 
 
 def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -145,8 +159,7 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         sketches.drop("at"),
         lambda ids: load_lines(docs, sketches.join(ids, "id").select("id", "at")),
         percent,
-        sized=False,
-        as_items=text_shingles,
+        as_items=as_shingles,
     )
     first = sketches.select("id", "at").join(groups, "id").groupBy("component_id").agg(F.min("at").alias("at"))
     return first.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridpulse.llm.components import connected_components
@@ -28,18 +28,16 @@ def similar_groups(
     sketches: DataFrame,
     load_sets: Callable[[DataFrame], DataFrame],
     percent: int,
-    sized: bool = True,
-    as_items: Callable[[str], Column] = F.col,
+    as_items: Callable[[DataFrame, list[str]], DataFrame] = lambda df, _: df,
 ) -> DataFrame:
     """``id, component_id`` of every id in ``sketches`` with a set that isn't empty.
 
     Two sets are linked if 100 times their intersection is at least ``percent`` times
     their union. ``load_sets`` gets a table of ids and returns ``id, held`` for them, from
-    which ``as_items`` makes an array of distinct items; what takes less room than its
-    items is best held as it is until two sets meet. ``sized`` says that ``n`` is each set's size, so that pairs of too
-    different sizes need no comparison.
+    which ``as_items`` makes arrays of distinct items in the columns it is told; what takes less room than its
+    items is best held as it is until two sets meet.
     """
-    fits = f"100 * least(n_a, n_b) >= {percent if sized else 0} * greatest(n_a, n_b)"
+    fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     digest = ["n", "digest_a", "digest_b"]
     sketches = sketches.where("n > 0")
     classes = sketches.groupBy(digest).agg(F.min("id").alias("rep"))
@@ -68,7 +66,7 @@ def similar_groups(
     placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
     small = apart(placed.where(F.col("fill") <= SMALL_BUCKET), "band")
     crowded = placed.where(F.col("fill") > SMALL_BUCKET).select("id", "n", "part").distinct()
-    near = small.unionByName(apart(rarest_items(crowded.join(sets, "id").withColumn("items", as_items("held")), percent), "item")).where(fits)
+    near = small.unionByName(apart(rarest_items(as_items(crowded.join(sets, "id"), ["held"]), percent), "item")).where(fits)
     tried = starred.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent, as_items)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "rep")
@@ -92,20 +90,22 @@ def apart(members: DataFrame, key: str) -> DataFrame:
 
 def rarest_items(members: DataFrame, percent: int) -> DataFrame:
     """The rarest items of each set, as many as a similar set can't all lack."""
-    items = members.select("id", "n", "part", F.size("items").alias("size"), F.explode("items").alias("item"))
+    items = members.select("id", "n", "part", F.size("held").alias("size"), F.explode("held").alias("item"))
     counts = items.groupBy("item").agg(F.count("*").alias("times"))
     place = F.row_number().over(Window.partitionBy("id").orderBy("times", "item"))
     ranked = items.join(counts, "item").withColumn("place", place)
     return ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("times > 1")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame, percent: int, as_items: Callable[[str], Column]) -> DataFrame:
+def confirmed(
+    pairs: DataFrame, sets: DataFrame, percent: int, as_items: Callable[[DataFrame, list[str]], DataFrame]
+) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     pairs = pairs.where("a <> b").select("a", "b").distinct()
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("held").alias("held_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("held").alias("held_b")), "b"
     )
-    both = both.select("a", "b", as_items("held_a").alias("items_a"), as_items("held_b").alias("items_b"))
-    common = F.size(F.array_intersect("items_a", "items_b"))
-    union = F.size("items_a") + F.size("items_b") - common
-    return both.where(100 * common >= percent * union).select("a", "b")
+    both = as_items(both, ["held_a", "held_b"])
+    common, total = F.size(F.array_intersect("held_a", "held_b")), F.size("held_a") + F.size("held_b")
+    # 100 * common >= percent * (total - common), with the intersection taken once.
+    return both.where((100 + percent) * common >= percent * total).select("a", "b")

@@ -27,7 +27,7 @@ from gridpulse.functions.frames import add_columns
 _SIGNED_DECIMAL = r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 _LEADING = r"^\s*(" + _SIGNED_DECIMAL + ")"
 _WHOLE = r"^\s*" + _SIGNED_DECIMAL + r"\s*$"
-_STRICT = r"^-?[0-9]+(\.[0-9]+)?$"
+_STRICT = r"\A-?[0-9]+(\.[0-9]+)?\z"
 _PY_FLOAT = (
     r"^\s*[+-]?(?i:(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:e[+-]?[0-9]+)?"
     r"|nan|inf|infinity)\s*$"

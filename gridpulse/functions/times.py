@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # ISO-8601 date-time: yyyy-MM-dd, T or space, HH:mm[:ss[.fraction]], optional Z or +hh:mm.
 _ISO_DATE_TIME = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 # The looser form the Spark detectors accept: it must only begin with yyyy-MM-dd.
 _DATE_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"

@@ -31,7 +31,7 @@ from gridpulse.operators.telemetry import TELEMETRY_SCHEMA, telemetry_decode, te
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
 from gridpulse.session import use_utc
 from gridpulse.sources.tables import read_table
-from gridpulse.sources.topics import distinct_records
+from gridpulse.sources.topics import RECORD_ID, distinct_decoded, distinct_records
 
 FEED = "telemetry_feed"
 RULE_FIELDS = ("frequency_hz", "deviation_hz", "abs_deviation_hz")
@@ -43,9 +43,19 @@ def feed_records(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_records(read_table(spark, folder, FEED))
 
 
+def all_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded telemetry readings with a deviation, copies of records included."""
+    use_utc(spark)
+    return telemetry_readings(telemetry_decode(read_table(spark, folder, FEED), (*RECORD_ID, "timestamp")))
+
+
 def readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded telemetry readings with a deviation (the Spark detectors' view)."""
-    return telemetry_readings(telemetry_decode(feed_records(spark, folder)))
+    """Decoded telemetry readings with a deviation (the Spark detectors' view), each once.
+
+    Copies of a record are equal, so they are dropped after decoding and filtering:
+    the shuffle moves typed readings and not whole records.
+    """
+    return distinct_decoded(all_readings(spark, folder)).drop("topic")
 
 
 def telemetry_readings_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +69,7 @@ def telemetry_readings_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def threshold_alert_rows(spark: SparkSession, folder: str, cfg: ThresholdConfig = ThresholdConfig()) -> DataFrame:
     """Threshold alerts of the feed, computed as one batch."""
-    return threshold_envelope(threshold_classify(readings(spark, folder), cfg))
+    return threshold_envelope(distinct_decoded(threshold_classify(all_readings(spark, folder), cfg)))
 
 
 # ---------------------------------------------------------------- rule detector

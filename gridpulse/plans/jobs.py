@@ -2,7 +2,8 @@
 
 Each run gets a fresh work folder under the session's shared checkpoint
 folder, holding the job's checkpoint and outputs. The job reads the input
-table's files as a file stream (``<name>.parquet`` in ``folder``) with the
+table's files as a file stream (``<name>.parquet`` in ``folder``, a file or a
+folder of files) with the
 ``availableNow`` trigger, so it processes everything landed and stops.
 """
 
@@ -19,7 +20,7 @@ from gridpulse.session import new_work_folder, use_utc
 from gridpulse.sinks.index import append_documents, indexable_records
 from gridpulse.sources.archive import archive_scan
 from gridpulse.sources.payloads import PAYLOAD_SCHEMA
-from gridpulse.sources.tables import read_table
+from gridpulse.sources.tables import read_table, table_path
 from gridpulse.sources.topics import distinct_records
 from gridpulse.streaming import jobs as J
 
@@ -39,13 +40,16 @@ MODEL_ALERT_COLUMNS = (
 
 
 def table_input(folder: str, name: str) -> J.StreamInput:
-    """A stream over the files of table ``name`` in ``folder``."""
-    return J.StreamInput(folder=folder, file_glob=f"{name}.parquet")
+    """A stream over the files of table ``name`` in ``folder``.
+
+    A file source takes a single file only from a pattern, so the path is written as one.
+    """
+    return J.StreamInput(folder=table_path(folder, name).removesuffix("parquet") + "{parquet}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of per-batch outputs; each record appears once."""
-    return spark.read.parquet(path).drop("batch_id")
+    return spark.read.parquet(path).drop("query", "batch_id")
 
 
 def payload_read(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,13 +8,20 @@ re-delivered copies of a record are dropped so each is processed once.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 RECORD_SCHEMA = (
     "key binary, value binary, topic string, partition int, offset bigint, "
     "timestamp timestamp, timestampType int"
 )
 RECORD_ID = ["topic", "partition", "offset"]
+OFFSET_BLOCK = 1 << 14
 
 
 def record_batch(spark: SparkSession, path: str) -> DataFrame:
@@ -64,12 +71,36 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def distinct_records_stream(records: DataFrame, redelivery_window: str = "7 days") -> DataFrame:
-    """Each ``(topic, partition, offset)`` once in a stream.
+def distinct_decoded(rows: DataFrame) -> DataFrame:
+    """``distinct_records`` for rows already decoded, filtered and cut to few columns.
+
+    The columns travel as one value, which gives the result attributes of its own.
+    """
+    held = [c for c in rows.columns if c not in RECORD_ID]
+    one = rows.groupBy(*RECORD_ID).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in held])).alias("held"))
+    return one.select(*RECORD_ID, "held.*")
+
+
+def distinct_records_stream(records: DataFrame) -> DataFrame:
+    """Each ``(topic, partition, offset)`` once in a stream, however late it comes.
 
-    Deduplication state is kept per record id for ``redelivery_window`` of
-    broker time and then expires, so the state stays bounded. The broker
-    timestamp of a copy equals that of the original, so a copy is recognised
-    for as long as its original is remembered.
+    The state is a bitmap of the offsets seen, one for each block of a partition: a
+    bit a record, kept for good, so no record is ever too late to be told from a copy.
     """
-    return records.withWatermark("timestamp", redelivery_window).dropDuplicatesWithinWatermark(RECORD_ID)
+    schema = records.schema
+
+    def unseen(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        seen = np.zeros(OFFSET_BLOCK, bool)
+        if state.exists:
+            seen = np.unpackbits(np.frombuffer(state.get[0], np.uint8)).astype(bool)
+        for frame in frames:
+            place = frame["offset"].to_numpy(np.int64) % OFFSET_BLOCK
+            new = ~seen[place] & ~frame["offset"].duplicated().to_numpy()
+            seen[place] = True
+            yield frame.loc[new, schema.names]
+        state.update((np.packbits(seen).tobytes(),))
+
+    blocks = records.withColumn("offset_block", F.floor(F.col("offset") / OFFSET_BLOCK))
+    return blocks.groupBy("topic", "partition", "offset_block").applyInPandasWithState(
+        unseen, schema, "seen binary", "append", GroupStateTimeout.NoTimeout
+    )

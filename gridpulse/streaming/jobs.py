@@ -7,7 +7,7 @@ files (``pathGlobFilter`` selects the job's files in a folder) or Kafka.
 backfills and replays run; otherwise the default trigger runs micro-batches
 continuously.
 
-Outputs written from ``foreachBatch`` go to one folder per batch id with
+Outputs written from ``foreachBatch`` go to one folder per query and batch id with
 overwrite, so a batch retried after a failure (an executor lost, an index
 write refused) replaces its own output; the archive uses the Parquet file
 sink, whose commit log makes each batch visible exactly once.
@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -43,7 +42,7 @@ from gridpulse.config import (
 from gridpulse.functions.times import iso_millis_text
 from gridpulse.operators import model as M
 from gridpulse.operators.alerts import alert_log_line
-from gridpulse.operators.cooldown import continue_from, cooldown_batch, next_state
+from gridpulse.operators.cooldown import EMITTED_SCHEMA, continue_from, cooldown_batch, emitted_times
 from gridpulse.operators.events import event_decode
 from gridpulse.operators.ingest import ingest_records, parse_payloads, routed_documents
 from gridpulse.operators.rules import rule_detect
@@ -52,7 +51,7 @@ from gridpulse.operators.threshold import threshold_classify, threshold_envelope
 from gridpulse.session import ensure_parallelism, use_stream_state, use_utc
 from gridpulse.sinks.archive import archive_stream_writer
 from gridpulse.sinks.index import append_documents, ensure_index, indexable_records, unindexable_records, write_index_batch
-from gridpulse.sinks.topics import TopicSink, write_batch_folder
+from gridpulse.sinks.topics import TopicSink, batch_folder, write_batch_folder
 from gridpulse.sources.payloads import payload_stream
 from gridpulse.sources.topics import distinct_records_stream, kafka_stream, record_stream
 
@@ -93,7 +92,7 @@ def _records(spark: SparkSession, source: StreamInput) -> DataFrame:
 
     A Kafka subscription delivers each offset once per query (progress is in
     the checkpoint), so it needs no de-duplication state. Landed record files
-    can hold re-delivered copies, which are dropped with bounded state.
+    can hold re-delivered copies, which are dropped however late they come.
     """
     use_stream_state(spark)
     if source.kafka_servers:
@@ -140,7 +139,7 @@ def start_ingest(
             docs = routed_documents(records).persist()
             topics.write_routed(docs.select("topic", "key", "value"), batch_id)
             indexed = append_documents(docs.select("index", F.col("value").alias("document")), extra=("index",))
-            indexed.write.mode("overwrite").partitionBy("index").parquet(f"{out}/index/batch_id={batch_id}")
+            indexed.write.mode("overwrite").partitionBy("index").parquet(batch_folder(indexed, f"{out}/index", batch_id))
             docs.unpersist()
         finally:
             records.unpersist()
@@ -198,13 +197,6 @@ def rule_alert_documents(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.lit(None).cast("string").alias("key"), F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def start_rule_alerts(
     spark: SparkSession,
     source: StreamInput,
@@ -218,12 +210,12 @@ def start_rule_alerts(
 
     Two queries share the source: the alert query and a stateless one that
     dead-letters records whose value is not one JSON object. Per micro-batch
-    the alert query drops candidates still inside a key's cooldown (from the
-    key state left by the previous batch), runs the batch cooldown on the rest
-    (parallel even for a station holding most alerts), writes the alerts, the
-    topic, the index and the log lines, then writes the new key state under
-    the checkpoint folder, one version per batch id. A retried batch reads
-    the same previous version and overwrites its own outputs.
+    the alert query drops candidates that an alert of an earlier batch
+    suppresses, runs the batch cooldown on the rest (parallel even for a
+    station holding most alerts), writes the alerts, the topic, the index and
+    the log lines, then adds the emitted times to those under the checkpoint
+    folder. A retried batch reads the earlier batches' times alone and
+    overwrites its own outputs. Times that can't be read fail the batch.
     """
     use_utc(spark)
     topics = topics or TopicSink(folder=f"{out}/topics")
@@ -232,9 +224,12 @@ def start_rule_alerts(
     state_root = f"{checkpoint}/cooldown-state"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = _read_state(spark, f"{state_root}/batch_id={batch_id - 1}") if batch_id > 0 else None
+        earlier = None
+        if batch_id > 0:
+            stored = spark.read.schema(f"{EMITTED_SCHEMA}, batch_id bigint").parquet(state_root)
+            earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
         # The batch's candidates feed several cooldown phases; keep them for this batch only.
-        pending = continue_from(batch, previous, cfg.cooldown_sec).persist()
+        pending = continue_from(batch, earlier, cfg.cooldown_sec).persist()
         emitted = cooldown_batch(pending, cfg.cooldown_sec, materialize=False)
         rows = rule_envelope(emitted).persist()
         try:
@@ -242,8 +237,8 @@ def start_rule_alerts(
             docs = rule_alert_documents(rows)
             topics.write(docs, TOPIC_RULE_ALERTS, batch_id)
             write_batch_folder(append_documents(docs.select(F.col("value").alias("document"))), f"{out}/index/{INDEX_RULE_ALERTS}", batch_id)
-            rows.select(alert_log_line(rows).alias("value")).write.mode("overwrite").text(f"{out}/log/batch_id={batch_id}")
-            next_state(previous, rows).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
+            rows.select(alert_log_line(rows).alias("value")).write.mode("overwrite").text(batch_folder(rows, f"{out}/log", batch_id))
+            emitted_times(rows).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
         finally:
             rows.unpersist()
             pending.unpersist()
@@ -360,7 +355,7 @@ def start_index_upsert(
     write fails the batch, which is retried from the checkpoint.
     """
     use_utc(spark)
-    ensure_index(spark, f"{index_path}/batch_id=-1")
+    ensure_index(spark, f"{index_path}/query=none/batch_id=-1")
     records = _records(spark, source)
 
     def write(batch: DataFrame, batch_id: int) -> None:

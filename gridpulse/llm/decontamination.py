@@ -123,8 +123,8 @@ def cut_spans(docs: DataFrame, items: DataFrame) -> DataFrame:
     pieces = F.regexp_extract_all("text", F.lit(f"{WORD}(?:{separators})?"), F.lit(0))
     kept = F.filter(pieces, lambda _, i: ~F.array_contains("hit_words", i))
     cut = docs.select("doc_id", "text").join(leaks, "doc_id").select(
-        "doc_id", F.concat(lead, F.array_join(kept, "")).alias("cut_text")
+        F.col("doc_id").alias("_cut_id"), F.concat(lead, F.array_join(kept, "")).alias("_cut_text")
     )
-    text = F.coalesce(cut["cut_text"], docs["text"]).alias("text")
-    columns = [text if c == "text" else docs[c] for c in docs.columns]
-    return docs.join(cut, docs["doc_id"] == cut["doc_id"], "left").select(columns)
+    text = F.coalesce("_cut_text", "text").alias("text")
+    columns = [text if c == "text" else F.col(f"`{c}`") for c in docs.columns]
+    return docs.join(cut, F.col("doc_id") == F.col("_cut_id"), "left").select(columns)

@@ -24,7 +24,7 @@ from gridpulse.llm.decontamination import LOWER, UPPER
 from gridpulse.llm.near_dedup import band_keys, lists
 from gridpulse.llm.similarity import SKETCH, similar_groups
 from gridpulse.llm.tables import map_batches, written
-from gridpulse.llm.text import BYTE_CODES, LOWER_CODES, Block, blocks, find_words, mix, positions, prefix_sums, span_hashes
+from gridpulse.llm.text import BYTE_CODES, LOWER_CODES, Block, blocks, distinct, find_words, mix, positions, prefix_sums, span_hashes
 
 SHINGLE_CHARS = 8
 PERCENT = 80
@@ -60,7 +60,7 @@ def line_shingles(block: Block, sums: np.ndarray, starts: np.ndarray, ends: np.n
     at = positions(first, counts)
     until = np.minimum(at + SHINGLE_CHARS, np.repeat(last, counts))
     lines = np.repeat(np.arange(len(counts), dtype=np.uint64), counts)
-    keys = np.unique(lines << np.uint64(48) | span_hashes(sums, chars[at], chars[until]) >> np.uint64(16))
+    keys = distinct(lines << np.uint64(48) | span_hashes(sums, chars[at], chars[until]) >> np.uint64(16))
     sizes = np.bincount((keys >> np.uint64(48)).astype(np.int64), minlength=len(counts))
     return keys & np.uint64(2**48 - 1), sizes
 

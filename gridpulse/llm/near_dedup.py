@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm.similarity import SKETCH, similar_groups
 from gridpulse.llm.tables import map_batches, written
-from gridpulse.llm.text import LOWER_CODES, Block, blocks, find_words, gram_hashes, mix, positions, word_hashes
+from gridpulse.llm.text import LOWER_CODES, Block, blocks, distinct, find_words, gram_hashes, mix, positions, word_hashes
 
 SHINGLE_WORDS = 5
 PERCENT = 75
@@ -40,7 +40,7 @@ def shingle_sets(block: Block) -> tuple[np.ndarray, np.ndarray]:
     short = np.flatnonzero((n_words > 0) & (counts == 0))
     whole = [mix(gram_hashes(hashes[words.first[i] : words.first[i + 1]], n_words[i]) + np.uint64(n_words[i])) for i in short]
     grams, texts = np.concatenate([grams, *whole]), np.concatenate([texts, short])
-    keys = np.unique(texts.astype(np.uint64) << np.uint64(ITEM_BITS) | grams >> np.uint64(64 - ITEM_BITS))
+    keys = distinct(texts.astype(np.uint64) << np.uint64(ITEM_BITS) | grams >> np.uint64(64 - ITEM_BITS))
     sizes = np.bincount((keys >> np.uint64(ITEM_BITS)).astype(np.int64), minlength=len(counts))
     return keys & np.uint64(2**ITEM_BITS - 1), sizes
 

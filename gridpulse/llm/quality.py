@@ -245,8 +245,8 @@ def repeated_lines(block: Block, word_starts: np.ndarray, sums: np.ndarray) -> n
     texts = np.repeat(np.arange(n_texts), n_breaks + 1)
     worded = np.searchsorted(word_starts, ends) > np.searchsorted(word_starts, starts)
     keys = text_keys(texts[worded], span_hashes(sums, starts[worded], ends[worded]))
-    distinct = (np.unique(keys) >> np.uint64(49)).astype(np.int64)
-    return np.bincount(texts[worded], minlength=n_texts) - np.bincount(distinct, minlength=n_texts)
+    owners = (distinct(keys) >> np.uint64(49)).astype(np.int64)
+    return np.bincount(texts[worded], minlength=n_texts) - np.bincount(owners, minlength=n_texts)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

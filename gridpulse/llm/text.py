@@ -83,6 +83,12 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"], _powers["down"]
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The distinct values in order; sorting is several times as fast as ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
 def prefix_sums(codes: np.ndarray) -> np.ndarray:
     """``P`` of the module's description, one longer than ``codes``."""
     sums = np.zeros(len(codes) + 1, np.uint64)

@@ -28,6 +28,7 @@ from gridpulse.llm.text import BYTE_CODES, LOWER_CODES, Block, blocks, distinct,
 
 SHINGLE_CHARS = 8
 PERCENT = 80
+CUT_ROWS = 256  # documents that a task holds as Python strings at a time
 N_BANDS, BAND_SLOTS = 10, 4  # misses a pair at the threshold once in 190, at 90 % once in 43,000
 
 
@@ -135,21 +136,47 @@ def load_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return split.select(F.inline(picked)).dropDuplicates(["id"])
 
 
-def as_shingles(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``df`` with the lines in ``columns`` turned into arrays of their distinct shingles."""
+def text_shingles(lines: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct shingles of lines in lower case, and each line's count, block by block."""
+    for block in blocks(lines):
+        yield line_shingles(block, prefix_sums(BYTE_CODES[block.data]), block.offsets[:-1], block.offsets[1:])
 
-    def shingles(lines: pa.Array) -> pa.Array:
-        found = []
-        for block in blocks(lines):
-            items, sizes = line_shingles(block, prefix_sums(BYTE_CODES[block.data]), block.offsets[:-1], block.offsets[1:])
-            found.append(lists(items, np.append(0, np.cumsum(sizes))))
-        return pa.concat_arrays(found)
+
+def as_shingles(members: DataFrame) -> DataFrame:
+    """``members`` with the lines in ``held`` turned into arrays of their distinct shingles."""
 
     def run(batch: pa.RecordBatch) -> Iterator[dict]:
-        yield {c: shingles(batch.column(c)) if c in columns else batch.column(c) for c in batch.schema.names}
+        first = 0
+        for items, sizes in text_shingles(batch.column("held")):
+            part = batch.slice(first, len(sizes))
+            first += len(sizes)
+            held = lists(items, np.append(0, np.cumsum(sizes)))
+            yield {c: held if c == "held" else part.column(c) for c in batch.schema.names}
+
+    schema = ", ".join(f"{c} {'array<long>' if c == 'held' else kind}" for c, kind in members.dtypes)
+    return map_batches(members, run, schema)
+
 
-    schema = ", ".join(f"{c} {'array<long>' if c in columns else kind}" for c, kind in df.dtypes)
-    return map_batches(df, run, schema)
+def similar_lines(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose lines ``held_a, held_b`` have similar sets of shingles."""
+
+    def keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        parts = list(text_shingles(lines))
+        sizes = np.concatenate([n for _, n in parts])
+        owners = np.repeat(np.arange(len(sizes), dtype=np.uint64) << np.uint64(48), sizes)
+        return owners | np.concatenate([items for items, _ in parts]), sizes
+
+    def run(batch: pa.RecordBatch) -> Iterator[dict]:
+        for block in blocks(batch.column("held_a")):
+            part = batch.slice(block.first, block.last - block.first)
+            (keys_a, n_a), (keys_b, n_b) = keys(part.column("held_a")), keys(part.column("held_b"))
+            both = np.sort(np.concatenate([keys_a, keys_b]))
+            shared = both[1:][both[1:] == both[:-1]] >> np.uint64(48)
+            common = np.bincount(shared.astype(np.int64), minlength=len(n_a))
+            similar = pa.array((100 + percent) * common >= percent * (n_a + n_b))
+            yield {c: part.column(c).filter(similar) for c in ("a", "b")}
+
+    return map_batches(pairs, run, "a long, b long")
 
 
 def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -160,6 +187,7 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         lambda ids: load_lines(docs, sketches.join(ids, "id").select("id", "at")),
         percent,
         as_items=as_shingles,
+        compare=similar_lines,
     )
     first = sketches.select("id", "at").join(groups, "id").groupBy("component_id").agg(F.min("at").alias("at"))
     return first.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
@@ -173,7 +201,7 @@ def deduplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     columns = [c for c in docs.columns if c not in ("text", "n_lines", "n_removed")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, CUT_ROWS) for b in batches for i in range(0, b.num_rows, CUT_ROWS)):
             texts, totals, cuts = [], [], []
             rows = zip(batch.column("text").to_pylist(), batch.column("_id").to_pylist(), batch.column("_lines").to_pylist(), strict=True)
             for text, doc_id, kept in rows:
@@ -194,5 +222,3 @@ def deduplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     joined = docs.join(kept, F.col("doc_id") == F.col("_id"), "left").withColumn("_id", F.col("doc_id"))
     schema = docs.select(*columns, "text", F.lit(0).cast("long").alias("n_lines"), F.lit(0).cast("long").alias("n_removed")).schema
     return joined.mapInArrow(run, schema)
-
-

@@ -25,6 +25,7 @@ from gridpulse.llm.text import (
     BYTE_CODES,
     Block,
     blocks,
+    distinct,
     find_words,
     gram_hashes,
     positions,

@@ -28,15 +28,18 @@ def similar_groups(
     sketches: DataFrame,
     load_sets: Callable[[DataFrame], DataFrame],
     percent: int,
-    as_items: Callable[[DataFrame, list[str]], DataFrame] = lambda df, _: df,
+    as_items: Callable[[DataFrame], DataFrame] = lambda df: df,
+    compare: Callable[[DataFrame, int], DataFrame] | None = None,
 ) -> DataFrame:
     """``id, component_id`` of every id in ``sketches`` with a set that isn't empty.
 
     Two sets are linked if 100 times their intersection is at least ``percent`` times
-    their union. ``load_sets`` gets a table of ids and returns ``id, held`` for them, from
-    which ``as_items`` makes arrays of distinct items in the columns it is told; what takes less room than its
-    items is best held as it is until two sets meet.
+    their union. ``load_sets`` gets a table of ids and returns ``id, held`` for them. What
+    takes less room than its items may be held as it is: ``as_items`` then turns the column
+    ``held`` into arrays of distinct items, and ``compare`` gets ``a, b, held_a, held_b`` and
+    ``percent`` and returns the similar pairs.
     """
+    compare = compare or similar_arrays
     fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     digest = ["n", "digest_a", "digest_b"]
     sketches = sketches.where("n > 0")
@@ -55,7 +58,7 @@ def similar_groups(
     starred = members.join(hub, "band").select(
         F.col("id").alias("a"), F.col("n").alias("n_a"), (-F.col("hub.col2")).alias("b"), F.col("hub.n").alias("n_b")
     )
-    links = written(confirmed(starred.where(fits), sets, percent, as_items), "confirmed-links")
+    links = written(confirmed(starred.where(fits), sets, percent, compare), "confirmed-links")
     groups = connected_components(links)
 
     # Pairs that a bucket still holds in different components.
@@ -66,9 +69,9 @@ def similar_groups(
     placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
     small = apart(placed.where(F.col("fill") <= SMALL_BUCKET), "band")
     crowded = placed.where(F.col("fill") > SMALL_BUCKET).select("id", "n", "part").distinct()
-    near = small.unionByName(apart(rarest_items(as_items(crowded.join(sets, "id"), ["held"]), percent), "item")).where(fits)
+    near = small.unionByName(apart(rarest_items(as_items(crowded.join(sets, "id")), percent), "item")).where(fits)
     tried = starred.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent, as_items)
+    more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent, compare)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "rep")
 
     return (
@@ -98,14 +101,18 @@ def rarest_items(members: DataFrame, percent: int) -> DataFrame:
 
 
 def confirmed(
-    pairs: DataFrame, sets: DataFrame, percent: int, as_items: Callable[[DataFrame, list[str]], DataFrame]
+    pairs: DataFrame, sets: DataFrame, percent: int, compare: Callable[[DataFrame, int], DataFrame]
 ) -> DataFrame:
     """The pairs ``a, b`` whose full sets are similar enough."""
     pairs = pairs.where("a <> b").select("a", "b").distinct()
     both = pairs.join(sets.select(F.col("id").alias("a"), F.col("held").alias("held_a")), "a").join(
         sets.select(F.col("id").alias("b"), F.col("held").alias("held_b")), "b"
     )
-    both = as_items(both, ["held_a", "held_b"])
+    return compare(both.select("a", "b", "held_a", "held_b"), percent)
+
+
+def similar_arrays(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose arrays of distinct items are similar enough."""
     common, total = F.size(F.array_intersect("held_a", "held_b")), F.size("held_a") + F.size("held_b")
     # 100 * common >= percent * (total - common), with the intersection taken once.
-    return both.where((100 + percent) * common >= percent * total).select("a", "b")
+    return pairs.where((100 + percent) * common >= percent * total).select("a", "b")

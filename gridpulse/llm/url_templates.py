@@ -19,6 +19,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridpulse.llm.tables import written
+
 
 @dataclass(frozen=True)
 class UrlRule:
@@ -91,6 +93,7 @@ def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
         F.coalesce(F.sum(F.col("blocked").cast("long")), F.lit(0)).alias("bad"),
     )
     for level in range(settings.depth):
+        nodes = written(nodes, "path-nodes")  # read three times below, so the plan would triple a level
         parent = ["host", *(f"t{i}" for i in range(level))]
         children = nodes.groupBy(*parent, f"s{level}").agg(F.sum("pages").alias("n"))
         shape = children.groupBy(parent).agg(F.count("*").alias("n_children"), F.sum("n").alias("n_parent"))
@@ -100,7 +103,7 @@ def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
         nodes = child.withColumn(f"t{level}", F.when(variable, "*").otherwise(F.col(f"s{level}"))).drop(
             "n", "n_children", "n_parent"
         )
-    return nodes
+    return written(nodes, "path-nodes")
 
 
 def template_verdicts(nodes: DataFrame, settings: TemplateSettings) -> DataFrame:

@@ -4,12 +4,14 @@ A byte-level BPE tokenizer never joins text across a space that a letter or digi
 follows. Texts are cut there; pieces are looked up by hash and only new ones encoded.
 The ids are exactly those that the ``tokenizers`` library gives for each text as a whole.
 New pieces go through ``tiktoken``, which reads the same vocabulary in a third of the time.
+Tokens added to the vocabulary, such as ``<|endoftext|>``, are pieces of their own.
 """
 
 from __future__ import annotations
 
 import json
 import os
+import re
 from itertools import repeat
 from pathlib import Path
 
@@ -29,6 +31,11 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _encoders: dict[int, Encoder] = {}
 
 
+def added_tokens(tokenizer_json: str) -> dict[str, int]:
+    """Tokens that stand for their whole text wherever it occurs, with their ids."""
+    return {t["content"]: t["id"] for t in json.loads(tokenizer_json).get("added_tokens", [])}
+
+
 def merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
     """The vocabulary as bytes with their ids, which rise in the order of merges.
 
@@ -37,19 +44,20 @@ def merge_ranks(tokenizer_json: str) -> dict[bytes, int]:
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    model = json.loads(tokenizer_json)
-    special = {t["content"] for t in model.get("added_tokens", [])}
-    return {bytes(byte_of[c] for c in t): i for t, i in model["model"]["vocab"].items() if t not in special}
+    vocab, added = json.loads(tokenizer_json)["model"]["vocab"], added_tokens(tokenizer_json)
+    return {bytes(byte_of[c] for c in t): i for t, i in vocab.items() if t not in added}
 
 
 class Encoder:
     """Ids of pieces of text seen so far, in one array; forgets them all beyond a bound."""
 
     def __init__(self, tokenizer_json: str) -> None:
-        ranks = merge_ranks(tokenizer_json)
-        self.model = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
-        self.widths[list(ranks.values())] = [len(t) for t in ranks]
+        ranks, added = merge_ranks(tokenizer_json), added_tokens(tokenizer_json)
+        self.model = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=added)
+        self.added = sorted((t.encode() for t in added), key=len, reverse=True)
+        widths = {i: len(t) for t, i in ranks.items()} | {i: len(t.encode()) for t, i in added.items()}
+        self.widths = np.zeros(max(widths) + 1, np.int64)
+        self.widths[list(widths)] = list(widths.values())
         self.forget()
 
     def forget(self) -> None:
@@ -59,7 +67,7 @@ class Encoder:
 
     def learn(self, hashes: np.ndarray, text: bytes, ends: np.ndarray) -> None:
         """Encode pieces that stand one after another in ``text``."""
-        ids = self.model.encode_to_numpy(text.decode())
+        ids = self.model.encode_to_numpy(text.decode(), allowed_special="all")
         counts = np.searchsorted(np.cumsum(self.widths[ids]), ends, "right")
         n = len(self.places)
         start = self.first[n]
@@ -71,6 +79,16 @@ class Encoder:
         self.first[n + 1 : n + 1 + len(ends)] = start + counts
         self.places.update(zip(hashes.tolist(), range(n, n + len(ends)), strict=True))
 
+    def added_spans(self, block: Block) -> tuple[list[int], list[int]]:
+        """Starts and ends of the added tokens in a block; none reaches from one text into the next."""
+        raw = block.data.tobytes()
+        if not any(t in raw for t in self.added):
+            return [], []
+        token = re.compile(b"|".join(map(re.escape, self.added)))
+        texts = zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist(), strict=True)
+        spans = [m.span() for start, end in texts for m in token.finditer(raw, start, end)]
+        return [s for s, _ in spans], [e for _, e in spans if e < len(raw)]
+
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, and each text's count."""
         data = block.data
@@ -79,6 +97,8 @@ class Encoder:
         opens = np.zeros(len(data), bool)
         opens[:-1] = (data[:-1] == 32) & STARTS_WORD[data[1:]]
         opens[block.offsets[:-1][np.diff(block.offsets) > 0]] = True
+        for edges in self.added_spans(block):
+            opens[edges] = True
         starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(data))
         hashes, sample, inverse = np.unique(

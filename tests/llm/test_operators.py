@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -22,7 +23,8 @@ from gridpulse.llm import (
     training_order,
     url_templates,
 )
-from gridpulse.llm.tokens import read_tokenizer
+from gridpulse.llm.text import blocks
+from gridpulse.llm.tokens import Encoder, read_tokenizer
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,7 +41,8 @@ def texts() -> dict[int, str | None]:
     found = {1: base, 2: base, 3: base.replace(" a", " X", 3), 4: None, 5: "", 6: " \n\t", 7: "one two", 8: "ONE  two"}
     for i in range(10, 30):
         found[i] = prose(rnd, 40) + "\n" + passage[: rnd.randint(100, 400)] + "\n" + prose(rnd, 40)
-    return found | {40: "ab " * 300, 41: prose(rnd, 30_000), 42: "x" * 5_000, 43: "\n".join(["same line here"] * 9)}
+    found |= {40: "ab " * 300, 41: prose(rnd, 30_000), 42: "x" * 5_000, 43: "\n".join(["same line here"] * 9)}
+    return found | {44: "an end mark <|endoftext|> within a text"}
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +165,16 @@ def test_url_rules(spark):
     }
 
 
+def test_added_tokens_keep_their_ids():
+    # Texts made up for the test, with the vocabulary's end mark written out in them.
+    texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>'s  x  ", "é<|endoftext|>\n\n c", "<|endof", "text|> d", "", "  <|endoftext|>"]
+    model, ids = Tokenizer.from_str(read_tokenizer()), []
+    for block in blocks(pa.array(texts)):
+        found, counts = Encoder(read_tokenizer()).encode(block)
+        ids += [x.tolist() for x in np.split(found, np.cumsum(counts)[:-1])]
+    assert ids == [model.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_pack_holds_each_token_once(docs, texts):
     model = Tokenizer.from_str(read_tokenizer())
     want = {k: [*model.encode(t or "", add_special_tokens=False).ids, 1] for k, t in texts.items()}

@@ -2,10 +2,11 @@
 
 A page whose host and path fit a rule gets the longest rule's verdict. The others are
 judged by their site's path templates. Per host, the segments of all paths form a tree;
-where a node has many rare children, they are one variable segment ``*``. Sibling
-branches whose blocked shares don't differ significantly are merged, so that sparse
-branches share evidence. A template is rejected if its blocked share among ruled pages,
-smoothed towards that of its host and then of the whole table, is high enough.
+where a node has many rare children, they are one variable segment ``*``. A branch whose
+blocked share doesn't differ significantly from that of the same path on all hosts is
+merged with it, so that what rules say about a path reaches hosts without rules. A template
+is rejected if its blocked share among ruled pages, smoothed towards that of its path on
+all hosts and then of the whole table, is high enough.
 
 A null url, or one without ``://``, has an empty host and path and is allowed unless a
 rule fits. Repeated urls get the same verdict. All pages shape the trees.
@@ -16,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridpulse.llm.tables import written
@@ -106,27 +107,45 @@ def path_templates(urls: DataFrame, settings: TemplateSettings) -> DataFrame:
     return written(nodes, "path-nodes")
 
 
+def path_shares(templates: DataFrame, settings: TemplateSettings) -> DataFrame:
+    """``expected``: the blocked share of each path template on all hosts together.
+
+    From the whole table down the path, each branch is smoothed towards the one above it,
+    so a template without ruled pages has the share of its nearest branch with some.
+    """
+    keys = [*(f"t{i}" for i in range(settings.depth)), "deeper"]
+    counts = [F.sum(c).alias(c) for c in ("ruled", "bad")]
+    paths = written(templates.groupBy(keys).agg(*counts), "path-shares")
+    share = F.coalesce(F.sum("bad") / F.sum("ruled"), F.lit(0.0))
+    above = paths.agg(share.alias("expected"))
+    for level in range(1, len(keys) + 1):
+        branches = paths.groupBy(keys[:level]).agg(*counts)
+        joined = branches.join(above, keys[: level - 1]) if level > 1 else branches.join(F.broadcast(above))
+        above = joined.select(*keys[:level], smoothed("expected", settings).alias("expected"))
+    return above
+
+
+def smoothed(towards: str, settings: TemplateSettings) -> Column:
+    """The blocked share of ``ruled`` pages, with ``prior_pages`` more of the share ``towards``."""
+    prior = F.lit(settings.prior_pages)
+    return (F.col("bad") + prior * F.col(towards)) / (F.col("ruled") + prior)
+
+
 def template_verdicts(nodes: DataFrame, settings: TemplateSettings) -> DataFrame:
     """The path heads of ``path_templates`` with the verdict of their template."""
-    names = [f"t{i}" for i in range(settings.depth)]
+    keys = [*(f"t{i}" for i in range(settings.depth)), "deeper"]
     counts = [F.sum(c).alias(c) for c in ("ruled", "bad")]
-    templates = nodes.groupBy("host", *names, "deeper").agg(*counts)
-    host = Window.partitionBy("host")
-    everywhere = nodes.agg(*[F.sum(c).alias(f"all_{c}") for c in ("ruled", "bad")])
-    share = F.coalesce(F.col("all_bad") / F.col("all_ruled"), F.lit(0.0))
-    prior = F.lit(settings.prior_pages)
-    host_share = (F.sum("bad").over(host) + prior * share) / (F.sum("ruled").over(host) + prior)
-    scored = templates.join(F.broadcast(everywhere)).withColumn("host_share", host_share)
-
-    # Branches that can't be told from their host's share are merged into one.
-    spread = F.sqrt(F.col("host_share") * (1 - F.col("host_share")) / F.greatest("ruled", F.lit(1)))
-    apart = F.abs(F.col("bad") / F.greatest("ruled", F.lit(1)) - F.col("host_share")) > settings.z_limit * spread
-    scored = scored.withColumn("own", (F.col("ruled") > 0) & apart)
-    branch = Window.partitionBy("host", F.when(F.col("own"), F.struct(*names, "deeper")))
-    purity = (F.sum("bad").over(branch) + prior * F.col("host_share")) / (F.sum("ruled").over(branch) + prior)
-    return nodes.join(
-        scored.withColumn("purity", purity).select("host", *names, "deeper", "purity"), ["host", *names, "deeper"]
-    ).withColumn("rejected", F.col("purity") >= settings.reject_share)
+    templates = written(nodes.groupBy("host", *keys).agg(*counts), "host-templates")
+    scored = templates.join(path_shares(templates, settings), keys)
+
+    # A host's branch that can't be told from the same path on all hosts is merged with it.
+    expected, ruled = F.col("expected"), F.greatest("ruled", F.lit(1))
+    spread = F.sqrt(expected * (1 - expected) / ruled)
+    own = (F.col("ruled") > 0) & (F.abs(F.col("bad") / ruled - expected) > settings.z_limit * spread)
+    purity = F.when(own, smoothed("expected", settings)).otherwise(expected)
+    return nodes.join(scored.select("host", *keys, purity.alias("purity")), ["host", *keys]).withColumn(
+        "rejected", F.col("purity") >= settings.reject_share
+    )
 
 
 def judge_urls(pages: DataFrame, rules: list[UrlRule], settings: TemplateSettings = TemplateSettings()) -> DataFrame:

@@ -165,6 +165,25 @@ def test_url_rules(spark):
     }
 
 
+def test_url_templates_judge_hosts_without_rules(spark):
+    # Hosts made up for the test: rules fit a.com and b.com only, and c.net is small.
+    heads = {"a.com": "de es fr", "b.com": "de es fr", "c.net": "es fr", "a.com:8080": "de es fr"}
+    urls = [f"http://{h}/{s}/{i}" for h, found in heads.items() for s in found.split() for i in range(3 if h == "c.net" else 40)]
+    urls += [f"http://a.com/en/{i}" for i in range(5)]
+    rules = [url_templates.UrlRule("com", f"/{s}/", v) for s, v in (("de", "block"), ("es", "block"), ("fr", "allow"))]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = url_templates.judge_urls(pages, rules).where("rule is null").collect()
+    assert len(got) == 131
+    assert {(r.host, r.path[1:3], r.verdict) for r in got} == {
+        ("c.net", "es", "block"),
+        ("c.net", "fr", "allow"),
+        ("a.com:8080", "de", "block"),
+        ("a.com:8080", "es", "block"),
+        ("a.com:8080", "fr", "allow"),
+        ("a.com", "en", "allow"),
+    }
+
+
 def test_added_tokens_keep_their_ids():
     # Texts made up for the test, with the vocabulary's end mark written out in them.
     texts = ["a <|endoftext|> b", "<|endoftext|><|endoftext|>'s  x  ", "é<|endoftext|>\n\n c", "<|endof", "text|> d", "", "  <|endoftext|>"]

@@ -6,6 +6,10 @@ its n-grams, so long and short texts compare. A text is kept if its score reache
 threshold set on labelled texts, and if it passes two base rules: enough words, and
 not too many of them in repeated passages.
 
+A few insults vanish in the mean over a long text. So every window of a few words is also
+scored by how much more often its n-grams occur in toxic texts than in others, and a text
+goes if its worst window exceeds a limit that nearly all clean labelled texts keep.
+
 Null and empty texts have no words and fail the base rule. Repeated rows are judged
 alike. Every text gets a verdict from the whole of its content.
 """
@@ -13,7 +17,7 @@ alike. Every text gets a verdict from the whole of its content.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +28,7 @@ from gridpulse.llm.tables import map_batches
 from gridpulse.llm.text import (
     BYTE_CODES,
     Block,
+    Words,
     blocks,
     distinct,
     find_words,
@@ -49,15 +54,19 @@ class QualityRules:
     prior_grams: float = 50_000.0
     min_words: int = 20
     max_repeat_percent: int = 30
+    toxic_words: int = 2
+    max_clean_loss: float = 0.01
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """Log-ratio per n-gram bucket, and the least score that is kept."""
+    """Log-ratios per n-gram bucket, the least score and the highest toxic score that are kept."""
 
     ratios: np.ndarray
     threshold: float
     rules: QualityRules
+    toxic_ratios: np.ndarray
+    toxic_limit: float = float("inf")
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> QualityModel:
@@ -65,9 +74,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qualit
 
     ``docs`` has ``doc_id, text, lang``; ``labels`` has ``doc_id, quality`` (1 is good)
     and ``toxic``. Half of the labelled texts give the trusted counts, the other half the
-    threshold, which best separates good from bad. Trusted texts weigh so that their
+    threshold, which best separates good from bad, and the toxic limit. Trusted texts weigh so that their
     languages have the corpus's shares: a language with few labels isn't taken for bad
-    text. Without labels of both kinds every text that passes the base rules is kept.
+    text. Without labels of both qualities there is no threshold, and without toxic ones no limit.
     """
     docs = docs.select("doc_id", "text", "lang")
     labelled = (
@@ -80,18 +89,34 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qualit
     )
     fitted = labelled.iloc[::2]
     trusted = fitted.doc_id[(fitted.quality == 1) & (fitted.toxic == 0)].to_numpy(np.int64)
-    corpus, target = count_grams(docs, language_weights(docs, trusted), rules)
+    kinds = [fitted.doc_id[fitted.toxic == kind].to_numpy(np.int64) for kind in (1, 0)]
+    corpus, target, toxic, clean = count_grams(docs, language_weights(docs, trusted), kinds, rules)
     base = (corpus + 1) / (corpus.sum() + len(corpus))
     share = (target + rules.prior_grams * base) / (target.sum() + rules.prior_grams)
-    model = QualityModel(np.log(share / base), float("-inf"), rules)
+    model = QualityModel(np.log(share / base), float("-inf"), rules, toxic_log_ratios(toxic, clean, *map(len, kinds)))
 
-    held = labelled.iloc[1::2][["doc_id", "quality"]]
-    if held.empty or held.quality.nunique() < 2:
+    held = labelled.iloc[1::2][["doc_id", "quality", "toxic"]]
+    if held.empty or (held.quality.nunique() < 2 and not len(kinds[0])):
         return model
+    rated = held.quality.nunique() == 2
     held = docs.sparkSession.createDataFrame(held.astype("int64"))
     scores = judge_quality(docs.join(F.broadcast(held), "doc_id", "left_semi"), model)
-    found = scores.where("not base_failed").join(F.broadcast(held), "doc_id").select("score", "quality").toPandas()
-    return QualityModel(model.ratios, best_threshold(found.score, found.quality == 1), rules)
+    found = scores.where("not base_failed").join(F.broadcast(held), "doc_id")
+    found = found.select("score", "toxic_score", "quality", "toxic").toPandas()
+    if rated:
+        # Toxic texts of good quality are neither: the limit judges them, and the mean can't tell them apart.
+        told = found[(found.quality != 1) | (found.toxic == 0)]
+        model = replace(model, threshold=best_threshold(told.score, told.quality == 1))
+    harmless = found.toxic_score[found.toxic == 0]
+    if len(kinds[0]) and len(harmless):
+        model = replace(model, toxic_limit=float(np.quantile(harmless, 1 - rules.max_clean_loss, method="higher")))
+    return model
+
+
+def toxic_log_ratios(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """How much more often each bucket occurs in toxic texts than in clean ones, from numbers of texts."""
+    either = (toxic + clean + 1) / (n_toxic + n_clean + 2)
+    return np.log((toxic + either) / (n_toxic + 1)) - np.log((clean + either) / (n_clean + 1))
 
 
 def language_weights(docs: DataFrame, trusted: np.ndarray) -> dict[int, float]:
@@ -137,29 +162,36 @@ def gram_buckets(block: Block, rules: QualityRules) -> tuple[np.ndarray, np.ndar
 
 
 def count_grams(
-    docs: DataFrame, weights: dict[int, float], rules: QualityRules
-) -> tuple[np.ndarray, np.ndarray]:
+    docs: DataFrame, weights: dict[int, float], kinds: list[np.ndarray], rules: QualityRules
+) -> np.ndarray:
     """N-gram counts of all texts, and weighted counts of those with an id in ``weights``.
 
-    Tasks count their own texts; the counts are summed in parts, so the driver gets
-    two arrays of fixed size.
+    A row for each array of ids in ``kinds`` follows: in how many of its texts each n-gram
+    occurs. Tasks count their own texts; the counts are summed in parts, so the driver gets
+    a few arrays of fixed size.
     """
     size, part = 1 << rules.bucket_bits, 1 << min(rules.bucket_bits, 12)
-    trusted = np.array(sorted(weights), np.int64)
+    n_rows = 2 + len(kinds)
+    labelled = np.unique(np.concatenate([np.array(list(weights), np.int64), *kinds]))
+    members = [set(ids.tolist()) for ids in kinds]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, size))
+        totals = np.zeros((n_rows, size))
         for batch in batches:
             ids = np.asarray(batch.column("doc_id").cast("int64").fill_null(-1))
-            known = np.isin(ids, trusted)
+            known = np.isin(ids, labelled)
             for block in blocks(batch.column("text")):
                 buckets, whole = gram_buckets(block, rules)
                 totals[0] += np.bincount(buckets[whole], minlength=size)
                 for row in np.flatnonzero(known[block.first : block.last]):
                     span = slice(block.offsets[row], block.offsets[row + 1])
                     counts = np.bincount(buckets[span][whole[span]], minlength=size)
-                    totals[1] += weights[int(ids[block.first + row])] * counts
-        yield packed(totals.reshape(2, -1, part).transpose(1, 0, 2))
+                    doc_id = int(ids[block.first + row])
+                    totals[1] += weights.get(doc_id, 0.0) * counts
+                    for kind, held in enumerate(members):
+                        if doc_id in held:
+                            totals[2 + kind] += counts > 0
+        yield packed(totals.reshape(n_rows, -1, part).transpose(1, 0, 2))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
@@ -175,10 +207,10 @@ def count_grams(
 
     schema = "part int, counts binary"
     rows = docs.mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
-    totals = np.zeros((2, size))
+    totals = np.zeros((n_rows, size))
     for row in rows:
-        totals[:, row.part * part : (row.part + 1) * part] = np.frombuffer(row.counts).reshape(2, part)
-    return totals[0], totals[1]
+        totals[:, row.part * part : (row.part + 1) * part] = np.frombuffer(row.counts).reshape(n_rows, part)
+    return totals
 
 
 def judge_block(block: Block, model: QualityModel) -> dict[str, np.ndarray]:
@@ -200,6 +232,7 @@ def judge_block(block: Block, model: QualityModel) -> dict[str, np.ndarray]:
     buckets, whole = gram_buckets(block, model.rules)
     n_grams = np.maximum(lengths - model.rules.gram_bytes + 1, 0)
     score = per_text(np.where(whole, model.ratios[buckets], 0.0)) / np.maximum(n_grams, 1)
+    toxic_score = worst_windows(np.where(whole, model.toxic_ratios[buckets], 0.0), words, model.rules)
     n_repeat = repeated_words(hashes, words.first)
     failed = (n_words < model.rules.min_words) | (100 * n_repeat > model.rules.max_repeat_percent * n_words)
     return {
@@ -209,11 +242,26 @@ def judge_block(block: Block, model: QualityModel) -> dict[str, np.ndarray]:
         "n_dup_lines": repeated_lines(block, words.starts, sums),
         "n_repeat_words": n_repeat,
         "base_failed": failed,
-        "kept": ~failed & (score >= model.threshold),
+        "kept": ~failed & (score >= model.threshold) & (toxic_score <= model.toxic_limit),
         "score": score,
+        "toxic_score": toxic_score,
     }
 
 
+def worst_windows(values: np.ndarray, words: Words, rules: QualityRules) -> np.ndarray:
+    """Per text, the highest mean of its n-grams' values in a window of words; 0 without a window."""
+    counts = np.maximum(np.diff(words.first) - rules.toxic_words + 1, 0)
+    worst = np.zeros(len(counts))
+    at = positions(words.first[:-1], counts)
+    if len(at):
+        starts = words.starts[at]
+        ends = np.maximum(words.ends[at + rules.toxic_words - 1] - rules.gram_bytes + 1, starts + 1)
+        sums = np.concatenate([[0], np.cumsum(values)])
+        means = (sums[ends] - sums[starts]) / np.maximum(ends - starts, rules.gram_bytes)
+        worst[counts > 0] = np.maximum.reduceat(means, (np.cumsum(counts) - counts)[counts > 0])
+    return worst
+
+
 def text_keys(texts: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """One number for a text of the block and 49 bits of a hash in it."""
     return texts.astype(np.uint64) << np.uint64(49) | hashes >> np.uint64(15)
@@ -251,7 +299,7 @@ def repeated_lines(block: Block, word_starts: np.ndarray, sums: np.ndarray) -> n
 
 
 def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Counts, ``score`` and the verdict ``kept`` of each row of ``docs``."""
+    """Counts, ``score``, ``toxic_score`` and the verdict ``kept`` of each row of ``docs``."""
 
     def judge(batch: pa.RecordBatch) -> Iterator[dict]:
         for block in blocks(batch.column("text")):
@@ -261,7 +309,7 @@ def judge_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
         docs.select(F.col("doc_id").cast("long"), "text"),
         judge,
         "doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-        "n_repeat_words long, base_failed boolean, kept boolean, score double",
+        "n_repeat_words long, base_failed boolean, kept boolean, score double, toxic_score double",
     )
 
 

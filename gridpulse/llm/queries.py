@@ -40,7 +40,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and the quality verdict of every document."""
     docs = read_table(spark, folder, "documents")
     model = quality.fit_quality(docs, read_table(spark, folder, "labels"))
-    return quality.judge_quality(docs, model)
+    return quality.judge_quality(docs, model).drop("toxic_score")
 
 
 def url_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,6 +150,20 @@ def test_quality_counts_and_verdicts(spark, docs, texts):
     assert cut == 1.5
 
 
+def test_few_toxic_words_in_long_texts_count(spark):
+    # The insults are words made up for the test; all texts are labelled as good quality.
+    rnd, rows = random.Random(8), []
+    for i in range(240):
+        insult = rnd.choice(["zgrunkol", "wuxiplot"]) + " " if i % 4 == 0 else ""
+        rows.append((i, prose(rnd, 150) + " " + insult + prose(rnd, 150), "en"))
+    texts = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(160)], "doc_id long, quality int, toxic int")
+    kept = {r.doc_id for r in quality.keep_quality(texts, quality.fit_quality(texts, labels)).collect()}
+    unseen = range(160, 240)
+    assert not [i for i in unseen if i % 4 == 0 and i in kept]
+    assert len([i for i in unseen if i % 4 and i in kept]) >= 57
+
+
 def test_url_rules(spark):
     urls = [None, "x", "HTTPS://A.Example.ORG/es/1?q", "http://b.com/fr/2#x", "http://c.net", "http://myorg/es/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")

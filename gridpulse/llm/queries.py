@@ -15,6 +15,7 @@ from gridpulse.llm import (
     near_dedup,
     packing,
     quality,
+    sentence_pieces,
     sharding,
     substring_dedup,
     suffix_dedup,
@@ -122,3 +123,15 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     path = path if "://" in path else f"file://{path}"
     docs = read_table(spark, folder, "documents")
     return training_order.write_training_order(docs, path, read_tokenizer(), ORDER_KEY)
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Pieces of every document, with checksums of their ids and of the text they decode to."""
+    model = sentence_pieces.read_model()
+    encoded = sentence_pieces.encode_texts(read_table(spark, folder, "documents"), model)
+    return sentence_pieces.decode_texts(encoded, model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )

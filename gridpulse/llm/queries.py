@@ -6,7 +6,7 @@ that results can be compared across runs and machines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm import (
@@ -14,6 +14,7 @@ from gridpulse.llm import (
     line_dedup,
     near_dedup,
     packing,
+    periodic_runs,
     quality,
     sentence_pieces,
     sharding,
@@ -135,3 +136,26 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def collapsed_runs(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: their number, the one with most periods, and checksums."""
+    found = periodic_runs.collapse_runs(docs)
+    none = F.lit(None).cast("struct<start: long, length: long, period: long>")
+
+    def fuller(best: Column, run: Column) -> Column:
+        """The run with more periods, compared without division; the earlier of equal ones."""
+        more = run["length"] * best["period"] > best["length"] * run["period"]
+        return F.when(best.isNull() | more, run).otherwise(best)
+
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return found.withColumn("best", F.reduce("runs", none, fuller)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start",
+        "best.length",
+        "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

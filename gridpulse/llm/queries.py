@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.llm import (
+    conversation_trie,
     decontamination,
     line_dedup,
     near_dedup,
@@ -159,3 +160,19 @@ def collapsed_runs(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def trie_nodes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Nodes of the prefix trie of conversations, with a checksum of those that end in each."""
+    trie = conversation_trie.build_trie(turns, conversations)
+    nodes = trie.nodes.join(conversation_trie.member_digests(trie.ends), ["x", "y"], "left")
+    return nodes.select(
+        "conv_id",
+        "depth",
+        "parent_conv_id",
+        "n_convs",
+        "n_children",
+        "n_leaves",
+        "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"),
+    )

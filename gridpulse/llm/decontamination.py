@@ -29,6 +29,11 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), SEPARATORS), "")
 
 
+def quick_lower(text: Column) -> Column:
+    """Full lower case that doesn't depend on neighbouring words: a sigma is the same at every place."""
+    return F.replace(F.lower(F.replace(text, F.lit("\u03a3"), F.lit("\u03c3"))), F.lit("\u03c2"), F.lit("\u03c3"))
+
+
 def all_windows(found: Column, lengths: list[int]) -> Column:
     """``place, length, window_hash`` of each run of so many words."""
 
@@ -47,8 +52,8 @@ def all_windows(found: Column, lengths: list[int]) -> Column:
 def benchmark_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     """``item_id, length, window_words, window_hash`` for each distinct window of an item.
 
-    The hash is that of the words in full lower case. It is a coarser match than the
-    rule's, which changes A to Z alone, but quicker on long texts.
+    The hash is that of ``quick_lower``. It is a coarser match than the rule's, which
+    changes A to Z alone, but quicker on long texts, and loses no window.
     """
     found = items.select("item_id", words(F.translate("text", UPPER, LOWER)).alias("w")).where(F.size("w") > 0)
     length = F.least(F.size("w"), F.lit(size))
@@ -58,7 +63,7 @@ def benchmark_windows(items: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
         .select("item_id", "w", "length", places)
         .select("item_id", "length", F.slice("w", F.col("i"), F.col("length")).alias("window_words"))
         .distinct()
-        .withColumn("window_hash", F.xxhash64(F.transform("window_words", F.lower)))
+        .withColumn("window_hash", F.xxhash64(F.transform("window_words", quick_lower)))
     )
 
 
@@ -76,7 +81,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, size: int = WINDOW_WORDS) -> D
         keys = F.broadcast(keys)
     texts = docs.select("doc_id", "text")
     candidates = (
-        texts.select("doc_id", words(F.lower("text")).alias("w"))
+        texts.select("doc_id", words(quick_lower(F.col("text"))).alias("w"))
         .select("doc_id", F.explode(all_windows(F.col("w"), lengths)).alias("at"))
         .select("doc_id", "at.*")
         .join(keys, ["window_hash", "length"], "left_semi")

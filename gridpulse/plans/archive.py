@@ -12,7 +12,7 @@ from gridpulse.operators import model as M
 from gridpulse.operators.telemetry import json_value
 from gridpulse.plans.feed import readings
 from gridpulse.session import ensure_parallelism, new_work_folder, use_utc
-from gridpulse.sinks.archive import write_archive_batch
+from gridpulse.sinks.archive import compact_archive, write_archive_batch
 from gridpulse.sources.archive import archive_scan
 from gridpulse.sources.tables import read_table
 
@@ -32,6 +32,13 @@ def archive_scan_query(spark: SparkSession, folder: str) -> DataFrame:
     return archive_scan(spark, target).select(*ARCHIVE_COLUMNS)
 
 
+def archive_compact(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the archive without the copies that replays left; each row with its number of copies."""
+    target = new_work_folder(spark, "compact-archive")
+    compact_archive(archive(spark, folder), target)
+    return archive_scan(spark, target, extra_schema="copies bigint").select(*ARCHIVE_COLUMNS, "copies")
+
+
 def row_json_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Archive rows as topic-ready JSON values, null fields left out."""
     return json_value(archive(spark, folder).select(*ARCHIVE_COLUMNS), keep_nulls=False)

@@ -25,6 +25,7 @@ from gridpulse.functions import json as J
 from gridpulse.functions.json import parse_json_object
 from gridpulse.functions.times import seconds_between
 from gridpulse.operators.cooldown import cooldown_batch
+from gridpulse.operators.disturbances import disturbances, off_nominal
 from gridpulse.operators.events import event_decode, valid_events
 from gridpulse.operators.rules import deviation_verdict_column, rule_detect, rule_inputs, with_conditions
 from gridpulse.operators.telemetry import TELEMETRY_SCHEMA, telemetry_decode, telemetry_readings, value_text
@@ -72,6 +73,12 @@ def threshold_alert_rows(spark: SparkSession, folder: str, cfg: ThresholdConfig
     return threshold_envelope(distinct_decoded(threshold_classify(all_readings(spark, folder), cfg)))
 
 
+def frequency_disturbances(spark: SparkSession, folder: str) -> DataFrame:
+    """Disturbances of each station: off-nominal readings less than two minutes apart."""
+    found = off_nominal(all_readings(spark, folder)).select(*RECORD_ID, "station", "event_ts", "frequency_hz", "dev_abs_hz")
+    return disturbances(distinct_decoded(found))
+
+
 # ---------------------------------------------------------------- rule detector
 
 

@@ -52,17 +52,13 @@ def kind(value: Column, schema: Column | None = None) -> Column:
     )
 
 
-def as_text(value: Column, k: Column | None = None) -> Column:
-    """A member as text: a string's own characters, anything else compact JSON; null for absent/null.
+def member_texts(text: Column, names: list[str] | tuple[str, ...]) -> Column:
+    """The members ``names`` of a JSON object as text, in one struct; null for absent and null.
 
-    ``k`` is the member's kind when already computed (see ``with_members``).
+    A string gives its own characters, anything else compact JSON with its members in order
+    and its numbers as they are (``[50.0]``, ``7.0``), which a variant doesn't keep.
     """
-    k = kind(value) if k is None else k
-    return (
-        F.when(k.isin(KIND_ABSENT, KIND_NULL), F.lit(None).cast("string"))
-        .when(k == KIND_STRING, F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
+    return F.from_json(text, ", ".join(f"`{name}` string" for name in names))
 
 
 def is_truthy(value: Column, k: Column | None = None) -> Column:
@@ -87,9 +83,16 @@ def kind_column(name: str) -> str:
     return "k_" + name.replace("@", "at_")
 
 
-def with_members(df: DataFrame, obj: str, names: list[str] | tuple[str, ...]) -> DataFrame:
+def text_column(name: str) -> str:
+    """Column name holding the text of member ``name``."""
+    return "t_" + name.replace("@", "at_")
+
+
+def with_members(df: DataFrame, obj: str, names: list[str] | tuple[str, ...], texts: str | None = None) -> DataFrame:
     """Adds each member's variant (``m_<name>``) and JSON kind (``k_<name>``) as columns.
 
+    With ``texts``, a column of ``member_texts``, also each member's text (``t_<name>``).
+
     Extracting each member once, then classifying it once, keeps the later
     rule expressions small: they refer to these columns instead of walking the
     variant again inside every branch.
@@ -97,4 +100,5 @@ def with_members(df: DataFrame, obj: str, names: list[str] | tuple[str, ...]) ->
     values = {member_column(n): member(F.col(obj), n) for n in names}
     schemas = {f"s_{member_column(n)}": F.schema_of_variant(F.col(member_column(n))) for n in names}
     kinds = {kind_column(n): kind(F.col(member_column(n)), F.col(f"s_{member_column(n)}")) for n in names}
-    return add_columns(df, values, schemas, kinds).drop(*schemas)
+    own = {text_column(n): F.col(texts)[n] for n in names} if texts else {}
+    return add_columns(df, values | own, schemas, kinds).drop(*schemas)

@@ -61,13 +61,26 @@ def python_float_text(text: Column) -> Column:
     return F.when(text.rlike(_PY_FLOAT), F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
 
 
+def shortest_digits(x: Column) -> Column:
+    """The absolute value of a double in the fewest digits that read back as the same double.
+
+    Spark's own text has them between 1e-4 and 1e16; beyond, it may have a digit or two
+    too many, so that fewer are tried first.
+    """
+    size = F.abs(x)
+    fewer = [F.format_string(f"%.{n}e", size) for n in (14, 15, 16)]
+    tried = F.coalesce(*[F.when(text.try_cast("double") == size, F.upper(text)) for text in fewer])
+    is_usual = F.isnan(x) | (size == 0) | size.between(1e-4, 1e16) | (size == float("inf"))
+    return F.when(is_usual, size.cast("string")).otherwise(F.coalesce(tried, size.cast("string")))
+
+
 def with_python_float_repr(df: DataFrame, targets: dict[str, str]) -> DataFrame:
     """Adds ``target`` columns rendering double ``source`` columns as Python's ``repr``.
 
     ``60.0``, ``0.0001``, ``5e-05``, ``1e+20``, ``nan``, ``-inf``: shortest
     round-trip digits, plain notation with at least one fractional digit when
     1e-4 <= |x| < 1e16, otherwise mantissa and a two-digit signed exponent.
-    The digits come from Spark's own double-to-string; the layout is rebuilt in
+    The digits come from ``shortest_digits``; the layout is rebuilt in
     steps, each intermediate a column, so no sub-expression is generated twice.
     """
     temps: list[str] = []
@@ -77,7 +90,7 @@ def with_python_float_repr(df: DataFrame, targets: dict[str, str]) -> DataFrame:
         steps.append(cols)
         temps.extend(cols)
 
-    step({f"_{t}_s": F.abs(F.col(src)).cast("string") for t, src in targets.items()})
+    step({f"_{t}_s": shortest_digits(F.col(src)) for t, src in targets.items()})
     step(
         {
             **{f"_{t}_m": F.substring_index(F.col(f"_{t}_s"), "E", 1) for t in targets},

@@ -16,15 +16,16 @@ from gridpulse.functions.times import iso_instant
 from gridpulse.operators.telemetry import value_text
 
 EVENT_CARRY = ("partition", "offset", "timestamp")
+EVENT_MEMBERS = ("frequency_hz", "deviation_hz", "grid", "n", "station", "source", "@timestamp", "ts")
 
 
 def event_decode(records: DataFrame, carry: tuple[str, ...] = EVENT_CARRY, keep_value: bool = False) -> DataFrame:
     """Adds ``ev``: the value as a VARIANT object, or null when it is not one JSON object.
 
-    The text is parsed once; the object test then reads the parsed column.
+    ``ev_texts`` holds the members that the detector reads as text (``member_texts``).
     """
     text = value_text(F.col("value"))
-    cols = [*carry, F.try_parse_json(text).alias("ev_any")]
+    cols = [*carry, F.try_parse_json(text).alias("ev_any"), J.member_texts(text, EVENT_MEMBERS).alias("ev_texts")]
     if keep_value:
         cols.append(text.alias("value_text"))
     parsed = records.select(*cols)
@@ -55,12 +56,9 @@ def python_float(value: Column, k: Column | None = None) -> Column:
     )
 
 
-EVENT_MEMBERS = ("frequency_hz", "deviation_hz", "grid", "n", "station", "source", "@timestamp", "ts")
-
-
 def with_event_members(events: DataFrame) -> DataFrame:
-    """Adds the variant and kind columns of every member the detector reads."""
-    return J.with_members(events, "ev", EVENT_MEMBERS)
+    """Adds the variant, kind and text columns of every member the detector reads."""
+    return J.with_members(events, "ev", EVENT_MEMBERS, "ev_texts").drop("ev_texts")
 
 
 def _m(name: str) -> Column:
@@ -71,6 +69,10 @@ def _k(name: str) -> Column:
     return F.col(J.kind_column(name))
 
 
+def _t(name: str) -> Column:
+    return F.col(J.text_column(name))
+
+
 def identity_columns() -> dict[str, Column]:
     """``grid``, ``station`` and the cooldown ``station_key`` (needs ``with_event_members``).
 
@@ -78,10 +80,10 @@ def identity_columns() -> dict[str, Column]:
     null. The cooldown key writes a null station as ``None``.
     """
     absent = J.KIND_ABSENT
-    grid_out = F.when(_k("grid") == absent, F.lit("unknown")).otherwise(J.as_text(_m("grid"), _k("grid")))
+    grid_out = F.when(_k("grid") == absent, F.lit("unknown")).otherwise(_t("grid"))
     station_out = (
-        F.when(_k("n") != absent, J.as_text(_m("n"), _k("n")))
-        .when(_k("station") != absent, J.as_text(_m("station"), _k("station")))
+        F.when(_k("n") != absent, _t("n"))
+        .when(_k("station") != absent, _t("station"))
         .otherwise(F.lit("unknown"))
     )
     return {"grid": grid_out, "station": station_out}
@@ -95,7 +97,7 @@ def event_time_columns(clock: Column) -> dict[str, Column]:
     tried in its place.
     """
     use_primary = J.is_truthy(_m("@timestamp"), _k("@timestamp"))
-    text = F.when(use_primary, J.as_text(_m("@timestamp"), _k("@timestamp"))).otherwise(J.as_text(_m("ts"), _k("ts")))
+    text = F.when(use_primary, _t("@timestamp")).otherwise(_t("ts"))
     chosen_kind = F.when(use_primary, _k("@timestamp")).otherwise(_k("ts"))
     instant = F.when(chosen_kind == J.KIND_STRING, iso_instant(text))
     return {"event_timestamp": text, "event_instant": instant}
@@ -103,19 +105,19 @@ def event_time_columns(clock: Column) -> dict[str, Column]:
 
 def timestamp_text() -> Column:
     """``@timestamp`` as written on an alert: the member when truthy, else null."""
-    return F.when(J.is_truthy(_m("@timestamp"), _k("@timestamp")), J.as_text(_m("@timestamp"), _k("@timestamp")))
+    return F.when(J.is_truthy(_m("@timestamp"), _k("@timestamp")), _t("@timestamp"))
 
 
 def source_text() -> Column:
     """The event's ``source`` member as text (needs ``with_event_members``)."""
-    return J.as_text(_m("source"), _k("source"))
+    return _t("source")
 
 
 def frequency_columns() -> dict[str, Column]:
     """Kind, text and Python-float value of ``frequency_hz``; converted ``deviation_hz``."""
     return {
         "f_kind": _k("frequency_hz"),
-        "f_text": J.as_text(_m("frequency_hz"), _k("frequency_hz")),
+        "f_text": _t("frequency_hz"),
         "f": python_float(_m("frequency_hz"), _k("frequency_hz")),
         "dev_given": python_float(_m("deviation_hz"), _k("deviation_hz")),
     }

@@ -86,7 +86,7 @@ def rule_inputs(events: DataFrame, cfg: RuleConfig = RuleConfig(), clock: Column
         {"abs_dev": F.abs("dev")},
         {"level": severity_level(F.col("abs_dev"), cfg)},
     )
-    return out.drop("event_instant", *[c for c in staged.columns if c.startswith(("m_", "k_"))])
+    return out.drop("event_instant", *[c for c in staged.columns if c.startswith(("m_", "k_", "t_"))])
 
 
 def _candidate(cond: Column, alert_type: str, severity: Column, reason: Column) -> Column:
@@ -146,7 +146,9 @@ def deviation_verdict_column() -> Column:
 
 def rule_candidates(inputs: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """0 to 3 alert candidates per event, numbered ``seq`` in rule order."""
-    staged = with_python_float_repr(with_conditions(inputs, cfg), {"f_repr": "f", "dev_repr": "dev"})
+    # Texts are built for the few events that raise an alert.
+    raising = with_conditions(inputs, cfg).filter(F.greatest(*(F.coalesce(f"c_{c}", F.lit(False)) for c in CONDITION_COLUMNS)))
+    staged = with_python_float_repr(raising, {"f_repr": "f", "dev_repr": "dev"})
     c = {name: F.col(f"c_{name}") for name in CONDITION_COLUMNS}
     f_txt, dev_txt = F.col("f_repr"), F.col("dev_repr")
     band_label = f"Fuori banda [{_limit_text(cfg.freq_low)}, {_limit_text(cfg.freq_high)}] Hz: "

@@ -26,7 +26,7 @@ from gridpulse.functions.json import parse_json_object
 from gridpulse.functions.times import seconds_between
 from gridpulse.operators.cooldown import cooldown_batch
 from gridpulse.operators.disturbances import disturbances, off_nominal
-from gridpulse.operators.events import event_decode, valid_events
+from gridpulse.operators.events import EVENT_MEMBERS, event_decode, valid_events
 from gridpulse.operators.rules import deviation_verdict_column, rule_detect, rule_inputs, with_conditions
 from gridpulse.operators.telemetry import TELEMETRY_SCHEMA, telemetry_decode, telemetry_readings, value_text
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
@@ -83,21 +83,30 @@ def frequency_disturbances(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def events(spark: SparkSession, folder: str) -> DataFrame:
-    """Schemaless events: records whose value is one JSON object."""
-    return valid_events(event_decode(feed_records(spark, folder)))
+    """Schemaless events: records whose value is one JSON object, copies of records included."""
+    use_utc(spark)
+    return valid_events(event_decode(read_table(spark, folder, FEED), (*RECORD_ID, "timestamp")))
+
+
+def event_inputs(spark: SparkSession, folder: str, *columns: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """What the rules read of each event, each record once: ``columns`` of ``rule_inputs``.
+
+    Copies are dropped after decoding, so that no whole record is shuffled.
+    """
+    return distinct_decoded(rule_inputs(events(spark, folder), cfg).select(*RECORD_ID, *columns)).drop("topic")
 
 
 def telemetry_event_decode(spark: SparkSession, folder: str) -> DataFrame:
     """Per record and key: whether the value is one JSON object, the key's JSON kind and text."""
     names = ["frequency_hz", "deviation_hz", "n", "station", "grid", "source", "@timestamp", "ts"]
-    decoded = J.with_members(event_decode(feed_records(spark, folder)), "ev", names)
+    decoded = J.with_members(event_decode(feed_records(spark, folder)), "ev", names, "ev_texts")
     valid = F.col("ev").isNotNull()
     per_field = F.array(
         *[
             F.struct(
                 F.lit(name).alias("field"),
                 F.when(valid, F.col(J.kind_column(name))).alias("kind"),
-                J.as_text(F.col(J.member_column(name)), F.col(J.kind_column(name))).alias("text"),
+                F.when(valid, F.col(J.text_column(name))).alias("text"),
             )
             for name in names
         ]
@@ -109,12 +118,12 @@ def telemetry_event_decode(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_identity(spark: SparkSession, folder: str) -> DataFrame:
     """Grid, station and cooldown key the rule detector reports per record."""
-    return rule_inputs(events(spark, folder)).select("partition", "offset", "grid", "station", "station_key")
+    return event_inputs(spark, folder, "grid", "station", "station_key")
 
 
 def effective_deviation(spark: SparkSession, folder: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """The deviation the rule detector trusts and its severity level."""
-    inputs = rule_inputs(events(spark, folder), cfg)
+    inputs = event_inputs(spark, folder, "f", "dev", "abs_dev", "level", cfg=cfg)
     return inputs.filter(F.col("f").isNotNull()).select(
         "partition", "offset",
         F.col("f").alias("frequency_hz"),
@@ -126,12 +135,21 @@ def effective_deviation(spark: SparkSession, folder: str, cfg: RuleConfig = Rule
 
 def event_age(spark: SparkSession, folder: str) -> DataFrame:
     """Event time text and age in seconds at the record's broker time."""
-    return rule_inputs(events(spark, folder)).select("partition", "offset", "event_timestamp", "age_sec")
+    return event_inputs(spark, folder, "event_timestamp", "age_sec")
+
+
+CANDIDATE_COLUMNS = (
+    "clock", "grid", "station", "station_key", "alert_type", "severity", "reason",
+    "f", "dev", "abs_dev", "event_timestamp", "age_sec",
+)
 
 
-def candidates(spark: SparkSession, folder: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
-    """All rule alert candidates before cooldown, with every rule field."""
-    return rule_detect(events(spark, folder), cfg).drop("ev")
+def candidates(
+    spark: SparkSession, folder: str, columns: tuple[str, ...] = CANDIDATE_COLUMNS, cfg: RuleConfig = RuleConfig()
+) -> DataFrame:
+    """Rule alert candidates before cooldown: ``partition, offset, seq`` and ``columns``."""
+    found = rule_detect(events(spark, folder), cfg).select(*RECORD_ID, "seq", *columns)
+    return distinct_decoded(found, "seq").drop("topic")
 
 
 def _typed(spark: SparkSession, folder: str, types: tuple[str, ...], extra: tuple[str, ...]) -> DataFrame:
@@ -184,17 +202,18 @@ def cooled(spark: SparkSession, folder: str, seconds: int) -> DataFrame:
 
 
 COOLDOWN_COLUMNS = ("partition", "offset", "seq", "clock", "station_key", "alert_type")
+COOLDOWN_KEYS = COOLDOWN_COLUMNS[3:]
 
 
 def alert_cooldown(spark: SparkSession, folder: str) -> DataFrame:
     """Rule alerts emitted by the 120 s cooldown: their ids, key and clock."""
-    emitted = cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), RuleConfig().cooldown_sec)
+    emitted = cooldown_batch(candidates(spark, folder, COOLDOWN_KEYS), RuleConfig().cooldown_sec)
     return emitted.select(*COOLDOWN_COLUMNS)
 
 
 def alert_cooldown_hourly(spark: SparkSession, folder: str) -> DataFrame:
     """The same with a 3,600 s cooldown."""
-    return cooldown_batch(candidates(spark, folder).select(*COOLDOWN_COLUMNS), 3600).select(*COOLDOWN_COLUMNS)
+    return cooldown_batch(candidates(spark, folder, COOLDOWN_KEYS), 3600).select(*COOLDOWN_COLUMNS)
 
 
 # ---------------------------------------------------------------- cross checks
@@ -213,15 +232,16 @@ def detector_agreement(spark: SparkSession, folder: str) -> DataFrame:
         "partition", "offset", "timestamp",
         F.from_json(text, TELEMETRY_SCHEMA).alias("j"),
         parse_json_object(text).alias("ev"),
+        J.member_texts(text, EVENT_MEMBERS).alias("ev_texts"),
     )
-    typed = telemetry_readings(both.select("partition", "offset", "timestamp", "ev", "j.*"))
+    typed = telemetry_readings(both.select("partition", "offset", "timestamp", "ev", "ev_texts", "j.*"))
     threshold_type = (
         F.when(F.col("dev_abs_hz") >= tcfg.crit_hz, F.lit(FREQ_DEVIATION_CRIT))
         .when(F.col("dev_abs_hz") >= tcfg.warn_hz, F.lit(FREQ_DEVIATION_WARN))
         .otherwise(F.lit("NONE"))
     )
     return (
-        with_conditions(rule_inputs(typed.select("partition", "offset", "timestamp", "ev", "dev_abs_hz"), cfg), cfg)
+        with_conditions(rule_inputs(typed.select("partition", "offset", "timestamp", "ev", "ev_texts", "dev_abs_hz"), cfg), cfg)
         .select(
             F.coalesce(deviation_verdict_column(), F.lit("NONE")).alias("rule_type"),
             threshold_type.alias("threshold_type"),

@@ -71,14 +71,17 @@ def distinct_records(records: DataFrame) -> DataFrame:
     return records.dropDuplicates(RECORD_ID)
 
 
-def distinct_decoded(rows: DataFrame) -> DataFrame:
+def distinct_decoded(rows: DataFrame, *within: str) -> DataFrame:
     """``distinct_records`` for rows already decoded, filtered and cut to few columns.
 
+    Columns ``within`` tell apart the rows that one record gives.
+
     The columns travel as one value, which gives the result attributes of its own.
     """
-    held = [c for c in rows.columns if c not in RECORD_ID]
-    one = rows.groupBy(*RECORD_ID).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in held])).alias("held"))
-    return one.select(*RECORD_ID, "held.*")
+    ids = [*RECORD_ID, *within]
+    held = [c for c in rows.columns if c not in ids]
+    one = rows.groupBy(*ids).agg(F.first(F.struct(*[F.col(f"`{c}`") for c in held])).alias("held"))
+    return one.select(*ids, "held.*")
 
 
 def distinct_records_stream(records: DataFrame) -> DataFrame:

@@ -37,3 +37,9 @@ def seconds_between(later: Column, earlier: Column) -> Column:
 def iso_millis_text(ts: Column) -> Column:
     """A timestamp as ``yyyy-MM-ddTHH:mm:ss.SSSZ`` (UTC)."""
     return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+
+
+def iso_offset_text(ts: Column) -> Column:
+    """A timestamp as ``yyyy-MM-ddTHH:mm:ss.SSSSSS+00:00`` (UTC), without a fraction of zero."""
+    fraction = F.when(F.unix_micros(ts) % 1_000_000 != 0, F.date_format(ts, ".SSSSSS")).otherwise(F.lit(""))
+    return F.concat(F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss"), fraction, F.lit("+00:00"))

@@ -39,12 +39,12 @@ MODEL_ALERT_COLUMNS = (
 )
 
 
-def table_input(folder: str, name: str) -> J.StreamInput:
-    """A stream over the files of table ``name`` in ``folder``.
+def table_input(folder: str, *names: str) -> J.StreamInput:
+    """A stream over the files of the tables ``names`` in ``folder``, read together.
 
     A file source takes a single file only from a pattern, so the path is written as one.
     """
-    return J.StreamInput(folder=table_path(folder, name).removesuffix("parquet") + "{parquet}")
+    return J.StreamInput(folder=table_path(folder, "{" + ",".join(names) + "}"))
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
@@ -66,30 +66,61 @@ def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, f"{work}/out/records").select(*RECORD_COLUMNS)
 
 
-def rule_alert_output(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the rule-alert job; all alert rows it wrote."""
+def run_rule_alerts(spark: SparkSession, source: J.StreamInput, out: str, checkpoint: str) -> None:
+    """Run the rule-alert job over landed files in any order, then judge all candidates by time."""
+    for query in J.start_rule_alerts(spark, source, out, checkpoint, max_delay_sec=None):
+        J.run_to_end(query)
+    J.release_rule_alerts(spark, out, checkpoint)
+
+
+def rule_alert_output(spark: SparkSession, folder: str, *tables: str) -> DataFrame:
+    """Run the rule-alert job over ``tables``; all alert rows it wrote."""
     work = new_work_folder(spark, "rule-alerts")
-    for q in J.start_rule_alerts(spark, table_input(folder, "telemetry_feed"), f"{work}/out", f"{work}/chk"):
-        J.run_to_end(q)
+    run_rule_alerts(spark, table_input(folder, *tables), f"{work}/out", f"{work}/chk")
     return read_batches(spark, f"{work}/out/alerts")
 
 
+def rule_alert_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON documents of all rule alerts, on telemetry from ingest and from field loggers."""
+    alerts = rule_alert_output(spark, folder, "telemetry_feed", "telemetry_foreign")
+    return alerts.select("topic", "partition", "offset", "seq", F.col("document").alias("value"))
+
+
+def rule_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+    """Telemetry records that the rule detector can't read, with the text as received."""
+    work = new_work_folder(spark, "rule-dead-letters")
+    source = table_input(folder, "telemetry_feed", "telemetry_foreign")
+    J.run_to_end(J.start_rule_dead_letters(spark, source, f"{work}/dlq", f"{work}/chk"))
+    return spark.read.parquet(f"{work}/dlq").select("topic", "partition", "offset", "timestamp", "dlq_reason", "message")
+
+
 def rule_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Run the rule-alert job; the enveloped alerts it emitted."""
-    return rule_alert_output(spark, folder).select(*RULE_ALERT_COLUMNS)
+    return rule_alert_output(spark, folder, "telemetry_feed").select(*RULE_ALERT_COLUMNS)
 
 
 def alert_log_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Run the rule-alert job; one log line per emitted alert."""
-    alerts = rule_alert_output(spark, folder)
+    alerts = rule_alert_output(spark, folder, "telemetry_feed")
     return alerts.select("partition", "offset", "seq", alert_log_line(alerts).alias("line"))
 
 
-def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the threshold job; the alerts it wrote."""
+def threshold_alert_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the threshold job; all alert rows it wrote."""
     work = new_work_folder(spark, "threshold-alerts")
     J.run_to_end(J.start_threshold_alerts(spark, table_input(folder, "telemetry_feed"), f"{work}/out", f"{work}/chk"))
-    return read_batches(spark, f"{work}/out/alerts").select(*THRESHOLD_ALERT_COLUMNS)
+    return read_batches(spark, f"{work}/out/alerts")
+
+
+def threshold_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the threshold job; the alerts it wrote."""
+    return threshold_alert_output(spark, folder).select(*THRESHOLD_ALERT_COLUMNS)
+
+
+def threshold_alert_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON documents of all threshold alerts."""
+    alerts = threshold_alert_output(spark, folder)
+    return alerts.select("partition", "offset", F.lit(None).cast("string").alias("key"), F.col("document").alias("value"))
 
 
 def archive_telemetry(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +151,7 @@ def alert_fanout(spark: SparkSession, folder: str) -> DataFrame:
     """
     work = new_work_folder(spark, "fanout")
     J.run_to_end(J.start_ingest(spark, table_input(folder, "payloads"), f"{work}/ingest", f"{work}/chk-ingest"))
-    for q in J.start_rule_alerts(spark, table_input(folder, "telemetry_feed"), f"{work}/rules", f"{work}/chk-rules"):
-        J.run_to_end(q)
+    run_rule_alerts(spark, table_input(folder, "telemetry_feed"), f"{work}/rules", f"{work}/chk-rules")
 
     def count(path: str, sink: str, name: str | None = None) -> DataFrame:
         rows = read_batches(spark, path)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -39,7 +39,8 @@ from gridpulse.config import (
     ScoreConfig,
     ThresholdConfig,
 )
-from gridpulse.functions.times import iso_millis_text
+from gridpulse.functions import json
+from gridpulse.functions.times import iso_millis_text, iso_offset_text
 from gridpulse.operators import model as M
 from gridpulse.operators.alerts import alert_log_line
 from gridpulse.operators.cooldown import EMITTED_SCHEMA, continue_from, cooldown_batch, emitted_times
@@ -53,8 +54,10 @@ from gridpulse.sinks.archive import archive_stream_writer
 from gridpulse.sinks.index import append_documents, ensure_index, indexable_records, unindexable_records, write_index_batch
 from gridpulse.sinks.topics import TopicSink, batch_folder, write_batch_folder
 from gridpulse.sources.payloads import payload_stream
-from gridpulse.sources.topics import distinct_records_stream, kafka_stream, record_stream
+from gridpulse.sources.topics import RECORD_ID, distinct_records_stream, kafka_stream, record_stream
+from gridpulse.streaming.ordering import WaitingRows
 
+RULE_CARRY = (*RECORD_ID, "timestamp")
 FREQ_TYPES = (FREQ_OUTLIER_HARD, FREQ_OUT_OF_BAND, FREQ_DEVIATION_CRIT, FREQ_DEVIATION_WARN)
 
 
@@ -162,13 +165,16 @@ def rule_alert_rows(events: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFr
 
 
 def rule_envelope(cooled: DataFrame) -> DataFrame:
-    """Rule alert rows: the envelope, the whole input as ``raw`` and per-type extras."""
+    """Rule alert rows: the envelope, the whole input as ``raw``, per-type extras and the published document.
+
+    An alert counts as generated at its clock, the record's broker time.
+    """
     t = F.col("alert_type")
     is_freq = t.isin(*FREQ_TYPES)
     is_stale = t == STALE_EVENT
-    return cooled.select(
-        "partition", "offset", "seq", "timestamp_text",
-        F.current_timestamp().alias("alert_generated_at"),
+    rows = cooled.select(
+        "topic", "partition", "offset", "seq", "timestamp_text",
+        F.col("clock").alias("alert_generated_at"),
         F.lit(EVENT_TYPE_ALERT).alias("event_type"),
         F.lit(DETECTOR_RULES).alias("detector"),
         "alert_type", "reason", "severity", "grid", "station",
@@ -182,19 +188,74 @@ def rule_envelope(cooled: DataFrame) -> DataFrame:
         "clock",
         "station_key",
     )
+    return rows.withColumn("document", rule_alert_document())
+
+
+def rule_alert_document() -> Column:
+    """An alert row as one JSON object, with nulls and with the extras of its type only.
+
+    ``grid``, ``station``, ``source`` and ``@timestamp`` keep the JSON kind that they have in
+    the input, which follows as ``raw`` word for word. An event without a time of its own
+    gets that of the alert. A frequency that isn't a number is a bare ``NaN``.
+    """
+    event = F.parse_json("raw")
+    unknown = F.parse_json(F.lit('"unknown"'))
+    generated = iso_offset_text(F.col("alert_generated_at"))
+    stamp = json.member(event, "@timestamp")
+    head = F.struct(
+        F.when(json.is_truthy(stamp), stamp).otherwise(F.parse_json(F.concat(F.lit('"'), generated, F.lit('"')))).alias("@timestamp"),
+        generated.alias("alert_generated_at"),
+        "event_type", "detector", "alert_type", "reason", "severity",
+        F.coalesce(json.member(event, "grid"), unknown).alias("grid"),
+        F.coalesce(json.member(event, "n"), json.member(event, "station"), unknown).alias("station"),
+        json.member(event, "source").alias("source"),
+    )
 
+    def members(fields: Column) -> Column:
+        text = F.to_json(fields, {"ignoreNullFields": "false"})
+        return F.substring(text, F.lit(2), F.length(text) - 2)
 
-def rule_alert_documents(alerts: DataFrame) -> DataFrame:
-    """Alerts as JSON (nulls kept); ``@timestamp`` is the event's, else the clock."""
-    stamp = F.coalesce(F.col("timestamp_text"), iso_millis_text(F.col("clock")))
-    doc = F.struct(
-        stamp.alias("@timestamp"),
-        iso_millis_text(F.col("alert_generated_at")).alias("alert_generated_at"),
-        "event_type", "detector", "alert_type", "reason", "severity", "grid", "station", "source",
-        F.parse_json(F.col("raw")).alias("raw"),
-        "frequency_hz", "deviation_hz", "abs_deviation_hz", "event_timestamp", "age_sec",
+    numbers = members(F.struct("frequency_hz", "deviation_hz", "abs_deviation_hz"))
+    numbers = F.regexp_replace(numbers, '"(NaN|-?Infinity)"', "$1")
+    extras = F.when(F.col("alert_type").isin(*FREQ_TYPES), F.concat(F.lit(","), numbers)).when(
+        F.col("alert_type") == STALE_EVENT, F.concat(F.lit(","), members(F.struct("event_timestamp", "age_sec")))
     )
-    return alerts.select(F.lit(None).cast("string").alias("key"), F.to_json(doc, {"ignoreNullFields": "false"}).alias("value"))
+    return F.concat(F.lit("{"), members(head), F.coalesce(extras, F.lit("")), F.lit(',"raw":'), F.col("raw"), F.lit("}"))
+
+
+def _emit_rule_alerts(
+    due: DataFrame, batch_id: int, at_end: bool, out: str, state: str, topics: TopicSink, cfg: RuleConfig
+) -> None:
+    """Judge candidates by the cooldown and write the alerts to all outputs.
+
+    Alerts of earlier steps that can still suppress one of these are read from ``state``.
+    """
+    spark = due.sparkSession
+    due = due.persist()
+    first = due.agg(F.min(F.unix_micros("clock"))).first()[0]
+    earlier = None
+    if first is not None and (batch_id > 0 or at_end):
+        stored = spark.read.schema(f"{EMITTED_SCHEMA}, batch_id bigint, at_end int").parquet(state)
+        before = F.struct("batch_id", "at_end") < F.struct(F.lit(batch_id).cast("long"), F.lit(int(at_end)))
+        recent = F.col("emitted_us") > first - cfg.cooldown_sec * 1_000_000
+        earlier = stored.where(before & recent).select("station_key", "alert_type", "emitted_us")
+    pending = continue_from(due, earlier, cfg.cooldown_sec)
+    # Only ids, keys and clocks go through the cooldown; the alerts' other columns stay as they are.
+    ids = [*RECORD_ID, "seq"]
+    judged = pending.select(*ids, "clock", "station_key", "alert_type")
+    chosen = cooldown_batch(judged, cfg.cooldown_sec, order_cols=ids, materialize=False).select(*ids)
+    rows = rule_envelope(pending.join(chosen, ids, "left_semi")).persist()
+    name = f"{batch_id}-end" if at_end else batch_id
+    try:
+        write_batch_folder(rows, f"{out}/alerts", name)
+        docs = rows.select(F.lit(None).cast("string").alias("key"), F.col("document").alias("value"))
+        topics.write(docs, TOPIC_RULE_ALERTS, name)
+        write_batch_folder(append_documents(docs.select(F.col("value").alias("document"))), f"{out}/index/{INDEX_RULE_ALERTS}", name)
+        rows.select(alert_log_line(rows).alias("value")).write.mode("overwrite").text(batch_folder(rows, f"{out}/log", name))
+        emitted_times(rows).write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}/at_end={int(at_end)}")
+    finally:
+        rows.unpersist()
+        due.unpersist()
 
 
 def start_rule_alerts(
@@ -205,55 +266,68 @@ def start_rule_alerts(
     topics: TopicSink | None = None,
     available_now: bool = True,
     cfg: RuleConfig = RuleConfig(),
+    max_delay_sec: int | None = 0,
 ) -> list[StreamingQuery]:
     """Rule detector with a per-station cooldown that spans micro-batches and restarts, plus dead letters.
 
-    Two queries share the source: the alert query and a stateless one that
-    dead-letters records whose value is not one JSON object. Per micro-batch
-    the alert query drops candidates that an alert of an earlier batch
-    suppresses, runs the batch cooldown on the rest (parallel even for a
-    station holding most alerts), writes the alerts, the topic, the index and
-    the log lines, then adds the emitted times to those under the checkpoint
-    folder. A retried batch reads the earlier batches' times alone and
-    overwrites its own outputs. Times that can't be read fail the batch.
+    Candidates wait until one that is ``max_delay_sec`` later has arrived and are then judged
+    in time order, so records up to that late change nothing. Later ones are judged by the
+    alerts of their own time. With ``None`` all wait until ``release_rule_alerts``: a backfill
+    over files in any order then gives exactly the alerts of one ordered pass.
+
+    Each micro-batch writes the alerts, the topic, the index and the log lines, and keeps
+    the emitted times under the checkpoint. A retried batch overwrites its own outputs.
     """
     use_utc(spark)
     topics = topics or TopicSink(folder=f"{out}/topics")
-    decoded = event_decode(_records(spark, source), keep_value=True)
+    decoded = event_decode(_records(spark, source), RULE_CARRY, keep_value=True)
     candidates = rule_alert_rows(decoded.filter(F.col("ev").isNotNull()), cfg)
-    state_root = f"{checkpoint}/cooldown-state"
+    waiting = WaitingRows(spark, f"{checkpoint}/waiting")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if batch_id > 0:
-            stored = spark.read.schema(f"{EMITTED_SCHEMA}, batch_id bigint").parquet(state_root)
-            earlier = stored.where(F.col("batch_id") < batch_id).drop("batch_id")
-        # The batch's candidates feed several cooldown phases; keep them for this batch only.
-        pending = continue_from(batch, earlier, cfg.cooldown_sec).persist()
-        emitted = cooldown_batch(pending, cfg.cooldown_sec, materialize=False)
-        rows = rule_envelope(emitted).persist()
-        try:
-            write_batch_folder(rows, f"{out}/alerts", batch_id)
-            docs = rule_alert_documents(rows)
-            topics.write(docs, TOPIC_RULE_ALERTS, batch_id)
-            write_batch_folder(append_documents(docs.select(F.col("value").alias("document"))), f"{out}/index/{INDEX_RULE_ALERTS}", batch_id)
-            rows.select(alert_log_line(rows).alias("value")).write.mode("overwrite").text(batch_folder(rows, f"{out}/log", batch_id))
-            emitted_times(rows).write.mode("overwrite").parquet(f"{state_root}/batch_id={batch_id}")
-        finally:
-            rows.unpersist()
-            pending.unpersist()
+        waiting.add(batch, batch_id)
+        due, progress = waiting.due(batch_id, max_delay_sec)
+        if due is not None:
+            _emit_rule_alerts(due, batch_id, False, out, f"{checkpoint}/emitted", topics, cfg)
+        elif batch_id == 0:
+            spark.createDataFrame([], EMITTED_SCHEMA).write.mode("overwrite").parquet(f"{checkpoint}/emitted/batch_id=0/at_end=0")
+        waiting.keep(progress, batch_id)
 
     alert_query = _triggered(
         candidates.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint}/alerts"), available_now
     ).start()
+    return [alert_query, start_rule_dead_letters(spark, source, f"{out}/dlq", f"{checkpoint}/dlq", available_now)]
+
+
+def release_rule_alerts(
+    spark: SparkSession, out: str, checkpoint: str, topics: TopicSink | None = None, cfg: RuleConfig = RuleConfig()
+) -> None:
+    """Emit the alerts of all candidates that still wait, after a job with this checkpoint has ended."""
+    waiting = WaitingRows(spark, f"{checkpoint}/waiting")
+    rows, progress, last = waiting.rest()
+    _emit_rule_alerts(rows, last, True, out, f"{checkpoint}/emitted", topics or TopicSink(folder=f"{out}/topics"), cfg)
+    waiting.keep(progress, last, at_end=True)
+
+
+def start_rule_dead_letters(
+    spark: SparkSession, source: StreamInput, out: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Write records whose value isn't one JSON object to ``out``, with the text as received."""
+    use_utc(spark)
+    decoded = event_decode(_records(spark, source), RULE_CARRY, keep_value=True)
     dead = decoded.filter(F.col("ev").isNull()).select(
-        "partition", "offset", F.col("value_text").alias("message"), F.lit("json_parse_fail").alias("dlq_reason")
+        "topic", "partition", "offset", "timestamp", F.lit("json_parse_fail").alias("dlq_reason"), F.col("value_text").alias("message")
     )
-    dead_query = _triggered(
-        dead.writeStream.format("parquet").option("path", f"{out}/dlq").option("checkpointLocation", f"{checkpoint}/dlq"),
-        available_now,
-    ).start()
-    return [alert_query, dead_query]
+    writer = dead.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+    return _triggered(writer, available_now).start()
+
+
+def threshold_alert_document(alerts: DataFrame) -> Column:
+    """A threshold alert as one JSON object without its null members; times have three fraction digits."""
+    times = {"event_ts": "@timestamp", "alert_generated_at": "alert_generated_at"}
+    others = [c for c in alerts.columns if c not in (*times, "partition", "offset")]
+    members = [iso_millis_text(F.col(c)).alias(name) for c, name in times.items()]
+    return F.to_json(F.struct(*members, *others), {"ignoreNullFields": "true"})
 
 
 def start_threshold_alerts(
@@ -268,17 +342,15 @@ def start_threshold_alerts(
     """Stateless threshold detector: typed alerts under ``out/alerts`` and the spark-alerts topic."""
     use_utc(spark)
     topics = topics or TopicSink(folder=f"{out}/topics")
-    alerts = threshold_envelope(threshold_classify(telemetry_readings(telemetry_decode(_records(spark, source))), cfg))
+    found = threshold_classify(telemetry_readings(telemetry_decode(_records(spark, source))), cfg)
+    alerts = threshold_envelope(found, F.col("timestamp"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.persist()
+        rows = batch.withColumn("document", threshold_alert_document(batch)).persist()
         try:
             write_batch_folder(rows, f"{out}/alerts", batch_id)
-            topics.write(
-                json_value(rows.drop("partition", "offset"), keep_nulls=False, rename={"event_ts": "@timestamp"}),
-                TOPIC_THRESHOLD_ALERTS,
-                batch_id,
-            )
+            docs = rows.select(F.lit(None).cast("string").alias("key"), F.col("document").alias("value"))
+            topics.write(docs, TOPIC_THRESHOLD_ALERTS, batch_id)
         finally:
             rows.unpersist()
 

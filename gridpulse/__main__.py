@@ -6,11 +6,10 @@ import argparse
 import sys
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from gridpulse.config import TrainConfig
 from gridpulse.operators import model as M
-from gridpulse.session import SESSION_SETTINGS, ensure_parallelism, use_utc
+from gridpulse.plans.archive import fit_archive
+from gridpulse.session import SESSION_SETTINGS, use_utc
 from gridpulse.sinks.topics import TopicSink
 from gridpulse.sources.archive import archive_scan
 from gridpulse.streaming import jobs as J
@@ -50,28 +49,24 @@ def _topics(a) -> TopicSink:
 
 
 def _wait(queries) -> None:
-    for q in queries if isinstance(queries, list) else [queries]:
-        J.run_to_end(q)
+    """Wait for all queries to end. If one fails, the job fails with it."""
+    running = queries if isinstance(queries, list) else [queries]
+    while running:
+        for query in running:
+            query.awaitTermination(5)  # raises the query's failure
+        running = [q for q in running if q.isActive]
 
 
 def train(a) -> int:
-    """Training job: label counts, class guard (status 2), fit, held-out AUC, preview, save."""
+    """Train on an archive and report the held-out measures; status 2 if only one label occurs."""
     spark = _session("train")
-    cfg = TrainConfig()
-    rows = ensure_parallelism(M.split_column(M.training_rows(archive_scan(spark, a.archive), cfg), cfg)).persist()
-    print("Label distribution:")
-    M.label_counts(rows).show(truncate=False)
     try:
-        M.check_classes(rows)
+        trained = fit_archive(archive_scan(spark, a.archive), a.model)
     except M.TrainingRefused as refused:
-        print(f"ERROR: {refused}")
+        print(f"training refused: {refused}", file=sys.stderr)
         return refused.exit_status
-    fitted = M.fit_model(rows.filter(F.col("split") == "train"), cfg)
-    preds = fitted.transform(rows.filter(F.col("split") == "test"))
-    print(f"AUC: {M.area_under_roc(preds):.4f}")
-    preds.select("label", "prediction", "probability").show(20, truncate=False)
-    fitted.write().overwrite().save(a.model)
-    print(f"Model saved to: {a.model}")
+    measures = ", ".join(f"{name} {value:.4g}" if name == "auc" else f"{name} {value}" for name, value in trained.summary.items())
+    print(f"{a.model}: {measures}")
     return 0
 
 
@@ -94,6 +89,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = _session(a.job)
     live = not a.once
     if a.job == "ingest":
+        if a.kafka_input:
+            parser.error("ingest reads payloads from a folder (--input), not from a topic")
         _wait(J.start_ingest(spark, _input(a), a.out, a.checkpoint, _topics(a), available_now=not live))
     elif a.job == "rules":
         _wait(J.start_rule_alerts(spark, _input(a), a.out, a.checkpoint, _topics(a), available_now=not live))

@@ -34,7 +34,7 @@ from gridpulse.config import (
     IngestConfig,
 )
 from gridpulse.functions.numbers import decimal_number, leading_number, strict_number
-from gridpulse.functions.times import pattern_instant
+from gridpulse.functions.times import iso_millis_text, pattern_instant
 from gridpulse.functions.xml import read_reading_document
 
 FETCH_FAIL_LINE = r"(?md)^__CURL_FAIL__"
@@ -107,6 +107,10 @@ def parse_payloads(payloads: DataFrame, cfg: IngestConfig = IngestConfig()) -> D
     )
 
 
+READING_MEMBERS = (
+    "source_ts_raw", "n", "d", "phase_deg", "dt", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
+)
+RAW_MEMBERS = ("z", "f0", "f1", "f2", "f_dyn_code", "f_dyn")
 RECORD_COLUMNS = (
     "payload_id", "kind", "dlq_reason", "station", "d", "phase_deg", "dt", "f_dyn_code",
     "frequency_hz", "deviation_hz", "abs_deviation_mhz", "source_ts_raw", "event_ts",
@@ -134,7 +138,10 @@ def ingest_records(parsed: DataFrame) -> DataFrame:
         "source_ts_raw": F.col("source_ts_raw"),
         "event_ts": F.col("event_ts"),
     }
-    exploded = parsed.select("*", F.explode(kinds).alias("kind"))
+    names = {"f0_hz": "f0", "f1_hz": "f1", "f2_hz": "f2"}
+    texts = parsed.drop("f0", "f1", "f2").withColumnsRenamed(names)
+    members = [*READING_MEMBERS, *RAW_MEMBERS]
+    exploded = texts.select("*", F.explode(kinds).alias("kind"))
     return exploded.select(
         "payload_id",
         "kind",
@@ -147,7 +154,7 @@ def ingest_records(parsed: DataFrame) -> DataFrame:
         # kept for the dead-letter and raw outputs: the text as received and as repaired
         F.col("message"),
         F.col("repaired").alias("original"),
-        F.col("received_ts"),
+        F.when(F.col("outcome").isin(OUTCOME_OK, DLQ_MISSING_FREQUENCY), F.struct("event_ts", *members)).alias("reading"),
     )
 
 
@@ -181,40 +188,40 @@ def collector_records(payloads: DataFrame) -> DataFrame:
     )
 
 
-def telemetry_json() -> Column:
-    """A telemetry record as the ingest job publishes it: one JSON object, nulls left out."""
+def record_document() -> Column:
+    """A record as ingest publishes it: one JSON object, nulls left out.
+
+    Telemetry holds the reading. Raw records, and dead letters whose text could be parsed,
+    add everything that was read from the text, and the repaired text itself. A failed
+    fetch holds the text as received.
+    """
+    kind, reason = F.col("kind"), F.col("dlq_reason")
+    is_telemetry, fetched = kind == "telemetry", ~F.coalesce(reason == DLQ_FETCH_FAIL, F.lit(False))
+    tags = {
+        DLQ_FETCH_FAIL: ["fetch_fail"],
+        DLQ_XML_PARSE_FAIL: ["_xmlparsefailure", "parse_fail"],
+        DLQ_MISSING_FREQUENCY: ["missing_frequency"],
+    }
+    text = F.when(~is_telemetry & fetched, F.col("original"))
+    read = F.col("reading")
     doc = F.struct(
-        F.date_format("event_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
+        iso_millis_text(F.coalesce(read.event_ts, F.col("ingest_ts"))).alias("@timestamp"),
         F.lit("1").alias("@version"),
-        F.date_format("ingest_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("ingest_ts"),
-        "source_ts_raw",
-        F.lit("telemetry").alias("stream"),
+        iso_millis_text(F.col("ingest_ts")).alias("ingest_ts"),
         "event_type", "grid", "source",
-        F.col("station").alias("n"),
-        "d", "phase_deg", "dt", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
-    )
-    return F.to_json(doc, {"ignoreNullFields": "true"})
-
-
-def event_json() -> Column:
-    """A raw or dead-letter record as a document: the event fields, its tags and the repaired text."""
-    tags = F.when(F.col("dlq_reason") == DLQ_XML_PARSE_FAIL, F.array(F.lit("parse_fail"))).when(
-        F.col("dlq_reason").isNotNull(), F.array(F.col("dlq_reason"))
-    )
-    doc = F.struct(
-        F.date_format(F.coalesce("event_ts", "ingest_ts"), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("@timestamp"),
-        F.date_format("ingest_ts", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("ingest_ts"),
-        "event_type", "grid", "source", "message",
-        F.struct(F.col("original").alias("original")).alias("event"),
-        tags.alias("tags"),
-        "dlq_reason", "source_ts_raw", F.col("station").alias("n"), "d", "phase_deg", "dt",
-        "f_dyn_code", "frequency_hz", "deviation_hz", "abs_deviation_mhz",
+        F.when(is_telemetry, F.lit("telemetry")).alias("stream"),
+        *[read[c].alias(c) for c in READING_MEMBERS],
+        *[F.when(~is_telemetry, read[c]).alias(c) for c in RAW_MEMBERS],
+        F.when(fetched, text).otherwise(F.col("message")).alias("message"),
+        F.when(text.isNotNull(), F.struct(text.alias("original"))).alias("event"),
+        reason.alias("dlq_reason"),
+        F.coalesce(*[F.when(reason == r, F.array(*map(F.lit, t))) for r, t in tags.items()]).alias("tags"),
     )
     return F.to_json(doc, {"ignoreNullFields": "true"})
 
 
 def routed_documents(records: DataFrame) -> DataFrame:
-    """Every record's published document with its topic and index, in one projection.
+    """Every record with what is published (``key, value``) and the ``topic`` and ``index`` that it goes to.
 
     ``telemetry`` records go to the telemetry topic, ``raw`` to the raw topic
     and ``dlq`` to the dead-letter topic; each also goes to the index of the
@@ -227,5 +234,6 @@ def routed_documents(records: DataFrame) -> DataFrame:
     index = (
         F.when(kind == "telemetry", F.lit(INDEX_TELEMETRY)).when(kind == "raw", F.lit(INDEX_RAW)).otherwise(F.lit(INDEX_DLQ))
     )
-    value = F.when(kind == "telemetry", telemetry_json()).otherwise(event_json())
-    return records.select(topic.alias("topic"), index.alias("index"), F.lit(None).cast("string").alias("key"), value.alias("value"))
+    key = F.lit(None).cast("string").alias("key")
+    published = records.select("*", topic.alias("topic"), index.alias("index"), key, record_document().alias("value"))
+    return published.drop("reading")

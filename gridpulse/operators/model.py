@@ -13,7 +13,7 @@ the forest needs at least one bin per station; ``maxBins`` is raised to fit.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -143,25 +143,19 @@ def feature_vectors(rows: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def build_pipeline(n_stations: int, cfg: TrainConfig = TrainConfig()) -> Pipeline:
-    """Station indexer, feature assembler and random forest as one pipeline."""
-    indexer = StringIndexer(inputCol="station", outputCol="station_idx", handleInvalid="keep")
+def fit_model(train: DataFrame, cfg: TrainConfig = TrainConfig()) -> PipelineModel:
+    """Station indexer, feature assembler and random forest, fitted on training rows as one pipeline.
+
+    The forest reads the station's index as a plain number. As a category it would need a
+    bin for every station, in the statistics of every node.
+    """
+    indexer = StringIndexer(inputCol="station", outputCol="station_idx", handleInvalid="keep").fit(train)
     assembler = VectorAssembler(inputCols=list(FEATURE_COLUMNS), outputCol="features")
     forest = RandomForestClassifier(
-        labelCol="label",
-        featuresCol="features",
-        numTrees=cfg.num_trees,
-        seed=cfg.seed,
-        maxBins=max(32, n_stations + 1),
-        maxMemoryInMB=cfg.max_memory_mb,
+        labelCol="label", featuresCol="features", numTrees=cfg.num_trees, seed=cfg.seed, maxMemoryInMB=cfg.max_memory_mb
     )
-    return Pipeline(stages=[indexer, assembler, forest])
-
-
-def fit_model(train: DataFrame, cfg: TrainConfig = TrainConfig()) -> PipelineModel:
-    """Fit the pipeline on training rows, sizing the forest's bins to the stations."""
-    n_stations = train.agg(F.count_distinct("station")).first()[0]
-    return build_pipeline(int(n_stations), cfg).fit(train)
+    plain = indexer.transform(train).withMetadata("station_idx", {})
+    return PipelineModel([indexer, assembler, forest.fit(assembler.transform(plain))])
 
 
 def area_under_roc(scored: DataFrame, score_col: str = "rawPrediction", label_col: str = "label", exact: bool = False) -> float:

@@ -131,39 +131,37 @@ class TrainedModel:
         self.summary = summary
 
 
-_trained: dict[tuple[str, str], TrainedModel] = {}
+_trained: dict[tuple, TrainedModel] = {}
 
 
-def train(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig()) -> TrainedModel:
-    """Fit once per session and archive: label, guard, split, fit, evaluate, save.
+def fit_archive(rows: DataFrame, path: str, cfg: TrainConfig = TrainConfig()) -> TrainedModel:
+    """Label, check, split, fit and evaluate the archive ``rows``, and save the model to ``path``.
 
-    The labelled, split rows are persisted, since they feed the counts, the
-    fit and the evaluation; the model is saved (overwriting) under the shared
-    folder and loaded back for use, as a scorer would load it.
+    The labelled, split rows are persisted, since they feed the counts, the fit and the
+    evaluation. Raises ``TrainingRefused`` if only one label occurs.
     """
-    key = (spark.sparkContext.applicationId, folder)
-    if key in _trained:
-        return _trained[key]
-    rows = ensure_parallelism(M.split_column(training(spark, folder, cfg), cfg)).persist()
-    M.check_classes(rows)
-    counts = {r["label"]: r["n"] for r in M.label_counts(rows).collect()}
-    train_rows = rows.filter(F.col("split") == "train")
-    test_rows = rows.filter(F.col("split") == "test")
-    fitted = M.fit_model(train_rows, cfg)
-    scored = fitted.transform(test_rows)
-    auc = M.area_under_roc(scored)
-    path = new_work_folder(spark, "model")
-    fitted.write().overwrite().save(path)
+    split = ensure_parallelism(M.split_column(M.training_rows(rows, cfg), cfg)).persist()
+    M.check_classes(split)
+    counts = {r["label"]: r["n"] for r in M.label_counts(split).collect()}
+    fitted = M.fit_model(split.filter(F.col("split") == "train"), cfg)
+    held_out = split.filter(F.col("split") == "test")
     summary = {
         "n_rows": int(sum(counts.values())),
         "n_label0": int(counts.get(0.0, 0)),
         "n_label1": int(counts.get(1.0, 0)),
-        "n_test": int(test_rows.count()),
-        "auc": auc,
+        "n_test": int(held_out.count()),
+        "auc": M.area_under_roc(fitted.transform(held_out)),
     }
-    trained = TrainedModel(PipelineModel.load(path), path, rows, summary)
-    _trained[key] = trained
-    return trained
+    fitted.write().overwrite().save(path)
+    return TrainedModel(fitted, path, split, summary)
+
+
+def train(spark: SparkSession, folder: str, cfg: TrainConfig = TrainConfig()) -> TrainedModel:
+    """The model of the archive in ``folder``, fitted once per session and configuration."""
+    key = (spark.sparkContext.applicationId, folder, cfg)
+    if key not in _trained:
+        _trained[key] = fit_archive(archive(spark, folder), new_work_folder(spark, "model"), cfg)
+    return _trained[key]
 
 
 def train_anomaly_model(spark: SparkSession, folder: str) -> DataFrame:

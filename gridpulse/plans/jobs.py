@@ -59,11 +59,21 @@ def payload_read(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(PAYLOAD_SCHEMA).parquet(f"{work}/out")
 
 
-def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the ingest job; every record it wrote (telemetry, raw, dead letters)."""
+def ingest_output(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest job; all records it wrote, with their documents."""
     work = new_work_folder(spark, "ingest")
     J.run_to_end(J.start_ingest(spark, table_input(folder, "payloads"), f"{work}/out", f"{work}/chk"))
-    return read_batches(spark, f"{work}/out/records").select(*RECORD_COLUMNS)
+    return read_batches(spark, f"{work}/out/records")
+
+
+def ingest_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest job; every record it wrote (telemetry, raw, dead letters)."""
+    return ingest_output(spark, folder).select(*RECORD_COLUMNS)
+
+
+def ingest_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON document of every record that ingest publishes, with its topic."""
+    return ingest_output(spark, folder).select("payload_id", "kind", "topic", "value")
 
 
 def run_rule_alerts(spark: SparkSession, source: J.StreamInput, out: str, checkpoint: str) -> None:

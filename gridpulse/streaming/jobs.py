@@ -136,14 +136,12 @@ def start_ingest(
     payloads = payload_stream(spark, source.folder, source.file_glob, source.max_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        records = ingest_records(parse_payloads(ensure_parallelism(batch), cfg)).persist()
+        records = routed_documents(ingest_records(parse_payloads(ensure_parallelism(batch), cfg))).persist()
         try:
             write_batch_folder(records, f"{out}/records", batch_id)
-            docs = routed_documents(records).persist()
-            topics.write_routed(docs.select("topic", "key", "value"), batch_id)
-            indexed = append_documents(docs.select("index", F.col("value").alias("document")), extra=("index",))
+            topics.write_routed(records.select("topic", "key", "value"), batch_id)
+            indexed = append_documents(records.select("index", F.col("value").alias("document")), extra=("index",))
             indexed.write.mode("overwrite").partitionBy("index").parquet(batch_folder(indexed, f"{out}/index", batch_id))
-            docs.unpersist()
         finally:
             records.unpersist()
 

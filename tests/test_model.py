@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from gridpulse.config import TrainConfig
 from gridpulse.operators import model as M
 from gridpulse.plans import archive, feed
 
@@ -114,3 +115,14 @@ def test_row_json_encode_round_trips(spark, data_dir):
     original = archive.archive(spark, folder).select(*ARCHIVE_COLUMNS)
     assert decoded.count() == original.count()
     assert decoded.exceptAll(original).count() == 0
+
+
+def test_a_thousand_stations_need_no_more_bins(spark):
+    rows = spark.range(4000).selectExpr(
+        "concat('S', id % 1000) AS station", "50 + (id % 7) / 100D AS frequency_hz", "(id % 7) / 100D AS deviation_hz",
+        "1D AS phase_deg", "0D AS dt", "(id % 7) / 100D AS dev_abs_hz", "0D AS dt_abs", "CAST(id % 24 AS int) AS hour",
+        "CAST(id % 7 > 3 AS double) AS label",
+    )
+    model = M.fit_model(rows, TrainConfig(num_trees=5))
+    assert model.stages[-1].getMaxBins() == 32
+    assert M.area_under_roc(model.transform(rows)) > 0.99

@@ -32,6 +32,7 @@ def _stream_args(p: argparse.ArgumentParser) -> None:
     p.add_argument("--checkpoint", required=True)
     p.add_argument("--kafka", default=None, help="bootstrap servers; topic outputs go to Kafka")
     p.add_argument("--max-per-trigger", type=int, default=None, help="files or offsets per micro-batch")
+    p.add_argument("--max-delay", type=int, default=0, help="rules: seconds that a record may be late and still be judged in order")
     p.add_argument("--once", action="store_true", help="process what has landed, then stop")
 
 
@@ -93,7 +94,10 @@ def main(argv: list[str] | None = None) -> int:
             parser.error("ingest reads payloads from a folder (--input), not from a topic")
         _wait(J.start_ingest(spark, _input(a), a.out, a.checkpoint, _topics(a), available_now=not live))
     elif a.job == "rules":
-        _wait(J.start_rule_alerts(spark, _input(a), a.out, a.checkpoint, _topics(a), available_now=not live))
+        delay = a.max_delay if live else None
+        _wait(J.start_rule_alerts(spark, _input(a), a.out, a.checkpoint, _topics(a), not live, max_delay_sec=delay))
+        if not live:
+            J.release_rule_alerts(spark, a.out, a.checkpoint, _topics(a))
     elif a.job == "thresholds":
         _wait(J.start_threshold_alerts(spark, _input(a), a.out, a.checkpoint, _topics(a), available_now=not live))
     elif a.job == "archive":

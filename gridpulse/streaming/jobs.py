@@ -300,9 +300,15 @@ def start_rule_alerts(
 def release_rule_alerts(
     spark: SparkSession, out: str, checkpoint: str, topics: TopicSink | None = None, cfg: RuleConfig = RuleConfig()
 ) -> None:
-    """Emit the alerts of all candidates that still wait, after a job with this checkpoint has ended."""
+    """Emit the alerts of all candidates that still wait, after a job with this checkpoint has ended.
+
+    Does nothing if no batch has run since the last release.
+    """
     waiting = WaitingRows(spark, f"{checkpoint}/waiting")
-    rows, progress, last = waiting.rest()
+    held = waiting.rest()
+    if held is None:
+        return
+    rows, progress, last = held
     _emit_rule_alerts(rows, last, True, out, f"{checkpoint}/emitted", topics or TopicSink(folder=f"{out}/topics"), cfg)
     waiting.keep(progress, last, at_end=True)
 

@@ -29,6 +29,8 @@ def test_files_in_any_order_give_the_alerts_of_one_pass(spark, unordered, data_d
     alerts = jobs.read_batches(spark, f"{tmp_path}/out/alerts")
     found = sorted(map(tuple, alerts.select(KEYS).collect()))
     assert found == sorted(map(tuple, feed.alert_cooldown(spark, f"{data_dir}/sf0.001").select(KEYS).collect()))
+    J.release_rule_alerts(spark, f"{tmp_path}/out", f"{tmp_path}/chk")  # nothing new: nothing changes
+    assert jobs.read_batches(spark, f"{tmp_path}/out/alerts").count() == len(found)
     # The topic and the index hold the same documents.
     topic = spark.read.parquet(f"{tmp_path}/out/topics/frequency.alerts").select("value")
     index = spark.read.parquet(f"{tmp_path}/out/index/frequency-alerts").select("document")
@@ -36,6 +38,16 @@ def test_files_in_any_order_give_the_alerts_of_one_pass(spark, unordered, data_d
     assert documents == sorted(r.value for r in topic.collect()) == sorted(r.document for r in index.collect())
 
 
+def test_records_within_the_delay_are_judged_in_order(spark, unordered, data_dir, tmp_path):
+    month = 40 * 86_400
+    for query in J.start_rule_alerts(spark, unordered, f"{tmp_path}/out", f"{tmp_path}/chk", max_delay_sec=month):
+        J.run_to_end(query)
+    assert jobs.read_batches(spark, f"{tmp_path}/out/alerts").count() == 0
+    J.release_rule_alerts(spark, f"{tmp_path}/out", f"{tmp_path}/chk")
+    alerts = jobs.read_batches(spark, f"{tmp_path}/out/alerts").select(KEYS)
+    assert sorted(map(tuple, alerts.collect())) == sorted(map(tuple, feed.alert_cooldown(spark, f"{data_dir}/sf0.001").select(KEYS).collect()))
+
+
 MADE_UP = [  # telemetry made up for the test: second, value
     (0, '{"@timestamp": 5.0, "n": 7.0, "grid": null, "frequency_hz": 50.3, "deviation_hz": 0.01}'),
     (1, '{"@timestamp": [], "station": "S", "source": ["a"], "frequency_hz": {"b": 1, "a": 2.50}}'),

@@ -5,9 +5,10 @@ class, so copies cost one row each. Classes that share a band key are candidates
 bucket all members are first compared with its most central one, the member whose other
 buckets are fullest: in a group of copies that is the text they derive from. What stays
 in different components but shares a bucket is then compared pair by pair in small buckets.
-In crowded ones, which a common passage can fill with texts that differ, candidates must
-share one of their rarest items; similar sets always do. Every link is confirmed on the
-full sets.
+In crowded ones each set is reduced to its differences from the central one. Two similar
+sets of which one is far from the centre must have many of these in common, so candidates
+are the sets that share some of their rarest differences. Copies with changes of their own
+don't, however many there are. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -68,8 +69,12 @@ def similar_groups(
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
     small = apart(placed.where(F.col("fill") <= SMALL_BUCKET), "band")
-    crowded = placed.where(F.col("fill") > SMALL_BUCKET).select("id", "n", "part").distinct()
-    near = small.unionByName(apart(rarest_items(as_items(crowded.join(sets, "id")), percent), "item")).where(fits)
+    centres = hub.select("band", (-F.col("hub.col2")).alias("hub"), F.col("hub.n").alias("n_hub"))
+    crowded = placed.where(F.col("fill") > SMALL_BUCKET).join(centres, "band").where("id <> hub").drop("band", "fill")
+    crowded = written(crowded.distinct(), "crowded-buckets")
+    known = crowded.select("id").union(crowded.select("hub")).distinct()
+    items = written(as_items(sets.join(known, "id", "left_semi")), "crowded-sets")
+    near = small.unionByName(alike_differences(crowded, items, percent)).where(fits)
     tried = starred.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent, compare)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "rep")
@@ -91,13 +96,41 @@ def apart(members: DataFrame, key: str) -> DataFrame:
     return a.join(b, key).where("p_a <> p_b and a > b").select("a", "b", "n_a", "n_b")
 
 
-def rarest_items(members: DataFrame, percent: int) -> DataFrame:
-    """The rarest items of each set, as many as a similar set can't all lack."""
-    items = members.select("id", "n", "part", F.size("held").alias("size"), F.explode("held").alias("item"))
-    counts = items.groupBy("item").agg(F.count("*").alias("times"))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("times", "item"))
-    ranked = items.join(counts, "item").withColumn("place", place)
-    return ranked.where(F.col("place") <= F.col("size") - F.ceil(F.col("size") * percent / 100) + 1).where("times > 1")
+def alike_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` of different components that can be similar, by their differences from a centre.
+
+    ``members`` holds ``id, n, part, hub, n_hub``. Let a set differ from its centre in d
+    items. Two sets are similar if they differ in at most t = (100 - percent) / (100 + percent)
+    times their sizes, so they share at least (d_a + d_b - t * (n_a + n_b)) / 2 differences.
+    Sets of different components aren't both similar to the centre, which makes this more
+    than 0. Sets that share k of d items also share one of their d - k + 1 rarest.
+    """
+    near, far = 100 + percent, 100 - percent
+    own, centre = F.array_except("held", "hub_held"), F.array_except("hub_held", "held")
+    pairs = members.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("held").alias("hub_held")), "hub")
+    differ = pairs.select("hub", "n_hub", "id", "n", "part", F.concat(own, centre).alias("items"))
+    differ = differ.withColumn("d", F.size("items").cast("long"))
+    differ = differ.withColumn("is_far", F.expr(f"{near} * d > {far} * (n + n_hub)"))
+    # The fewest differences that a set shares with any similar one of another component.
+    least = F.expr(
+        f"if(is_far, ({near} * d - {far} * (n + n_hub) + {2 * near - 1}) div {2 * near},"
+        f" ({near} * d - {far} * (n - n_hub)) div {2 * near} + 1)"
+    )
+    rows = differ.select("hub", "id", "n", "part", "d", "is_far", least.alias("least"), F.explode("items").alias("item"))
+    counts = rows.groupBy("hub", "item").agg(
+        F.count("*").alias("times"), (F.min("part") < F.max("part")).alias("is_shared")
+    )
+    place = F.row_number().over(Window.partitionBy("hub", "id").orderBy("times", "item"))
+    ranked = rows.join(counts, ["hub", "item"]).withColumn("place", place)
+    rare = written(ranked.where("is_shared and place <= d - least + 1").drop("times", "least", "is_shared"), "rare-differences")
+
+    a, b = (rare.select("hub", "item", *(F.col(c).alias(f"{c}_{x}") for c in rare.columns if c not in ("hub", "item"))) for x in ("a", "b"))
+    # What follows the first difference in common bounds how many there are.
+    enough = (
+        f"{2 * near} * (1 + least(d_a - place_a, d_b - place_b)) >= {near} * (d_a + d_b) - {far} * (n_a + n_b)"
+    )
+    found = a.join(b, ["hub", "item"]).where("is_far_a and part_a <> part_b and (id_a > id_b or not is_far_b)").where(enough)
+    return found.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct()
 
 
 def confirmed(

@@ -14,6 +14,7 @@ expat parser; everything before and after it stays in Spark expressions.
 
 from __future__ import annotations
 
+import re
 import xml.etree.ElementTree as ET
 from xml.parsers import expat
 
@@ -32,6 +33,8 @@ READING_SCHEMA = StructType(
 )
 
 _XML_SPACE = " \t\r\n"
+_DECLARATION = re.compile(r"<\?xml[ \t\r\n].*?\?>", re.DOTALL)
+_UNBOUND_PREFIX = expat.errors.codes[expat.errors.XML_ERROR_UNBOUND_PREFIX]
 
 
 def _only_root_at_top(body: str) -> bool:
@@ -69,6 +72,22 @@ def _only_root_at_top(body: str) -> bool:
     return ok
 
 
+def _parse(body: str) -> ET.Element:
+    """The root element. A prefix without a namespace declaration is part of the name."""
+    try:
+        return ET.fromstring(body)
+    except ET.ParseError as error:
+        if error.code != _UNBOUND_PREFIX:
+            raise
+    builder = ET.TreeBuilder()
+    parser = expat.ParserCreate()
+    parser.StartElementHandler = builder.start
+    parser.EndElementHandler = builder.end
+    parser.CharacterDataHandler = builder.data
+    parser.Parse(body, True)
+    return builder.close()
+
+
 def _read_one(text):
     if text is None:
         return (False, None) + (None,) * len(READING_TAGS)
@@ -76,10 +95,11 @@ def _read_one(text):
     if not body:
         return (False, None) + (None,) * len(READING_TAGS)
     try:
-        root = ET.fromstring(body)
-    except ET.ParseError:
+        root = _parse(body)
+    except (ET.ParseError, expat.ExpatError):
         return (False, None) + (None,) * len(READING_TAGS)
-    after_declaration = body[body.index("?>") + 2:] if body.startswith("<?xml") else body
+    declaration = _DECLARATION.match(body)
+    after_declaration = body[declaration.end():] if declaration else body
     if ("<!" in after_declaration or "<?" in after_declaration) and not _only_root_at_top(body):
         return (False, None) + (None,) * len(READING_TAGS)
     values = []

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.config import ARCHIVE_COLUMNS, RuleConfig, ScoreConfig, ThresholdConfig, TrainConfig
+from gridpulse.operators import grid
 from gridpulse.operators import model as M
+from gridpulse.operators.disturbances import witnesses
 from gridpulse.operators.telemetry import json_value
-from gridpulse.plans.feed import readings
+from gridpulse.plans.feed import frequency_disturbances, readings
 from gridpulse.session import ensure_parallelism, new_work_folder, use_utc
 from gridpulse.sinks.archive import compact_archive, write_archive_batch
 from gridpulse.sources.archive import archive_scan
@@ -25,6 +27,11 @@ def archive(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ARCHIVE)
 
 
+def distinct_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The archive without the copies that replays left: rows equal in all columns count once."""
+    return archive(spark, folder).select(*ARCHIVE_COLUMNS).distinct()
+
+
 def archive_scan_query(spark: SparkSession, folder: str) -> DataFrame:
     """Write the archive table as date-partitioned folders, then read the folders back."""
     target = new_work_folder(spark, "archive")
@@ -269,3 +276,19 @@ def grid_frequency_minutes(spark: SparkSession, folder: str, cfg: RuleConfig = R
             F.max(f).alias("max_hz"),
         )
     )
+
+
+def station_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Which meters measure too high or too low: each station beside the median of all in the same minutes."""
+    return grid.station_calibration(distinct_archive(spark, folder))
+
+
+def grid_time_error(spark: SparkSession, folder: str) -> DataFrame:
+    """How far clocks driven by the mains run fast or slow, per UTC day and in total."""
+    return grid.grid_time_error(distinct_archive(spark, folder))
+
+
+def disturbance_witnesses(spark: SparkSession, folder: str) -> DataFrame:
+    """What all other stations measured during each disturbance: a grid event, or one faulty meter."""
+    found = frequency_disturbances(spark, folder).select("station", "start_ts", "end_ts")
+    return witnesses(found, distinct_archive(spark, folder))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridpulse.config import ARCHIVE_COLUMNS
+from gridpulse.sources.archive import archive_scan
 
 ROWS_PER_FILE = 4_000_000
 
@@ -36,6 +37,22 @@ def archive_stream_writer(rows: DataFrame, path: str, checkpoint: str) -> DataSt
     )
 
 
+def backfill_archive(readings: DataFrame, path: str, added_path: str) -> DataFrame:
+    """Append the ``readings`` that the archive under ``path`` lacks, each distinct one once; returns them.
+
+    A reading is archived if a row equals it in all archive columns (null equals null, NaN
+    equals NaN), so the job needn't know where a gap is, and running it again adds nothing.
+    The added rows are first written to the new folder ``added_path``: what is appended
+    doesn't change if a lost executor makes Spark compute something again.
+    """
+    spark = readings.sparkSession
+    archived = archive_scan(spark, path).select(*ARCHIVE_COLUMNS)
+    write_archive_batch(readings.select(*ARCHIVE_COLUMNS).subtract(archived), added_path, mode="error")
+    added = archive_scan(spark, added_path).select(*ARCHIVE_COLUMNS)
+    write_archive_batch(added, path)
+    return added
+
+
 def compact_archive(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the archive ``rows`` anew under ``path``: each distinct row once, in few files per date.
 

@@ -5,7 +5,8 @@ histogram, and column generation solves the linear program over patterns (which
 share a sequence): the duals price the lengths, a knapsack by dynamic programming finds
 the pattern that improves most, and so on to the optimum. Rounded down, the patterns
 take nearly all rests; the few left are packed largest first. Each rest then finds its
-place from its rank among those of its length.
+place from its rank among those of its length. Short rests of equal length share places
+that they fill to the last token, so that texts of a few tokens leave no padding.
 
 The program sees the histogram alone, whose size doesn't depend on the data. Null and
 empty texts are one end token. Ties in length are ranked by a hash and the id.
@@ -25,8 +26,8 @@ from gridpulse.llm.text import blocks, positions
 from gridpulse.llm.tokens import encoder, with_ends
 
 SEQUENCE = 2048
-GRAIN = 16  # rests count as the next multiple of this many tokens
-RANK_PARTS = 64
+GRAIN = 16  # the plan counts in this many tokens
+RANK_PARTS, FULL_PARTS = 64, 4096  # pieces of one length are ranked in parts; most are full sequences
 
 
 def cut_documents(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
@@ -152,20 +153,41 @@ def plan_sequences(demand: np.ndarray) -> list[tuple[dict[int, int], int]]:
     return plan
 
 
+def place_rests(counts: np.ndarray, size: int, grain: int) -> tuple[np.ndarray, list[tuple]]:
+    """How many places of each number of grains are needed, and which rests go to which.
+
+    ``counts[k]`` rests have the length k. ``grain`` short rests of one length k fill k grains
+    to the last token, so they share a place. A row ``length, from, to, share, grains, first``
+    says that the rests with these ranks go, ``share`` to a place, to places from ``first`` on.
+    """
+    demand, rows = np.zeros(size // grain, np.int64), []
+    for length in map(int, np.flatnonzero(counts)):
+        n = int(counts[length])
+        together = n - n % grain if length <= size // grain else 0
+        for start, end, share, grains in ((0, together, grain, length), (together, n, 1, -(-length // grain))):
+            if end > start:
+                rows.append((length, start, end, share, grains, int(demand[grains - 1])))
+                demand[grains - 1] += (end - start) // share
+    return demand, rows
+
+
 def pack(pieces: DataFrame, size: int = SEQUENCE, grain: int = GRAIN) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have ``doc_id, start, length``."""
     spark = pieces.sparkSession
-    grains = F.ceil(F.col("length") / grain).cast("int")
-    part = F.pmod(F.xxhash64("doc_id", "start"), F.lit(RANK_PARTS)).cast("int")
-    sized = pieces.withColumn("_grains", grains).withColumn("_part", part)
-
-    counts = sized.groupBy("_grains", "_part").agg(F.count("*").alias("n")).toPandas()
-    counts = counts.sort_values(["_grains", "_part"])
-    demand = np.bincount(counts["_grains"] - 1, weights=counts["n"], minlength=size // grain)
-    counts["before"] = counts.groupby("_grains")["n"].cumsum() - counts["n"]
+    # Rests too long to share a place count as the next multiple of ``grain``.
+    kind = F.when(F.col("length") <= size // grain, F.col("length")).otherwise(F.ceil(F.col("length") / grain) * grain)
+    n_parts = F.when(F.col("length") == size, FULL_PARTS).otherwise(RANK_PARTS)
+    part = F.pmod(F.xxhash64("doc_id", "start"), n_parts).cast("int")
+    sized = pieces.withColumn("_kind", kind.cast("int")).withColumn("_part", part)
+
+    counts = sized.groupBy("_kind", "_part").agg(F.count("*").alias("n")).toPandas()
+    counts = counts.sort_values(["_kind", "_part"])
+    counts["before"] = counts.groupby("_kind")["n"].cumsum() - counts["n"]
     ranks = spark.createDataFrame(
-        [tuple(map(int, r)) for r in counts[["_grains", "_part", "before"]].to_numpy()], "_grains int, _part int, _before long"
+        [tuple(map(int, r)) for r in counts[["_kind", "_part", "before"]].to_numpy()], "_kind int, _part int, _before long"
     )
+    demand, placed = place_rests(np.bincount(counts["_kind"], weights=counts["n"], minlength=1), size, grain)
+    places = spark.createDataFrame(placed, "_kind int, _low long, _high long, _share long, _grains int, _place long")
     rows, first = [], 0
     filled = np.zeros(len(demand), np.int64)
     for pattern, times in plan_sequences(demand):
@@ -175,11 +197,13 @@ def pack(pieces: DataFrame, size: int = SEQUENCE, grain: int = GRAIN) -> DataFra
         first += times
     plan = spark.createDataFrame(rows, "_grains int, _from long, _to long, _each long, _first long")
 
-    within = F.row_number().over(Window.partitionBy("_grains", "_part").orderBy("doc_id", "start")) - 1
-    ranked = sized.withColumn("_within", within).join(F.broadcast(ranks), ["_grains", "_part"])
+    within = F.row_number().over(Window.partitionBy("_kind", "_part").orderBy("doc_id", "start")) - 1
+    ranked = sized.withColumn("_within", within).join(F.broadcast(ranks), ["_kind", "_part"])
     ranked = ranked.withColumn("_rank", F.col("_before") + F.col("_within"))
-    placed = ranked.join(F.broadcast(plan), "_grains").where("_rank >= _from and _rank < _to")
-    placed = placed.withColumn("sequence_id", F.expr("_first + (_rank - _from) div _each"))
-    before = Window.partitionBy("sequence_id").orderBy(F.desc("_grains"), "_rank").rowsBetween(Window.unboundedPreceding, -1)
-    offset = F.coalesce(F.sum("length").over(before), F.lit(0))
-    return placed.withColumn("offset", offset).select(*pieces.columns, "sequence_id", "offset")
+    put = ranked.join(F.broadcast(places), "_kind").where("_rank >= _low and _rank < _high")
+    put = put.withColumn("_place", F.expr("_place + (_rank - _low) div _share"))
+    put = put.join(F.broadcast(plan), "_grains").where("_place >= _from and _place < _to")
+    put = put.withColumn("sequence_id", F.expr("_first + (_place - _from) div _each"))
+    in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("_grains"), "_place", "_kind", "_rank")
+    offset = F.coalesce(F.sum("length").over(in_sequence.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return put.withColumn("offset", offset).select(*pieces.columns, "sequence_id", "offset")

@@ -9,6 +9,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gridpulse.llm import (
@@ -221,6 +222,15 @@ def test_pack_holds_each_token_once(docs, texts):
         assert sorted(held) == [sum(held[o] for o in held if o < x) for x in sorted(held)] and sum(held.values()) <= 2048
 
 
+def test_short_rests_fill_their_sequences(spark):
+    lengths = spark.range(20_000).selectExpr("id as doc_id", "0L as start", "explode(array(1L, 2L, 17L, 2048L)) as length")
+    for length, at_most in ((1, 10), (2, 20), (17, 180), (2048, 20_000)):
+        packed = packing.pack(lengths.where(f"length = {length}"))
+        held = packed.groupBy("sequence_id").agg(F.sum("length").alias("n"), F.max(F.col("offset") + F.col("length")).alias("end"))
+        filled = held.agg(F.count("*"), F.max("n"), F.sum("n"), F.count_if(F.col("n") != F.col("end"))).first()
+        assert filled[0] <= at_most and filled[1] <= 2048 and tuple(filled[2:]) == (20_000 * length, 0)
+
+
 def test_training_order_round_trip(docs, texts, tmp_path):
     folder = f"file://{tmp_path}/shards"
     index = training_order.write_training_order(docs, folder, read_tokenizer(), key=7, size=64, per_shard=50)

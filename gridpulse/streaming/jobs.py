@@ -51,7 +51,15 @@ from gridpulse.operators.telemetry import archive_rows, json_value, telemetry_de
 from gridpulse.operators.threshold import threshold_classify, threshold_envelope
 from gridpulse.session import ensure_parallelism, use_stream_state, use_utc
 from gridpulse.sinks.archive import archive_stream_writer
-from gridpulse.sinks.index import append_documents, ensure_index, indexable_records, unindexable_records, write_index_batch
+from gridpulse.sinks.index import (
+    DocumentWriter,
+    append_documents,
+    ensure_index,
+    indexable_records,
+    unindexable_records,
+    write_bulk,
+    write_index_batch,
+)
 from gridpulse.sinks.topics import TopicSink, batch_folder, write_batch_folder
 from gridpulse.sources.payloads import payload_stream
 from gridpulse.sources.topics import RECORD_ID, distinct_records_stream, kafka_stream, record_stream
@@ -422,6 +430,8 @@ def start_index_upsert(
     dead_letters: str,
     checkpoint: str,
     available_now: bool = True,
+    writer: DocumentWriter | None = None,
+    topic: str | None = None,
 ) -> StreamingQuery:
     """Index model-alert records under ``{topic}-{partition}-{offset}``, so replays overwrite.
 
@@ -429,18 +439,28 @@ def start_index_upsert(
     micro-batch writes its documents by id; records whose value is not one
     JSON object go to ``dead_letters`` with reason ``json_parse_fail``. A failed
     write fails the batch, which is retried from the checkpoint.
+
+    With a ``writer`` the documents go to the live index named ``index_path`` instead. It
+    must raise when a write fails; documents stored before that are written again under
+    the same id. ``topic`` picks the records of one topic where the input holds several.
     """
     use_utc(spark)
-    ensure_index(spark, f"{index_path}/query=none/batch_id=-1")
+    if writer is None:
+        ensure_index(spark, f"{index_path}/query=none/batch_id=-1")
     records = _records(spark, source)
+    if topic is not None:
+        records = records.filter(F.col("topic") == topic)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.persist()
         try:
-            write_index_batch(indexable_records(rows), index_path, batch_id)
+            if writer is None:
+                write_index_batch(indexable_records(rows), index_path, batch_id)
+            else:
+                write_bulk(indexable_records(rows), index_path, writer)
             write_batch_folder(unindexable_records(rows), dead_letters, batch_id)
         finally:
             rows.unpersist()
 
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _triggered(writer, available_now).start()
+    stream = records.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _triggered(stream, available_now).start()

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from gridpulse.config import ARCHIVE_COLUMNS
 from gridpulse.sources.archive import archive_scan
 
-ROWS_PER_FILE = 4_000_000
+ROWS_PER_FILE = 250_000
+COPY_COLUMNS = ["station", "event_ts", "ingest_ts", "source_ts_raw"]
 
 
 def write_archive_batch(rows: DataFrame, path: str, mode: str = "append") -> None:
@@ -58,16 +59,18 @@ def compact_archive(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FI
 
     Rows are copies if all archive columns are equal (null equals null, NaN equals NaN and
     0.0 equals -0.0). ``copies`` counts them. A date gets as many files as its rows fill;
-    copies always meet in one of them, so one shuffle serves both ends. Within a file rows
+    copies always meet in one of them, so one shuffle serves both ends. It has a task for
+    each file, so a task holds the rows of one or two. Within a file rows
     are in order of station and time, which lets readers skip what they don't ask for.
     """
     file_counts = rows.groupBy("event_date").agg(F.ceil(F.count("*") / rows_per_file).alias("date_files"))
-    content = F.pmod(F.xxhash64("station", "event_ts", "ingest_ts", "source_ts_raw"), F.col("date_files"))
+    n_files = file_counts.agg(F.sum("date_files")).first()[0] or 1
+    content = F.pmod(F.xxhash64(*COPY_COLUMNS), F.col("date_files"))
     dealt = (
         rows.select(*ARCHIVE_COLUMNS)
         .join(file_counts.withColumnRenamed("event_date", "counted_date"), F.col("event_date").eqNullSafe(F.col("counted_date")))
         .select(*ARCHIVE_COLUMNS, content.alias("date_file"))
-        .repartition("event_date", "date_file")
+        .repartitionByRange(n_files, "event_date", "date_file")
     )
     distinct = dealt.groupBy("date_file", *ARCHIVE_COLUMNS).agg(F.count("*").alias("copies")).drop("date_file")
     distinct.sortWithinPartitions("event_date", "station", "event_ts").write.partitionBy("event_date").parquet(path)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from gridpulse.config import ARCHIVE_COLUMNS
+from gridpulse.session import ROWS_PER_TASK, partitions_for
 from gridpulse.sources.archive import archive_scan
 
 ROWS_PER_FILE = 250_000
@@ -54,6 +55,16 @@ def backfill_archive(readings: DataFrame, path: str, added_path: str) -> DataFra
     return added
 
 
+def distinct_rows(rows: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The archive ``rows``, each distinct one once.
+
+    Copies are rare, so looking for them before the shuffle would only hold whole input
+    splits in memory. The rows are dealt out first, to as many tasks as they need.
+    """
+    dealt = rows.select(*ARCHIVE_COLUMNS).repartition(partitions_for(rows, rows_per_task), *COPY_COLUMNS)
+    return dealt.distinct()
+
+
 def compact_archive(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Write the archive ``rows`` anew under ``path``: each distinct row once, in few files per date.
 

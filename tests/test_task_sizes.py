@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.config import ARCHIVE_COLUMNS
 from gridpulse.session import ensure_parallelism
-from gridpulse.sinks.archive import compact_archive
+from gridpulse.sinks.archive import compact_archive, distinct_rows
 from gridpulse.sources.archive import ARCHIVE_SCHEMA
 
 
@@ -35,6 +35,12 @@ def test_large_inputs_get_more_partitions(spark):
     assert max(partition_sizes(spread)) <= 200
 
 
+def test_distinct_rows_are_dealt_out_by_size(spark):
+    found = distinct_rows(made_up_archive(spark, 2_000, 5), rows_per_task=100)
+    sizes = partition_sizes(found)
+    assert sum(sizes) == 2_000 and max(sizes) <= 200
+
+
 def test_compaction_has_a_task_for_each_file(spark):
     target = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/archive"
     compact_archive(made_up_archive(spark, 2_000, 10), target, rows_per_file=100)

@@ -49,7 +49,7 @@ def numbered_turns(turns: DataFrame, conversations: DataFrame | None) -> DataFra
     plain = turns.where("conv_id is not null").select(F.col("conv_id").cast("long"), "turn", role, text)
     hashed = plain.select("conv_id", "turn", *name("role", "text"), F.length("text").cast("long").alias("size"))
     order = [F.col("conv_id"), F.col("turn").asc_nulls_first(), F.col("x"), F.col("y")]
-    indexed = written(dense_index(written(hashed, "turns"), order).drop("turn"), "turns")
+    indexed = dense_index(written(hashed, "turns"), order)
     first = indexed.groupBy("conv_id").agg(F.min("index").alias("first"), F.count("*").alias("n"))
     own = indexed.join(first, "conv_id").select("conv_id", (F.col("index") - F.col("first") + 1).alias("d"), "n", "x", "y", "size")
     if conversations is not None:

@@ -102,6 +102,22 @@ def test_dense_index_numbers_rows_in_order(spark):
     assert keys == sorted(keys, reverse=True)
 
 
+def test_dense_index_counts_the_partitions_that_it_numbers(spark):
+    from gridpulse.functions.frames import dense_index
+
+    merged = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merged)
+    spark.conf.set(merged, "false")
+    try:
+        # Enough rows for sampled partition bounds, and a column that counting doesn't need.
+        df = spark.range(0, 20_000, 1, 4).select((F.col("id") * 7919 % 20_000).alias("k"), F.hex("id").alias("text"))
+        got = dense_index(df, [F.col("k")], "pos").collect()
+    finally:
+        spark.conf.set(merged, before)
+    assert len(got) == 20_000
+    assert all(r.pos == r.k for r in got)
+
+
 def test_row_json_encode_round_trips(spark, data_dir):
     from gridpulse.config import ARCHIVE_COLUMNS
     from gridpulse.sources.archive import ARCHIVE_SCHEMA

@@ -33,6 +33,7 @@ SEQUENCE = 2048
 SHARD_SEQUENCES = 4096
 TOKEN = np.dtype("<u2")  # vocabularies of up to 65,536 tokens
 ROUNDS = 6
+CODEC = "zstd"  # of sequences on their way to the shards: shuffles barely compress token ids by themselves
 
 
 def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
@@ -51,7 +52,7 @@ def permute(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE) -> DataFrame:
-    """``part, place, ids, texts``: the sequences of each task, numbered from 0."""
+    """``part, place, packed, texts``: the sequences of each task, numbered from 0, each compressed."""
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,13 +65,12 @@ def token_sequences(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE)
             texts = pa.StructArray.from_arrays(
                 [pa.array(doc_ids[: rows[-1]]), pa.array((begins[: rows[-1]] % size).astype(np.int32))], ["doc_id", "begin"]
             )
-            data = pa.py_buffer(ids[: n * size].astype(TOKEN).tobytes())
-            offsets = pa.py_buffer((np.arange(n + 1) * size * TOKEN.itemsize).astype(np.int32))
+            records = ids[: n * size].astype(TOKEN).reshape(n, size)
             return pa.RecordBatch.from_pydict(
                 {
                     "part": pa.array(np.full(n, part, np.int32)),
                     "place": np.arange(place, place + n),
-                    "ids": pa.Array.from_buffers(pa.binary(), n, [None, offsets, data]),
+                    "packed": pa.array([pa.compress(r.tobytes(), CODEC, asbytes=True) for r in records], pa.binary()),
                     "texts": pa.ListArray.from_arrays(pa.array(rows, pa.int32()), texts),
                 }
             )
@@ -91,7 +91,7 @@ def token_sequences(docs: DataFrame, tokenizer_json: str, size: int = SEQUENCE)
         if len(rest):
             yield sequences(np.append(rest, np.full(size - len(rest), END_ID, np.uint32)))
 
-    schema = "part int, place long, ids binary, texts array<struct<doc_id: long, begin: int>>"
+    schema = "part int, place long, packed binary, texts array<struct<doc_id: long, begin: int>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
@@ -120,7 +120,7 @@ def write_training_order(
                 before = np.array([first.value[p] for p in batch.column("part").to_pylist()])
                 slots = permute(before + np.asarray(batch.column("place")), total, key)
                 columns = {"slot": slots, "shard": slots // per_shard}
-                yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in ("ids", "texts")})
+                yield pa.RecordBatch.from_pydict(columns | {c: batch.column(c) for c in ("packed", "texts")})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
@@ -133,13 +133,13 @@ def write_training_order(
 
         for batch in batches:
             crcs = []
-            for shard, ids in zip(batch.column("shard").to_pylist(), batch.column("ids"), strict=True):
+            for shard, packed in zip(batch.column("shard").to_pylist(), batch.column("packed"), strict=True):
                 if shard != current:
                     close()
                     current = shard
                     store.create_dir(root)
                     out = store.open_output_stream(f"{shard_path(root, shard)}.{mark}")
-                record = ids.as_buffer()
+                record = pa.decompress(packed.as_buffer(), size * TOKEN.itemsize, CODEC)
                 out.write(record)
                 crcs.append(zlib.crc32(record))
             slots = np.asarray(batch.column("slot"))
@@ -155,7 +155,7 @@ def write_training_order(
         close()
 
     texts = "texts array<struct<doc_id: long, begin: int>>"
-    ranged = sequences.mapInArrow(place, f"slot long, shard long, ids binary, {texts}")
+    ranged = sequences.mapInArrow(place, f"slot long, shard long, packed binary, {texts}")
     ordered = ranged.repartition("shard").sortWithinPartitions("slot")
     index = ordered.mapInArrow(write, f"slot long, shard long, row long, ids_crc32 long, {texts}")
     return written(index, "shard-index")

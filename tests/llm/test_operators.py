@@ -241,6 +241,13 @@ def test_training_order_round_trip(docs, texts, tmp_path):
     assert sorted(t.doc_id for r in rows.values() for t in r.texts) == sorted(texts)
 
 
+def test_sequences_travel_compressed(docs, texts):
+    rows = training_order.token_sequences(docs, read_tokenizer(), size=2048).collect()
+    records = [pa.decompress(r.packed, 4096, "zstd", asbytes=True) for r in rows]
+    assert sum(len(r.packed) for r in rows) < 0.8 * sum(map(len, records))
+    assert sum(len(r.texts) for r in rows) == len(texts)
+
+
 def test_shards_are_even_and_grow(docs):
     slotted = sharding.with_slots(docs)
     slots = sharding.balanced_map(slotted, 4)

@@ -5,9 +5,10 @@ class, so copies cost one row each. Classes that share a band key are candidates
 bucket all members are first compared with its most central one, the member whose other
 buckets are fullest: in a group of copies that is the text they derive from. What stays
 in different components but shares a bucket is then compared pair by pair in small buckets.
-In crowded ones each set is reduced to its differences from the central one. Two similar
-sets of which one is far from the centre must have many of these in common, so candidates
-are the sets that share some of their rarest differences. Copies with changes of their own
+In crowded ones each set is reduced to its differences from the central one; crowded buckets
+whose central members are linked share one centre, since they mostly hold the same sets. Two
+similar sets of which one is far from the centre must have many differences in common, so
+candidates are the sets that share some of their rarest ones. Copies with changes of their own
 don't, however many there are. Every link is confirmed on the full sets.
 """
 
@@ -22,6 +23,7 @@ from gridpulse.llm.components import connected_components
 from gridpulse.llm.tables import written
 
 SMALL_BUCKET = 16
+CENTRE_COPIES = 16  # spread the members of one centre over as many tasks
 SKETCH = "id long, n long, digest_a long, digest_b long, bands array<long>"
 
 
@@ -40,15 +42,36 @@ def similar_groups(
     ``held`` into arrays of distinct items, and ``compare`` gets ``a, b, held_a, held_b`` and
     ``percent`` and returns the similar pairs.
     """
-    compare = compare or similar_arrays
-    fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
     digest = ["n", "digest_a", "digest_b"]
     sketches = sketches.where("n > 0")
     classes = sketches.groupBy(digest).agg(F.min("id").alias("rep"))
     first = sketches.join(classes.select(F.col("rep").alias("id")), "id", "left_semi")
-    keyed = first.select("id", "n", F.explode("bands").alias("band"))
-    shared = keyed.groupBy("band").agg(F.count("*").alias("fill")).where("fill > 1")
-    members = written(keyed.join(shared, "band"), "band-members")
+    groups = linked_groups(first, load_sets, percent, as_items, compare).withColumnRenamed("id", "rep")
+    return (
+        sketches.select("id", *digest)
+        .join(classes, digest)
+        .join(groups, "rep", "left")
+        .select("id", F.coalesce("component_id", "rep").alias("component_id"))
+    )
+
+
+def linked_groups(
+    sketches: DataFrame,
+    load_sets: Callable[[DataFrame], DataFrame],
+    percent: int,
+    as_items: Callable[[DataFrame], DataFrame] = lambda df: df,
+    compare: Callable[[DataFrame, int], DataFrame] | None = None,
+) -> DataFrame:
+    """``id, component_id`` of every id that has a link, for sets that all differ.
+
+    ``sketches`` holds ``id, n, bands`` of sets that aren't empty; for the rest see ``similar_groups``.
+    """
+    compare = compare or similar_arrays
+    fits = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    keyed = sketches.select("id", "n", F.explode("bands").alias("band"))
+    # Counted where they meet: most keys occur once, and so each is shuffled once.
+    filled = keyed.withColumn("fill", F.count("*").over(Window.partitionBy("band")))
+    members = written(filled.where("fill > 1"), "band-members")
     central = members.groupBy("id").agg(F.sum(F.log2("fill")).alias("weight"))
     members = members.join(central, "id")
 
@@ -69,22 +92,17 @@ def similar_groups(
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
     placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
     small = apart(placed.where(F.col("fill") <= SMALL_BUCKET), "band")
-    centres = hub.select("band", (-F.col("hub.col2")).alias("hub"), F.col("hub.n").alias("n_hub"))
-    crowded = placed.where(F.col("fill") > SMALL_BUCKET).join(centres, "band").where("id <> hub").drop("band", "fill")
-    crowded = written(crowded.distinct(), "crowded-buckets")
+    large = placed.where(F.col("fill") > SMALL_BUCKET).drop("fill")
+    crowded = written(with_centres(large, hub), "crowded-buckets")
     known = crowded.select("id").union(crowded.select("hub")).distinct()
     items = written(as_items(sets.join(known, "id", "left_semi")), "crowded-sets")
-    near = small.unionByName(alike_differences(crowded, items, percent)).where(fits)
+    strangers = crowded.where("part <> part_hub").select(
+        F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"), F.col("n").alias("n_a"), F.col("n_hub").alias("n_b")
+    )
+    near = small.unionByName(strangers).unionByName(alike_differences(crowded, items, percent)).where(fits)
     tried = starred.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent, compare)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "rep")
-
-    return (
-        sketches.select("id", *digest)
-        .join(classes, digest)
-        .join(groups, "rep", "left")
-        .select("id", F.coalesce("component_id", "rep").alias("component_id"))
-    )
+    return connected_components(links.unionByName(more))
 
 
 def apart(members: DataFrame, key: str) -> DataFrame:
@@ -96,6 +114,20 @@ def apart(members: DataFrame, key: str) -> DataFrame:
     return a.join(b, key).where("p_a <> p_b and a > b").select("a", "b", "n_a", "n_b")
 
 
+def with_centres(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each set of crowded buckets with the centres it is compared with: ``id, n, part, hub, n_hub, part_hub``.
+
+    ``members`` holds ``band, id, n, part`` and ``hubs`` the most central member of each band.
+    Of those in one component the most central one stands for all.
+    """
+    own = members.select("band", F.col("id").alias("hub"), F.col("part").alias("part_hub"))
+    own = own.join(hubs.select("band", F.col("hub").alias("top"), (-F.col("hub.col2")).alias("hub")), ["band", "hub"])
+    centres = own.groupBy("part_hub").agg(F.max("top").alias("top"))
+    centres = centres.select("part_hub", (-F.col("top.col2")).alias("hub"), F.col("top.n").alias("n_hub"))
+    compared = members.join(own.select("band", "part_hub"), "band").select("id", "n", "part", "part_hub").distinct()
+    return compared.join(centres, "part_hub").where("id <> hub").select("id", "n", "part", "hub", "n_hub", "part_hub")
+
+
 def alike_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs ``a, b`` of different components that can be similar, by their differences from a centre.
 
@@ -103,11 +135,15 @@ def alike_differences(members: DataFrame, sets: DataFrame, percent: int) -> Data
     items. Two sets are similar if they differ in at most t = (100 - percent) / (100 + percent)
     times their sizes, so they share at least (d_a + d_b - t * (n_a + n_b)) / 2 differences.
     Sets of different components aren't both similar to the centre, which makes this more
-    than 0. Sets that share k of d items also share one of their d - k + 1 rarest.
+    than 0. Only differences count that sets of two components have, one of them far from the
+    centre. Sets that share k of m such items also share one of their m - k + 1 rarest.
     """
     near, far = 100 + percent, 100 - percent
     own, centre = F.array_except("held", "hub_held"), F.array_except("hub_held", "held")
-    pairs = members.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("held").alias("hub_held")), "hub")
+    copies = F.explode(F.sequence(F.lit(0), F.lit(CENTRE_COPIES - 1)))
+    hubs = members.select("hub").distinct().join(sets.select(F.col("id").alias("hub"), F.col("held").alias("hub_held")), "hub")
+    pairs = members.join(sets, "id").withColumn("copy", F.pmod(F.hash("id"), F.lit(CENTRE_COPIES)))
+    pairs = pairs.join(hubs.withColumn("copy", copies), ["hub", "copy"])
     differ = pairs.select("hub", "n_hub", "id", "n", "part", F.concat(own, centre).alias("items"))
     differ = differ.withColumn("d", F.size("items").cast("long"))
     differ = differ.withColumn("is_far", F.expr(f"{near} * d > {far} * (n + n_hub)"))
@@ -118,16 +154,19 @@ def alike_differences(members: DataFrame, sets: DataFrame, percent: int) -> Data
     )
     rows = differ.select("hub", "id", "n", "part", "d", "is_far", least.alias("least"), F.explode("items").alias("item"))
     counts = rows.groupBy("hub", "item").agg(
-        F.count("*").alias("times"), (F.min("part") < F.max("part")).alias("is_shared")
+        F.count("*").alias("times"), (F.min("part") < F.max("part")).alias("is_shared"), F.max("is_far").alias("is_any_far")
+    )
+    counts = counts.where("is_shared and is_any_far").select("hub", "item", "times")
+    own = Window.partitionBy("hub", "id")
+    ranked = rows.join(counts, ["hub", "item"]).withColumns(
+        {"place": F.row_number().over(own.orderBy("times", "item")), "m": F.count("*").over(own)}
     )
-    place = F.row_number().over(Window.partitionBy("hub", "id").orderBy("times", "item"))
-    ranked = rows.join(counts, ["hub", "item"]).withColumn("place", place)
-    rare = written(ranked.where("is_shared and place <= d - least + 1").drop("times", "least", "is_shared"), "rare-differences")
+    rare = written(ranked.where("place <= m - least + 1").drop("times", "least"), "rare-differences")
 
     a, b = (rare.select("hub", "item", *(F.col(c).alias(f"{c}_{x}") for c in rare.columns if c not in ("hub", "item"))) for x in ("a", "b"))
     # What follows the first difference in common bounds how many there are.
     enough = (
-        f"{2 * near} * (1 + least(d_a - place_a, d_b - place_b)) >= {near} * (d_a + d_b) - {far} * (n_a + n_b)"
+        f"{2 * near} * (1 + least(m_a - place_a, m_b - place_b)) >= {near} * (d_a + d_b) - {far} * (n_a + n_b)"
     )
     found = a.join(b, ["hub", "item"]).where("is_far_a and part_a <> part_b and (id_a > id_b or not is_far_b)").where(enough)
     return found.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "n_a", "n_b").distinct()

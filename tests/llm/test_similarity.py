@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+from gridpulse.llm import similarity
 from gridpulse.llm.similarity import alike_differences
 
 PERCENT = 80
@@ -49,3 +50,26 @@ def test_far_copies_with_changes_of_their_own_make_no_pairs(spark):
     far = [set(rng.sample(range(200), 165)) | set(rng.sample(range(1_000, 10**6), 35)) for _ in range(150)]
     found, apart = candidates(spark, [centre, *near, *far])
     assert not apart and len(found) < 300
+
+
+def test_linked_centres_are_one(spark, monkeypatch):
+    """Forty near copies of one set fill two crowded buckets, each with a centre of its own."""
+    rng = random.Random(7)
+    root = set(range(400))
+    near = [root, *(changed(root, 0.02, range(1_000, 10**6), rng) for _ in range(39))]
+    far = [set(rng.sample(range(400), 300)) | set(rng.sample(range(1_000, 10**6), 100)) for _ in range(20)]
+    twin = far[0] - {min(far[0])}  # similar to a set that is far from both centres
+    sets = dict(enumerate([*near, *far, twin]))
+    # What only sets 0 and 1 share makes them the most central ones of bands 1 and 2.
+    bands = {i: [1, 2] for i in sets} | {0: [1, *range(10, 30)], 1: [2, *range(10, 30)]}
+    sketches = spark.createDataFrame(
+        [(i, len(s), i, i, bands[i]) for i, s in sets.items()], "id long, n long, digest_a long, digest_b long, bands array<long>"
+    )
+    held = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, held array<long>")
+    compared = []
+    find = similarity.alike_differences
+    monkeypatch.setattr(similarity, "alike_differences", lambda m, *rest: compared.append(m.select("id", "hub").collect()) or find(m, *rest))
+    groups = {r.id: r.component_id for r in similarity.similar_groups(sketches, lambda ids: held.join(ids, "id"), PERCENT).collect()}
+    assert groups == {i: 0 if i < 40 else 40 if i in (40, 60) else i for i in sets}
+    (pairs,) = compared
+    assert len(pairs) == len({r.id for r in pairs}) == len(sets) - 1

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm.decontamination import LOWER, UPPER
 from gridpulse.llm.near_dedup import band_keys, lists
-from gridpulse.llm.similarity import SKETCH, similar_groups
+from gridpulse.llm.similarity import linked_groups
 from gridpulse.llm.tables import map_batches, written
 from gridpulse.llm.text import BYTE_CODES, LOWER_CODES, Block, blocks, distinct, find_words, mix, positions, prefix_sums, span_hashes
 
@@ -104,22 +104,17 @@ def sketch_lines(docs: DataFrame) -> DataFrame:
                 chosen = worded[part]
                 items, sizes = line_shingles(block, sums, lines.starts[chosen], lines.ends[chosen])
                 keys = band_keys(one_permutation_minhash(items, sizes, N_BANDS * BAND_SLOTS), N_BANDS, BAND_SLOTS)
-                own = hashes[part].view(np.int64)
                 yield {
-                    "id": own,
+                    "id": hashes[part].view(np.int64),
                     "n": sizes,
-                    "digest_a": own,
-                    "digest_b": own,
-                    "bands": lists(keys, np.arange(len(own) + 1) * N_BANDS),
+                    "bands": lists(keys, np.arange(len(part) + 1) * N_BANDS),
                     "doc_id": owners[part],
                     "line": lines.numbers[chosen],
                 }
 
     named = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    found = map_batches(named, run, f"{SKETCH}, doc_id long, line long")
-    return found.groupBy("id", "n").agg(
-        F.min(F.struct("doc_id", "line")).alias("at"), F.first("bands").alias("bands")
-    ).select("id", "n", F.col("id").alias("digest_a"), F.col("id").alias("digest_b"), "bands", "at")
+    found = map_batches(named, run, "id long, n long, bands array<long>, doc_id long, line long")
+    return found.groupBy("id", "n").agg(F.min(F.struct("doc_id", "line")).alias("at"), F.first("bands").alias("bands"))
 
 
 def load_lines(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -182,14 +177,15 @@ def similar_lines(pairs: DataFrame, percent: int) -> DataFrame:
 def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """``doc_id, lines``: the numbers of the lines that stay, of those with a word."""
     sketches = written(sketch_lines(docs), "line-sketches")
-    groups = similar_groups(
+    groups = linked_groups(
         sketches.drop("at"),
         lambda ids: load_lines(docs, sketches.join(ids, "id").select("id", "at")),
         percent,
         as_items=as_shingles,
         compare=similar_lines,
     )
-    first = sketches.select("id", "at").join(groups, "id").groupBy("component_id").agg(F.min("at").alias("at"))
+    placed = sketches.select("id", "at").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
+    first = placed.groupBy("group").agg(F.min("at").alias("at"))
     return first.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
 
 

@@ -184,9 +184,11 @@ def kept_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         as_items=as_shingles,
         compare=similar_lines,
     )
-    placed = sketches.select("id", "at").join(groups, "id", "left").withColumn("group", F.coalesce("component_id", "id"))
-    first = placed.groupBy("group").agg(F.min("at").alias("at"))
-    return first.groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
+    places = sketches.select("id", "at")
+    linked = places.join(groups, "id")
+    first = linked.groupBy("component_id").agg(F.min("at").alias("first"))
+    copies = linked.join(first, "component_id").where("at > first").select("id")
+    return places.join(copies, "id", "left_anti").groupBy("at.doc_id").agg(F.collect_list("at.line").alias("lines"))
 
 
 def deduplicate_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:

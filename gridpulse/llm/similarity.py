@@ -72,36 +72,30 @@ def linked_groups(
     # Counted where they meet: most keys occur once, and so each is shuffled once.
     filled = keyed.withColumn("fill", F.count("*").over(Window.partitionBy("band")))
     members = written(filled.where("fill > 1"), "band-members")
-    central = members.groupBy("id").agg(F.sum(F.log2("fill")).alias("weight"))
-    members = members.join(central, "id")
+    sets = written(load_sets(members.select("id").distinct()), "candidate-sets")
 
-    ids = members.select("id").distinct()
-    sets = written(load_sets(ids), "candidate-sets")
-
-    hub = members.groupBy("band").agg(F.max(F.struct("weight", -F.col("id"), "n")).alias("hub"))
-    starred = members.join(hub, "band").select(
-        F.col("id").alias("a"), F.col("n").alias("n_a"), (-F.col("hub.col2")).alias("b"), F.col("hub.n").alias("n_b")
+    weighed = members.withColumn("weight", F.sum(F.log2("fill")).over(Window.partitionBy("id")))
+    hubs = weighed.groupBy("band").agg(F.max(F.struct("weight", -F.col("id"), "n")).alias("top"))
+    members = written(weighed.drop("weight").join(hubs, "band").withColumn("hub", -F.col("top.col2")), "central-members")
+    starred = members.where("id <> hub").select(
+        F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"), F.col("n").alias("n_a"), F.col("top.n").alias("n_b")
     )
     links = written(confirmed(starred.where(fits), sets, percent, compare), "confirmed-links")
     groups = connected_components(links)
 
-    # Pairs that a bucket still holds in different components.
-    placed = members.join(groups, "id", "left").select(
-        "band", "fill", "id", "n", F.coalesce("component_id", "id").alias("part")
-    )
+    # Pairs that a bucket still holds in different components; of two members, the only pair has been compared.
+    placed = members.where("fill > 2").join(groups, "id", "left").withColumn("part", F.coalesce("component_id", "id"))
     mixed = placed.groupBy("band").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    placed = written(placed.join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
+    placed = written(placed.drop("component_id").join(mixed.select("band"), "band", "left_semi"), "mixed-buckets")
     small = apart(placed.where(F.col("fill") <= SMALL_BUCKET), "band")
-    large = placed.where(F.col("fill") > SMALL_BUCKET).drop("fill")
-    crowded = written(with_centres(large, hub), "crowded-buckets")
+    crowded = written(with_centres(placed.where(F.col("fill") > SMALL_BUCKET)), "crowded-buckets")
     known = crowded.select("id").union(crowded.select("hub")).distinct()
     items = written(as_items(sets.join(known, "id", "left_semi")), "crowded-sets")
     strangers = crowded.where("part <> part_hub").select(
         F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b"), F.col("n").alias("n_a"), F.col("n_hub").alias("n_b")
     )
     near = small.unionByName(strangers).unionByName(alike_differences(crowded, items, percent)).where(fits)
-    tried = starred.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    more = confirmed(near.join(tried, ["a", "b"], "left_anti"), sets, percent, compare)
+    more = confirmed(near.join(starred.select("a", "b"), ["a", "b"], "left_anti"), sets, percent, compare)
     return connected_components(links.unionByName(more))
 
 
@@ -114,17 +108,16 @@ def apart(members: DataFrame, key: str) -> DataFrame:
     return a.join(b, key).where("p_a <> p_b and a > b").select("a", "b", "n_a", "n_b")
 
 
-def with_centres(members: DataFrame, hubs: DataFrame) -> DataFrame:
+def with_centres(members: DataFrame) -> DataFrame:
     """Each set of crowded buckets with the centres it is compared with: ``id, n, part, hub, n_hub, part_hub``.
 
-    ``members`` holds ``band, id, n, part`` and ``hubs`` the most central member of each band.
-    Of those in one component the most central one stands for all.
+    ``members`` holds ``band, id, n, part`` and, as ``hub`` and ``top``, the most central member of
+    each band. Of those in one component the most central one stands for all.
     """
-    own = members.select("band", F.col("id").alias("hub"), F.col("part").alias("part_hub"))
-    own = own.join(hubs.select("band", F.col("hub").alias("top"), (-F.col("hub.col2")).alias("hub")), ["band", "hub"])
+    own = members.where("id = hub").select("band", "top", F.col("part").alias("part_hub"))
     centres = own.groupBy("part_hub").agg(F.max("top").alias("top"))
     centres = centres.select("part_hub", (-F.col("top.col2")).alias("hub"), F.col("top.n").alias("n_hub"))
-    compared = members.join(own.select("band", "part_hub"), "band").select("id", "n", "part", "part_hub").distinct()
+    compared = members.select("band", "id", "n", "part").join(own.select("band", "part_hub"), "band").drop("band").distinct()
     return compared.join(centres, "part_hub").where("id <> hub").select("id", "n", "part", "hub", "n_hub", "part_hub")
 
 

@@ -73,3 +73,19 @@ def test_linked_centres_are_one(spark, monkeypatch):
     assert groups == {i: 0 if i < 40 else 40 if i in (40, 60) else i for i in sets}
     (pairs,) = compared
     assert len(pairs) == len({r.id for r in pairs}) == len(sets) - 1
+
+
+def test_bucket_of_two_is_compared_once(spark, monkeypatch):
+    counts = {}
+
+    def written(df, name, write=similarity.written):
+        held = write(df, name)
+        counts[name] = held.count()
+        return held
+
+    monkeypatch.setattr(similarity, "written", written)
+    sketches = spark.createDataFrame([(i, 20, [7, 100 + i]) for i in (1, 2)], "id long, n long, bands array<long>")
+    held = spark.createDataFrame([(i, list(range(10 * i, 10 * i + 20))) for i in (1, 2)], "id long, held array<long>")
+    groups = similarity.linked_groups(sketches, lambda ids: held.join(ids, "id"), PERCENT)
+    assert groups.count() == 0
+    assert (counts["band-members"], counts["mixed-buckets"]) == (2, 0)
